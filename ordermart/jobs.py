@@ -8,8 +8,13 @@ compose live in ``ordermart.plans`` and ``ordermart.streaming``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ordermart.operators import baskets as _baskets
+from ordermart.plans import approx as _approx
+from ordermart.plans import audit as _audit
 from ordermart.plans import entities, facts
+from ordermart.plans import reports as _reports
 from ordermart.sources.tables import RawTables
 
 
@@ -120,3 +125,227 @@ def fact_preview(spark: SparkSession, root: str) -> DataFrame:
     """First five rows of each fact in a fixed order."""
     c = Cleaned(spark, root)
     return facts.fact_preview(c.fact_orders(), c.fact_order_items())
+
+
+# Reports -------------------------------------------------------------------
+
+
+
+def sellers_without_coordinates(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned sellers whose zip has no known point."""
+    return _reports.sellers_without_coordinates(Cleaned(spark, root).sellers())
+
+
+def daily_orders_rolling(spark: SparkSession, root: str) -> DataFrame:
+    """Orders per purchase day with a seven-day trailing mean."""
+    return _reports.daily_orders_rolling(Cleaned(spark, root).orders())
+
+
+def seller_monthly_rank(spark: SparkSession, root: str) -> DataFrame:
+    """Top ten sellers per month with their previous month's value."""
+    return _reports.seller_monthly_rank(Cleaned(spark, root).fact_order_items())
+
+
+def basket_size_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Orders by number of cleaned lines."""
+    return _reports.basket_size_histogram(Cleaned(spark, root).items())
+
+
+def product_pair_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Product pairs bought together in at least two orders."""
+    pairs = _baskets.pair_counts(Cleaned(spark, root).items(), "order_id", "product_id", 2)
+    return pairs.select(F.col("a").alias("product_a"), F.col("b").alias("product_b"), F.col("count").alias("orders"))
+
+
+def category_association(spark: SparkSession, root: str) -> DataFrame:
+    """Association rules between English categories of the same order."""
+    rules = _baskets.association_rules(
+        Cleaned(spark, root).fact_order_items(), "order_id", "product_category_name_english", 5
+    )
+    return rules.select(
+        F.col("a").alias("antecedent"), F.col("b").alias("consequent"),
+        F.col("both").alias("both_orders"), "support", "confidence", "lift",
+    )
+
+
+def review_word_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Word frequencies in review messages per score."""
+    return _reports.review_word_counts(RawTables(spark, root).order_reviews)
+
+
+def city_spelling_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Customer cities typed in several ways that normalise to one name."""
+    return _reports.city_spelling_variants(RawTables(spark, root).shop_customers)
+
+
+def price_outliers_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """Lines priced more than three deviations above their category mean."""
+    return _reports.price_outliers_by_category(Cleaned(spark, root).fact_order_items())
+
+
+def payment_type_pivot(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly amount paid per payment type, one column each."""
+    c = Cleaned(spark, root)
+    return _reports.payment_type_pivot(c.raw.order_payments, c.orders())
+
+
+def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly cohorts of first-time buyers and their later activity."""
+    return _reports.cohort_retention(Cleaned(spark, root).fact_orders(keep_repeat=True))
+
+
+def top_sellers_per_state(spark: SparkSession, root: str) -> DataFrame:
+    """Three highest-value sellers per seller state."""
+    return _reports.top_sellers_per_state(Cleaned(spark, root).fact_order_items())
+
+
+def top_products_per_category(spark: SparkSession, root: str) -> DataFrame:
+    """Five most sold products per English category."""
+    return _reports.top_products_per_category(Cleaned(spark, root).fact_order_items())
+
+
+def seller_buyer_distance(spark: SparkSession, root: str) -> DataFrame:
+    """Seller-to-buyer great-circle distance per seller."""
+    c = Cleaned(spark, root)
+    return _reports.seller_buyer_distance(c.fact_order_items(), c.customers(keep_repeat=True), c.geo_points())
+
+
+def freight_share_by_route(spark: SparkSession, root: str) -> DataFrame:
+    """Freight share of merchandise value per state-to-state route."""
+    c = Cleaned(spark, root)
+    return _reports.freight_share_by_route(c.fact_order_items(), c.customers(keep_repeat=True))
+
+
+def order_status_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned orders per status."""
+    return _reports.order_status_counts(Cleaned(spark, root).orders())
+
+
+def unpaid_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned orders without any payment row."""
+    c = Cleaned(spark, root)
+    return _reports.unpaid_orders(c.orders(), c.raw.order_payments)
+
+
+def orphan_order_items(spark: SparkSession, root: str) -> DataFrame:
+    """Lines whose order the cleaned orders lack."""
+    c = Cleaned(spark, root)
+    return _reports.orphan_order_items(c.items(), c.orders())
+
+
+def payment_item_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Paid amount against line value per order."""
+    c = Cleaned(spark, root)
+    return _reports.payment_item_reconciliation(c.fact_orders(keep_repeat=True), c.items())
+
+
+def untranslated_categories(spark: SparkSession, root: str) -> DataFrame:
+    """Categories without an English name."""
+    return _reports.untranslated_categories(Cleaned(spark, root).products())
+
+
+def monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly lines, orders, value and freight."""
+    return _reports.monthly_revenue(Cleaned(spark, root).fact_order_items())
+
+
+def revenue_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """Sales per English category."""
+    return _reports.revenue_by_category(Cleaned(spark, root).fact_order_items())
+
+
+def seller_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    """Per-seller volume, value, review score and late share."""
+    c = Cleaned(spark, root)
+    return _reports.seller_scorecard(c.fact_order_items(), c.fact_orders())
+
+
+def late_delivery_by_state(spark: SparkSession, root: str) -> DataFrame:
+    """Late share of delivered orders per buyer state."""
+    return _reports.late_delivery_by_state(Cleaned(spark, root).fact_orders())
+
+
+def delivery_days_by_state(spark: SparkSession, root: str) -> DataFrame:
+    """Delivery day statistics per buyer state."""
+    return _reports.delivery_days_by_state(Cleaned(spark, root).fact_orders())
+
+
+def payment_type_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, orders, amount and instalments per payment type."""
+    return _reports.payment_type_mix(RawTables(spark, root).order_payments)
+
+
+def installments_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Orders and amounts by the largest instalment count."""
+    return _reports.installments_profile(Cleaned(spark, root).fact_orders())
+
+
+def review_score_vs_delay(spark: SparkSession, root: str) -> DataFrame:
+    """Delivery time and lateness per review score."""
+    return _reports.review_score_vs_delay(Cleaned(spark, root).fact_orders())
+
+
+def repeat_buyer_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Share of persons who bought more than once."""
+    return _reports.repeat_buyer_rate(Cleaned(spark, root).fact_orders(keep_repeat=True))
+
+
+def customer_rfm(spark: SparkSession, root: str, as_of: str = "2018-10-01") -> DataFrame:
+    """Recency, frequency and money spent per person."""
+    return _reports.customer_rfm(Cleaned(spark, root).fact_orders(keep_repeat=True), as_of)
+
+
+def review_response_time(spark: SparkSession, root: str) -> DataFrame:
+    """Review answer times by creation month."""
+    return _reports.review_response_time(RawTables(spark, root).order_reviews)
+
+
+def category_monthly_growth(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly category value and change from the previous month."""
+    return _reports.category_monthly_growth(Cleaned(spark, root).fact_order_items())
+
+
+def zip_centroids(spark: SparkSession, root: str) -> DataFrame:
+    """Mean coordinates of all points per zip."""
+    return _reports.zip_centroids(RawTables(spark, root).zip_geo)
+
+
+def sales_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Value by seller state and year with subtotals and total."""
+    return _reports.sales_rollup(Cleaned(spark, root).fact_order_items())
+
+
+def score_delay_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """Correlation of delivery days and score per buyer state."""
+    return _reports.score_delay_correlation(Cleaned(spark, root).fact_orders())
+
+
+def order_version_history(spark: SparkSession, root: str) -> DataFrame:
+    """Orders that arrived more than once."""
+    return _reports.order_version_history(RawTables(spark, root).shop_orders)
+
+
+def approx_top_sellers(spark: SparkSession, root: str) -> DataFrame:
+    """Sellers holding at least one percent of all lines."""
+    return _approx.heavy_sellers(Cleaned(spark, root).fact_order_items(), 0.01)
+
+
+def stratified_order_sample(spark: SparkSession, root: str, fraction: float = 0.1, seed: int = 7) -> DataFrame:
+    """A repeatable ten-percent sample of orders within each buyer state."""
+    return _approx.stratified_order_sample(Cleaned(spark, root).fact_orders(), fraction, seed)
+
+
+def approx_distinct_buyers_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct persons per purchase month."""
+    return _approx.approx_distinct_buyers_by_month(Cleaned(spark, root).fact_orders(keep_repeat=True))
+
+
+def approx_delivery_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and 90th percentile of delivery days per state."""
+    return _approx.approx_delivery_quantiles(Cleaned(spark, root).fact_orders())
+
+
+def raw_input_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Rows each cleaning rule drops or cannot read, per raw table."""
+    raw = RawTables(spark, root)
+    return _audit.raw_input_audit({t: raw[t] for t, *_ in _audit.AUDIT_RULES})
