@@ -14,8 +14,11 @@ from ordermart.operators import baskets as _baskets
 from ordermart.plans import approx as _approx
 from ordermart.plans import audit as _audit
 from ordermart.plans import entities, facts
+from ordermart.plans import intake as _intake
 from ordermart.plans import reports as _reports
-from ordermart.sources.tables import RawTables
+from ordermart.session import fresh_dir
+from ordermart.sources import files as _files
+from ordermart.sources.tables import RAW_SCHEMAS, RawTables
 
 
 class Cleaned:
@@ -349,3 +352,60 @@ def raw_input_audit(spark: SparkSession, root: str) -> DataFrame:
     """Rows each cleaning rule drops or cannot read, per raw table."""
     raw = RawTables(spark, root)
     return _audit.raw_input_audit({t: raw[t] for t, *_ in _audit.AUDIT_RULES})
+
+
+# Record intake ---------------------------------------------------------------
+
+
+
+def seller_directory(spark: SparkSession, root: str) -> DataFrame:
+    """Known sellers of the entry table with a display label."""
+    return _intake.seller_directory(RawTables(spark, root).merged_entries)
+
+
+def seller_shortlist(spark: SparkSession, root: str) -> DataFrame:
+    """The first fifty directory sellers, numbered for selection."""
+    return _intake.seller_shortlist(_intake.seller_directory(RawTables(spark, root).merged_entries))
+
+
+def conform_records(spark: SparkSession, root: str) -> DataFrame:
+    """Submissions laid out in the entry table's column order."""
+    raw = RawTables(spark, root)
+    return _intake.conform_records(raw.entry_submissions, raw.merged_entries.columns)
+
+
+def coerce_by_name(spark: SparkSession, root: str) -> DataFrame:
+    """Submissions typed by the name rule, unreadable text kept aside."""
+    return _intake.coerce_by_name(RawTables(spark, root).entry_submissions)
+
+
+def autofill_seller(spark: SparkSession, root: str) -> DataFrame:
+    """Seller city and state of submissions filled from the directory."""
+    raw = RawTables(spark, root)
+    return _intake.autofill_seller(raw.entry_submissions, _intake.seller_directory(raw.merged_entries))
+
+
+def entry_intake_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Submissions as typed, seller-filled rows of the entry table."""
+    raw = RawTables(spark, root)
+    entries = raw.merged_entries
+    return _intake.intake_rows(
+        raw.entry_submissions, RAW_SCHEMAS["merged_entries"], _intake.seller_directory(entries)
+    )
+
+
+def record_intake_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Store the entry table, append the submitted batch, read the table back."""
+    raw = RawTables(spark, root)
+    store = fresh_dir(spark, "entry_table")
+    raw.merged_entries.write.mode("overwrite").parquet(store)
+    table = _intake.append_records(spark, store, entry_intake_rows(spark, root))
+    cols = [*RAW_SCHEMAS["merged_entries"].fieldNames(), "coupon_code", "_unparsed"]
+    return table.select(*cols)
+
+
+def merged_csv_roundtrip(spark: SparkSession, root: str) -> DataFrame:
+    """Write the entry table as headered CSV and read it back with its types."""
+    path = fresh_dir(spark, "entry_csv")
+    _files.write_csv(RawTables(spark, root).merged_entries, path)
+    return _files.read_csv_typed(spark, path, RAW_SCHEMAS["merged_entries"], table="merged_entries")
