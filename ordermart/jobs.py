@@ -19,6 +19,7 @@ from ordermart.plans import reports as _reports
 from ordermart.session import fresh_dir
 from ordermart.sources import files as _files
 from ordermart.sources.tables import RAW_SCHEMAS, RawTables
+from ordermart.streaming import jobs as _stream
 
 
 class Cleaned:
@@ -409,3 +410,69 @@ def merged_csv_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     path = fresh_dir(spark, "entry_csv")
     _files.write_csv(RawTables(spark, root).merged_entries, path)
     return _files.read_csv_typed(spark, path, RAW_SCHEMAS["merged_entries"], table="merged_entries")
+
+
+# Streaming -----------------------------------------------------------------------
+
+
+
+def _table_stream(root: str, name: str) -> _stream.FileStream:
+    return _stream.FileStream(root, RAW_SCHEMAS[name], glob=f"{name}.parquet")
+
+
+def stream_intake(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the submissions into their own entry-table folder and read it back."""
+    work = fresh_dir(spark, "stream_intake")
+    entries = RawTables(spark, root).merged_entries
+    _stream.run(_stream.start_intake(
+        spark, _table_stream(root, "entry_submissions"), entries, f"{work}/rows", f"{work}/checkpoint"
+    ))
+    cols = [*RAW_SCHEMAS["merged_entries"].fieldNames(), "coupon_code", "_unparsed"]
+    return spark.read.parquet(f"{work}/rows").select(*cols)
+
+
+def stream_orders_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Stream raw order rows into a current-state table keyed by order id."""
+    work = fresh_dir(spark, "stream_orders")
+    _stream.run(_stream.start_orders_upsert(
+        spark, _table_stream(root, "shop_orders"), f"{work}/orders", f"{work}/checkpoint"
+    ))
+    return _stream.current_orders(spark, f"{work}/orders")
+
+
+def stream_seller_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Running submissions and price total per seller over the submission stream."""
+    work = fresh_dir(spark, "stream_sellers")
+    _stream.run(_stream.start_seller_totals(
+        spark, _table_stream(root, "entry_submissions"), f"{work}/totals", f"{work}/checkpoint"
+    ))
+    return _stream.read_upserted(spark, f"{work}/totals").select(
+        "seller_id", "submissions", "price_total", "last_submitted_at"
+    )
+
+
+def stream_submission_windows(spark: SparkSession, root: str) -> DataFrame:
+    """Submissions and distinct sellers per calendar hour, late rows included."""
+    work = fresh_dir(spark, "stream_hours")
+    _stream.run(_stream.start_hourly_sellers(
+        spark, _table_stream(root, "entry_submissions"), f"{work}/hours", f"{work}/checkpoint"
+    ))
+    return _stream.hourly_submissions(spark, f"{work}/hours")
+
+
+def stream_submission_windows_watermarked(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly submissions with a two-hour lateness bound."""
+    work = fresh_dir(spark, "stream_hours_wm")
+    _stream.run(_stream.start_hourly_watermarked(
+        spark, _table_stream(root, "entry_submissions"), f"{work}/hours", f"{work}/checkpoint"
+    ))
+    return spark.read.parquet(f"{work}/hours")
+
+
+def stream_distinct_submissions(spark: SparkSession, root: str) -> DataFrame:
+    """First copy of every form sent more than once, with the number of copies."""
+    work = fresh_dir(spark, "stream_distinct")
+    _stream.run(_stream.start_distinct_submissions(
+        spark, _table_stream(root, "entry_submissions"), f"{work}/forms", f"{work}/checkpoint"
+    ))
+    return _stream.distinct_submissions(spark, f"{work}/forms")
