@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ordermart.operators import baskets as _baskets
 from ordermart.plans import approx as _approx
+from ordermart.plans import build as _build
 from ordermart.plans import audit as _audit
 from ordermart.plans import entities, facts
 from ordermart.plans import intake as _intake
@@ -476,3 +477,33 @@ def stream_distinct_submissions(spark: SparkSession, root: str) -> DataFrame:
         spark, _table_stream(root, "entry_submissions"), f"{work}/forms", f"{work}/checkpoint"
     ))
     return _stream.distinct_submissions(spark, f"{work}/forms")
+
+
+# Star schema and stored facts -------------------------------------------------------
+
+def star_schema_build(spark: SparkSession, root: str) -> DataFrame:
+    """Full refresh into a fresh output root; row counts read back per table."""
+    out = fresh_dir(spark, "star_schema")
+    _build.build_star_schema(spark, root, out)
+    return _build.table_counts(spark, out)
+
+
+def fact_orders_saved(spark: SparkSession, root: str) -> DataFrame:
+    """The order fact written as flat Parquet (arrays as comma-joined text), read back."""
+    path = fresh_dir(spark, "fact_orders_saved")
+    _files.write_flat_parquet(Cleaned(spark, root).fact_orders(), path)
+    return spark.read.parquet(path)
+
+
+def fact_items_partitioned_write(spark: SparkSession, root: str) -> DataFrame:
+    """Write the item fact partitioned by purchase month; rows per partition read back."""
+    path = fresh_dir(spark, "fact_items_by_month")
+    _files.write_partitioned(
+        Cleaned(spark, root).fact_order_items(), path, ["purchase_year", "purchase_month"],
+        spread_keys=["order_id", "order_item_id", "product_id", "seller_id"],
+    )
+    back = spark.read.parquet(path)
+    return back.groupBy(
+        F.col("purchase_year").cast("int").alias("purchase_year"),
+        F.col("purchase_month").cast("int").alias("purchase_month"),
+    ).agg(F.count(F.lit(1)).alias("rows"))

@@ -225,7 +225,7 @@ FACT_ORDERS_SQL = over_cleaned("SELECT * FROM fact_orders")
 FACT_ORDERS_KEEP_REPEAT_SQL = over_cleaned("SELECT * FROM fact_orders_keep_repeat")
 FACT_ORDER_ITEMS_SQL = over_cleaned("SELECT * FROM fact_order_items")
 FACT_ORDERS_SAVED_SQL = over_cleaned(
-    "SELECT * REPLACE (array_to_string(payment_types, ',') AS payment_types) FROM fact_orders"
+    "SELECT * REPLACE (coalesce(array_to_string(payment_types, ','), '') AS payment_types) FROM fact_orders"
 )
 FACT_PREVIEW_SQL = over_cleaned("""
 SELECT * FROM (

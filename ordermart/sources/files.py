@@ -62,12 +62,23 @@ def write_flat_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (
     writer.parquet(path)
 
 
-def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+def write_partitioned(
+    df: DataFrame,
+    path: str,
+    partition_by: Sequence[str],
+    spread_keys: Sequence[str] = (),
+    files_per_partition: int = 4,
+) -> None:
     """Replace ``path`` with ``df`` partitioned by ``partition_by``.
 
-    Rows are first clustered by the partition columns so each task writes few
-    files; null partition values go to Hive's default partition.
+    Rows are clustered by the partition columns so each partition gets few
+    files; with ``spread_keys`` each partition value is further split over
+    ``files_per_partition`` tasks by a hash of those columns, so one heavy
+    partition (a busy month) is written by several tasks, not one. Null
+    partition values go to the default partition.
     """
-    df.repartition(*[F.col(c) for c in partition_by]).write.mode("overwrite").partitionBy(
-        *partition_by
-    ).parquet(path)
+    cluster = [F.col(c) for c in partition_by]
+    if spread_keys:
+        spread = F.pmod(F.xxhash64(*[F.col(c) for c in spread_keys]), F.lit(files_per_partition))
+        cluster.append(spread)
+    df.repartition(*cluster).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
