@@ -11,11 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.operators import baskets as _baskets
+from ordermart.operators import graph as _graph
 from ordermart.plans import approx as _approx
 from ordermart.plans import build as _build
 from ordermart.plans import audit as _audit
 from ordermart.plans import entities, facts
 from ordermart.plans import intake as _intake
+from ordermart.plans import models as _models
 from ordermart.plans import reports as _reports
 from ordermart.session import fresh_dir
 from ordermart.sources import files as _files
@@ -507,3 +509,45 @@ def fact_items_partitioned_write(spark: SparkSession, root: str) -> DataFrame:
         F.col("purchase_year").cast("int").alias("purchase_year"),
         F.col("purchase_month").cast("int").alias("purchase_month"),
     ).agg(F.count(F.lit(1)).alias("rows"))
+
+
+# Graph ------------------------------------------------------------------------------
+
+def co_purchase_components(spark: SparkSession, root: str) -> DataFrame:
+    """Connected components of products linked by shared orders."""
+    items = Cleaned(spark, root).items()
+    nodes = items.select(F.col("product_id").alias("id"))
+    comps = _graph.connected_components(nodes, _graph.basket_star_edges(items, "order_id", "product_id"))
+    sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return comps.join(sizes, "component").select(
+        F.col("id").alias("product_id"), F.col("component").alias("component_id"), "component_size"
+    )
+
+
+# Models -----------------------------------------------------------------------------
+
+def _purchase_frame(c: Cleaned) -> DataFrame:
+    customers = c.customers(keep_repeat=True)
+    return _models.purchase_time_frame(
+        c.fact_orders(keep_repeat=True), _models.basket_features(c.fact_order_items(), customers)
+    )
+
+
+def late_delivery_model(spark: SparkSession, root: str) -> DataFrame:
+    """Late-delivery probability for orders from 2018 on, trained on earlier ones."""
+    return _models.late_delivery_model(_purchase_frame(Cleaned(spark, root)))
+
+
+def delivery_days_model(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted delivery days for orders from 2018 on, trained on earlier ones."""
+    return _models.delivery_days_model(_purchase_frame(Cleaned(spark, root)))
+
+
+def review_score_model(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted review score of held-out orders from delivery and basket features."""
+    return _models.review_score_model(_purchase_frame(Cleaned(spark, root)))
+
+
+def customer_segments(spark: SparkSession, root: str) -> DataFrame:
+    """K-means segments of persons by recency, frequency and money spent."""
+    return _models.customer_segments(customer_rfm(spark, root))
