@@ -47,14 +47,17 @@ def upsert(
     keys: Sequence[str],
     merge: Callable[[DataFrame], DataFrame] | None = None,
     buckets: int = DEFAULT_BUCKETS,
+    bucket_keys: Sequence[str] | None = None,
 ) -> None:
     """Upsert ``updates`` into the bucketed Parquet table at ``target``.
 
     ``merge`` reduces the union of stored and new rows to one row per key; the
     default lets new rows replace stored rows with the same key (keys compare
-    null-safely, so a null key is a key of its own).
+    null-safely, so a null key is a key of its own). ``bucket_keys`` (default
+    ``keys``) picks the columns that place a row in a bucket, so rows sharing
+    them, such as all partial rows of one order, live in one bucket.
     """
-    new = updates.withColumn(BUCKET, bucket_of(keys, buckets))
+    new = updates.withColumn(BUCKET, bucket_of(bucket_keys or keys, buckets))
     touched = [r[0] for r in new.select(BUCKET).distinct().collect()]
     if not touched:
         return
@@ -80,3 +83,33 @@ def upsert(
 def read_upserted(spark: SparkSession, target: str) -> DataFrame:
     """The current rows of an upserted table, without the bucket column."""
     return spark.read.parquet(target).drop(BUCKET)
+
+
+def replace_keys(
+    spark: SparkSession,
+    target: str,
+    keys_df: DataFrame,
+    rows: DataFrame,
+    keys: Sequence[str],
+    buckets: int = DEFAULT_BUCKETS,
+) -> None:
+    """Make ``rows`` the only stored rows for the keys in ``keys_df``: stored rows
+    of those keys are removed (also when ``rows`` has none for a key) and
+    ``rows`` are added. Only the buckets of ``keys_df`` are rewritten."""
+    ks = keys_df.select(*keys).distinct().withColumn(BUCKET, bucket_of(keys, buckets))
+    touched = [r[0] for r in ks.select(BUCKET).distinct().collect()]
+    if not touched:
+        return
+    new = rows.withColumn(BUCKET, bucket_of(keys, buckets))
+    stored = read_table_or_none(spark, target)
+    out = new
+    if stored is not None:
+        kept = stored.where(F.col(BUCKET).isin(touched)).join(ks.drop(BUCKET), list(keys), "left_anti")
+        out = kept.unionByName(new.select(*stored.columns))
+    merged = out.checkpoint(eager=True)
+    (
+        merged.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BUCKET)
+        .parquet(target)
+    )
