@@ -551,3 +551,9 @@ def review_score_model(spark: SparkSession, root: str) -> DataFrame:
 def customer_segments(spark: SparkSession, root: str) -> DataFrame:
     """K-means segments of persons by recency, frequency and money spent."""
     return _models.customer_segments(customer_rfm(spark, root))
+
+
+def repeat_buyer_dropped_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Orders the order fact drops under the one-id-per-person rule."""
+    c = Cleaned(spark, root)
+    return _reports.repeat_buyer_dropped_orders(c.fact_orders(keep_repeat=True), c.customers())

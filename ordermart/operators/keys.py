@@ -53,9 +53,11 @@ def keep_lowest_per_key(
     """
     rest = [c for c in df.columns if c not in keys]
     order = list(order_by) if order_by is not None else rest
-    carried = [F.col(c).alias(f"_row_{c}") for c in rest]
+    position = {c: i for i, c in enumerate(order)}
+    carried = [F.col(c).alias(f"_row_{c}") for c in rest if c not in position]
     best = F.min(F.struct(*_order_fields(order, nulls_last), *carried)).alias("_best")
     out = df.groupBy(*keys).agg(best)
-    return out.select(*keys, *[F.col(f"_best._row_{c}").alias(c) for c in rest]).select(
-        *df.columns
-    )
+    picked = [
+        F.col(f"_best._by_{position[c]}" if c in position else f"_best._row_{c}").alias(c) for c in rest
+    ]
+    return out.select(*keys, *picked).select(*df.columns)

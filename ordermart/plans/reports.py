@@ -546,3 +546,21 @@ def zip_centroids(raw_geo: DataFrame) -> DataFrame:
             F.avg("geolocation_lng").alias("lng_mean"),
         )
     )
+
+
+def repeat_buyer_dropped_orders(fact_keep_repeat: DataFrame, customers: DataFrame) -> DataFrame:
+    """Orders the default order fact leaves out because their customer id is
+    not the one kept for the person, with the id that was kept.
+
+    These are exactly the rows by which the order fact and the item fact fail
+    to reconcile; the person's other orders stay in the item fact.
+    """
+    kept = customers.select(
+        F.col("customer_unique_id").alias("_person"), F.col("customer_id").alias("kept_customer_id")
+    )
+    dropped = fact_keep_repeat.join(
+        customers.select("customer_id"), "customer_id", "left_anti"
+    ).select("order_id", "customer_id", "customer_unique_id", "order_purchase_timestamp")
+    return dropped.join(kept, dropped["customer_unique_id"].eqNullSafe(kept["_person"]), "left").select(
+        "order_id", "customer_id", "customer_unique_id", "kept_customer_id", "order_purchase_timestamp"
+    )

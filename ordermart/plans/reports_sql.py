@@ -330,3 +330,10 @@ UNORDERED = {
     "order_version_history": ORDER_VERSION_HISTORY_SQL,
     "raw_input_audit": RAW_INPUT_AUDIT_SQL,
 }
+
+REPEAT_BUYER_DROPPED_ORDERS_SQL = over_cleaned("""
+SELECT f.order_id, f.customer_id, f.customer_unique_id, c.customer_id AS kept_customer_id, f.order_purchase_timestamp
+FROM fact_orders_keep_repeat f
+LEFT JOIN clean_customers c ON f.customer_unique_id IS NOT DISTINCT FROM c.customer_unique_id
+WHERE f.customer_id NOT IN (SELECT customer_id FROM clean_customers)""")
+UNORDERED["repeat_buyer_dropped_orders"] = REPEAT_BUYER_DROPPED_ORDERS_SQL
