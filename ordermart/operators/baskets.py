@@ -82,10 +82,12 @@ def association_rules(
 ) -> DataFrame:
     """Rules A -> B with support, confidence and lift over baskets of items.
 
-    Baskets without any non-null item are left out. The basket total is one
-    scalar aggregate; per-item basket counts join back as a small table.
+    Baskets without any non-null item are left out. The distinct
+    (basket, item) rows are checkpointed once and feed the basket total (one
+    scalar), the per-item counts and the pairs. Pairs per basket are bounded
+    by the square of the number of distinct items (categories, here).
     """
-    distinct = baskets.select(basket, item).where(F.col(item).isNotNull()).distinct()
+    distinct = baskets.select(basket, item).where(F.col(item).isNotNull()).distinct().checkpoint(eager=True)
     n_baskets = distinct.select(F.count_distinct(basket)).first()[0]
     holding = distinct.groupBy(item).agg(F.count(F.lit(1)).alias("_holding"))
     both = (

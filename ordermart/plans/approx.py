@@ -39,10 +39,12 @@ def heavy_sellers(items_fact: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Sellers holding at least ``min_share`` of all lines.
 
     Counted exactly: per-seller counts are combined map-side, so the state is
-    one counter per seller per task, and the estimate has zero error.
+    one counter per seller per task, and the estimate has zero error. The
+    per-seller counts are checkpointed once and give both the total and the
+    result, so the lines are read a single time.
     """
-    per_seller = items_fact.groupBy("seller_id").agg(F.count(F.lit(1)).alias("_n"))
-    total = items_fact.count()
+    per_seller = items_fact.groupBy("seller_id").agg(F.count(F.lit(1)).alias("_n")).checkpoint(eager=True)
+    total = per_seller.agg(F.sum("_n")).first()[0] or 0
     return per_seller.where(F.col("_n") >= F.lit(min_share * total)).select(
         "seller_id", F.col("_n").cast("double").alias("lines_estimate")
     )

@@ -24,6 +24,8 @@ from ordermart.sources.files import write_flat_parquet
 from ordermart.sources.tables import RawTables
 
 STAR_TABLES = ("dim_customers", "dim_products", "dim_sellers", "fact_orders", "fact_order_items")
+# Facts are built from this run's written dimensions.
+DEPENDS_ON = {"fact_orders": ("dim_customers",), "fact_order_items": ("dim_products", "dim_sellers")}
 
 
 def new_run_id() -> str:
@@ -87,13 +89,15 @@ def build_star_schema(
 ) -> str:
     """Run (or resume) the full refresh with id ``run_id``; return the id.
 
-    ``tables`` limits this invocation to some of the five (the rest can be
-    written by a later call with the same id); the run commits only when all
-    five are finished and ``commit`` is true.
+    ``tables`` limits this invocation to some of the five, plus the
+    dimensions a requested fact is built from (the rest can be written by a
+    later call with the same id); the run commits only when all five are
+    finished and ``commit`` is true.
     """
     run_id = run_id or new_run_id()
     run_dir = f"{out_root}/runs/{run_id}"
     wanted = set(tables) if tables is not None else set(STAR_TABLES)
+    wanted |= {d for t in wanted for d in DEPENDS_ON.get(t, ())}
     done = finished_tables(spark, run_dir)
     builders = star_tables(spark, raw_root, run_dir)
     for name in STAR_TABLES:
