@@ -402,7 +402,7 @@ def record_intake_batch(spark: SparkSession, root: str) -> DataFrame:
     """Store the entry table, append the submitted batch, read the table back."""
     raw = RawTables(spark, root)
     store = fresh_dir(spark, "entry_table")
-    raw.merged_entries.write.mode("overwrite").parquet(store)
+    raw.merged_entries.write.parquet(store)
     table = _intake.append_records(spark, store, entry_intake_rows(spark, root))
     cols = [*RAW_SCHEMAS["merged_entries"].fieldNames(), "coupon_code", "_unparsed"]
     return table.select(*cols)
@@ -529,7 +529,8 @@ def co_purchase_components(spark: SparkSession, root: str) -> DataFrame:
 def _purchase_frame(c: Cleaned) -> DataFrame:
     customers = c.customers(keep_repeat=True)
     return _models.purchase_time_frame(
-        c.fact_orders(keep_repeat=True), _models.basket_features(c.fact_order_items(), customers)
+        c.fact_orders(keep_repeat=True),
+        _models.basket_features(c.fact_order_items(), customers, c.geo_points()),
     )
 
 

@@ -33,6 +33,16 @@ def read_table_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def _read_own_table(spark: SparkSession, target: str) -> DataFrame | None:
+    """The stored bucketed table, or None if there is none yet. A folder that
+    holds anything else is refused, so a merge only ever rewrites buckets of
+    a table that merges created."""
+    stored = read_table_or_none(spark, target)
+    if stored is not None and BUCKET not in stored.columns:
+        raise ValueError(f"{target} is not a bucketed upsert table")
+    return stored
+
+
 def keep_lowest(keys: Sequence[str], order_by: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
     """Merge rule: per key, the row whose ``order_by`` columns are lowest wins."""
     def rule(rows: DataFrame) -> DataFrame:
@@ -61,7 +71,7 @@ def upsert(
     touched = [r[0] for r in new.select(BUCKET).distinct().collect()]
     if not touched:
         return
-    stored = read_table_or_none(spark, target)
+    stored = _read_own_table(spark, target)
     if merge is None:
         def merge(rows: DataFrame) -> DataFrame:
             return keep_lowest_per_key(rows, keys, order_by=["_stored"]).drop("_stored")
@@ -101,7 +111,7 @@ def replace_keys(
     if not touched:
         return
     new = rows.withColumn(BUCKET, bucket_of(keys, buckets))
-    stored = read_table_or_none(spark, target)
+    stored = _read_own_table(spark, target)
     out = new
     if stored is not None:
         kept = stored.where(F.col(BUCKET).isin(touched)).join(ks.drop(BUCKET), list(keys), "left_anti")

@@ -1,9 +1,10 @@
 """The full refresh: nine raw tables in, two facts and three dimensions out.
 
-Each run writes under its own folder ``{out_root}/runs/{run_id}/{table}``.
-A table counts as done once its write has committed and a progress row for it
-was appended; a restarted run with the same id skips finished tables and
-writes the rest. Only when all five are done does the run append a commit
+Each run writes under its own folder ``{out_root}/runs/{run_id}``, every table
+attempt into a new subfolder. A table counts as done once its write has
+committed and a progress row naming its folder was appended; a restarted run
+with the same id skips finished tables and writes the rest into new folders
+(a stopped attempt's files are left alone and never read). Only when all five are done does the run append a commit
 row to ``{out_root}/_commits``; readers take the latest committed run, so they
 never see tables of two runs as the current set, and earlier complete output
 stays readable until a newer run commits.
@@ -39,15 +40,24 @@ def _rows_or_empty(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def finished_tables(spark: SparkSession, run_dir: str) -> set[str]:
+def table_folders(spark: SparkSession, run_dir: str) -> dict[str, str]:
+    """Finished tables of a run and the folder each was written to (at most
+    five small progress rows)."""
     progress = _rows_or_empty(spark, f"{run_dir}/_progress")
     if progress is None:
-        return set()
-    return {r[0] for r in progress.select("table_name").distinct().collect()}
+        return {}
+    rows = progress.groupBy("table_name").agg(F.min("path").alias("path")).collect()
+    return {r.table_name: r.path for r in rows}
+
+
+def finished_tables(spark: SparkSession, run_dir: str) -> set[str]:
+    return set(table_folders(spark, run_dir))
 
 
-def _mark_done(spark: SparkSession, run_dir: str, table: str) -> None:
-    spark.createDataFrame([(table,)], "table_name string").write.mode("append").parquet(f"{run_dir}/_progress")
+def _mark_done(spark: SparkSession, run_dir: str, table: str, path: str) -> None:
+    spark.createDataFrame([(table, path)], "table_name string, path string").write.mode("append").parquet(
+        f"{run_dir}/_progress"
+    )
 
 
 def star_tables(spark: SparkSession, raw_root: str, run_dir: str) -> dict[str, callable]:
@@ -63,7 +73,7 @@ def star_tables(spark: SparkSession, raw_root: str, run_dir: str) -> dict[str, c
         return cache["orders"]
 
     def dim(name: str) -> DataFrame:
-        return spark.read.parquet(f"{run_dir}/{name}")
+        return spark.read.parquet(table_folders(spark, run_dir)[name])
 
     return {
         "dim_customers": lambda: entities.clean_customers(raw.shop_customers),
@@ -103,8 +113,9 @@ def build_star_schema(
     for name in STAR_TABLES:
         if name in done or name not in wanted:
             continue
-        write_flat_parquet(builders[name](), f"{run_dir}/{name}")
-        _mark_done(spark, run_dir, name)
+        path = f"{run_dir}/{name}/attempt-{uuid.uuid4().hex}"
+        write_flat_parquet(builders[name](), path)
+        _mark_done(spark, run_dir, name, path)
         done.add(name)
     if commit and done >= set(STAR_TABLES):
         stamp = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
@@ -127,15 +138,16 @@ def read_current(spark: SparkSession, out_root: str, table: str) -> DataFrame:
     run_id = current_run(spark, out_root)
     if run_id is None:
         raise FileNotFoundError(f"no committed star schema under {out_root}")
-    return spark.read.parquet(f"{out_root}/runs/{run_id}/{table}")
+    return spark.read.parquet(table_folders(spark, f"{out_root}/runs/{run_id}")[table])
 
 
 def table_counts(spark: SparkSession, out_root: str, with_run_id: bool = False) -> DataFrame:
     """One row per current table with the rows read back from it."""
     run_id = current_run(spark, out_root)
+    folders = table_folders(spark, f"{out_root}/runs/{run_id}")
     parts = []
     for name in STAR_TABLES:
-        df = spark.read.parquet(f"{out_root}/runs/{run_id}/{name}").agg(F.count(F.lit(1)).alias("row_count"))
+        df = spark.read.parquet(folders[name]).agg(F.count(F.lit(1)).alias("row_count"))
         cols = [F.lit(name).alias("table_name"), "row_count"]
         if with_run_id:
             cols.append(F.lit(run_id).alias("run_id"))

@@ -42,9 +42,10 @@ def read_csv_typed(
     return conform(renamed, schema, table)
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Headered CSV with doubled quotes; nulls are empty fields and empty text
-    is a quoted empty field, so the two read back apart."""
+    is a quoted empty field. By default an existing ``path`` is an error,
+    never replaced."""
     (
         df.write.mode(mode)
         .option("header", "true")
@@ -54,9 +55,13 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     )
 
 
-def write_flat_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Replace the Parquet table at ``path``; array columns become comma-joined text."""
-    writer = flatten_arrays(df).write.mode("overwrite")
+def write_flat_parquet(
+    df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "errorifexists"
+) -> None:
+    """Write ``df`` as flat Parquet at ``path``: array columns become
+    comma-joined text. Tables are replaced by writing a new folder and
+    switching readers to it (see ``plans.build``), not by deleting in place."""
+    writer = flatten_arrays(df).write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -68,8 +73,9 @@ def write_partitioned(
     partition_by: Sequence[str],
     spread_keys: Sequence[str] = (),
     files_per_partition: int = 4,
+    mode: str = "errorifexists",
 ) -> None:
-    """Replace ``path`` with ``df`` partitioned by ``partition_by``.
+    """Write ``df`` at ``path`` partitioned by ``partition_by``.
 
     Rows are clustered by the partition columns so each partition gets few
     files; with ``spread_keys`` each partition value is further split over
@@ -81,4 +87,4 @@ def write_partitioned(
     if spread_keys:
         spread = F.pmod(F.xxhash64(*[F.col(c) for c in spread_keys]), F.lit(files_per_partition))
         cluster.append(spread)
-    df.repartition(*cluster).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    df.repartition(*cluster).write.mode(mode).partitionBy(*partition_by).parquet(path)
