@@ -558,3 +558,9 @@ def repeat_buyer_dropped_orders(spark: SparkSession, root: str) -> DataFrame:
     """Orders the order fact drops under the one-id-per-person rule."""
     c = Cleaned(spark, root)
     return _reports.repeat_buyer_dropped_orders(c.fact_orders(keep_repeat=True), c.customers())
+
+
+def seller_delivery_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Per seller and month: volume, late share and mean delivery days of its orders."""
+    c = Cleaned(spark, root)
+    return _reports.seller_delivery_performance(c.fact_order_items(), c.fact_orders(keep_repeat=True))

@@ -564,3 +564,30 @@ def repeat_buyer_dropped_orders(fact_keep_repeat: DataFrame, customers: DataFram
     return dropped.join(kept, dropped["customer_unique_id"].eqNullSafe(kept["_person"]), "left").select(
         "order_id", "customer_id", "customer_unique_id", "kept_customer_id", "order_purchase_timestamp"
     )
+
+
+def seller_delivery_performance(items_fact: DataFrame, fact_keep_repeat: DataFrame) -> DataFrame:
+    """Per seller and purchase month: lines, orders and value, and for the
+    seller's distinct orders how many were judged, how many arrived late, the
+    late share and the mean delivery days (each order counted once)."""
+    keys = ["seller_id", "purchase_year", "purchase_month"]
+    lines = items_fact.where(F.col("purchase_year").isNotNull())
+    volume = lines.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_distinct("order_id").alias("orders"),
+        F.sum("price").alias("revenue"),
+    )
+    per_order = lines.select(*keys, "order_id").distinct().join(
+        fact_keep_repeat.select("order_id", "delivery_days", "is_late_delivery"), "order_id", "left"
+    )
+    judged = F.count("is_late_delivery")
+    late = _count_true(F.col("is_late_delivery"))
+    delivery = per_order.groupBy(*keys).agg(
+        judged.alias("judged_orders"),
+        late.alias("late_orders"),
+        _ratio(late, judged).alias("late_share"),
+        F.avg("delivery_days").alias("mean_delivery_days"),
+    )
+    return volume.join(delivery, keys, "inner").select(
+        *keys, "lines", "orders", "revenue", "judged_orders", "late_orders", "late_share", "mean_delivery_days"
+    )

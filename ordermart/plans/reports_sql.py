@@ -337,3 +337,19 @@ FROM fact_orders_keep_repeat f
 LEFT JOIN clean_customers c ON f.customer_unique_id IS NOT DISTINCT FROM c.customer_unique_id
 WHERE f.customer_id NOT IN (SELECT customer_id FROM clean_customers)""")
 UNORDERED["repeat_buyer_dropped_orders"] = REPEAT_BUYER_DROPPED_ORDERS_SQL
+
+SELLER_DELIVERY_PERFORMANCE_SQL = over_cleaned("""
+, v AS (SELECT seller_id, purchase_year, purchase_month, count(*) AS lines, count(DISTINCT order_id) AS orders,
+          sum(price) AS revenue FROM fact_order_items WHERE purchase_year IS NOT NULL GROUP BY ALL),
+so AS (SELECT DISTINCT seller_id, purchase_year, purchase_month, order_id FROM fact_order_items
+       WHERE purchase_year IS NOT NULL),
+d AS (SELECT so.seller_id, so.purchase_year, so.purchase_month, count(f.is_late_delivery) AS judged_orders,
+        count(*) FILTER (WHERE f.is_late_delivery) AS late_orders,
+        CASE WHEN count(f.is_late_delivery) > 0 THEN
+          count(*) FILTER (WHERE f.is_late_delivery) / count(f.is_late_delivery) END AS late_share,
+        avg(f.delivery_days) AS mean_delivery_days
+      FROM so LEFT JOIN fact_orders_keep_repeat f USING (order_id) GROUP BY ALL)
+SELECT v.seller_id, v.purchase_year, v.purchase_month, v.lines, v.orders, v.revenue,
+  d.judged_orders, d.late_orders, d.late_share, d.mean_delivery_days
+FROM v JOIN d USING (seller_id, purchase_year, purchase_month)""")
+UNORDERED["seller_delivery_performance"] = SELLER_DELIVERY_PERFORMANCE_SQL
