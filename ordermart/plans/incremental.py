@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ordermart.functions.scalars import parse_money, parse_score
+from ordermart.functions.scalars import parse_score
 from ordermart.operators.keys import keep_lowest_per_key, require_keys
 from ordermart.operators.upsert import BUCKET, keep_lowest, read_table_or_none, replace_keys, upsert
 from ordermart.plans import entities, facts
@@ -82,10 +82,8 @@ class OrderFactStore:
             "first struct<review_id:string,review_comment_title:string>",
         )
 
-    def fact(self) -> DataFrame:
-        return self.read_fact()
-
     def read_fact(self) -> DataFrame:
+        """The stored order fact."""
         df = read_table_or_none(self.spark, self.path("fact"))
         if df is None:
             raise FileNotFoundError(f"no order fact under {self.folder}")
@@ -159,7 +157,3 @@ class OrderFactStore:
         winners = keep_lowest_per_key(members, ["customer_unique_id"], order_by=["customer_id"])
         buyers = entities._normalise_customer_place(winners)
         return facts.fact_orders(orders, buyers, pay, rev)
-
-
-def parse_payment_value(df: DataFrame) -> DataFrame:
-    return df.withColumn("payment_value", parse_money("payment_value"))

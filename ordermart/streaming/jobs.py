@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from ordermart.functions.scalars import blank_to_null, parse_double_text
 from ordermart.operators.upsert import keep_lowest, read_upserted, upsert
 from ordermart.plans import entities
-from ordermart.plans.intake import SUBMISSION_META, intake_rows
+from ordermart.plans.intake import SUBMISSION_META, intake_rows, seller_directory
 from ordermart.sources.tables import RAW_SCHEMAS
 
 
@@ -55,8 +55,6 @@ def start_intake(
 ) -> StreamingQuery:
     """Type, lay out and seller-fill submissions as they land; append them to
     ``sink``. The seller directory is a static side of a stream-static join."""
-    from ordermart.plans.intake import seller_directory
-
     rows = intake_rows(source.read(spark), table_schema, seller_directory(entries))
     return (
         rows.writeStream.format("parquet")
