@@ -111,3 +111,18 @@ def haversine_km(lat1: Column, lng1: Column, lat2: Column, lng2: Column) -> Colu
     dl = F.radians(lng2) - F.radians(lng1)
     a = F.pow(F.sin(dp / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dl / 2), 2)
     return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
+
+
+def _second_of_day(ts: Column) -> Column:
+    return F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
+
+
+def seconds_between(start: str | Column, end: str | Column) -> Column:
+    """Whole seconds from ``start`` to ``end`` for timestamps without zone.
+
+    Worked out from calendar dates and seconds of day, so the session time
+    zone (and its daylight-saving shifts) never enters.
+    """
+    s, e = _col(start), _col(end)
+    days = F.datediff(F.to_date(e), F.to_date(s)).cast("bigint")
+    return days * 86400 + (_second_of_day(e) - _second_of_day(s))

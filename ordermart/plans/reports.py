@@ -19,6 +19,7 @@ from ordermart.functions.scalars import (
     parse_money,
     parse_score,
     parse_time,
+    seconds_between,
 )
 from ordermart.operators.calendar import daily_counts_with_trailing_mean, month_index, with_previous_month
 from ordermart.operators.keys import require_keys
@@ -421,7 +422,7 @@ def review_response_time(raw_reviews: DataFrame) -> DataFrame:
     r = require_keys(raw_reviews, ["review_id", "order_id"]).select(
         parse_time("review_creation_date").alias("c"), parse_time("review_answer_timestamp").alias("a")
     ).where(F.col("c").isNotNull() & F.col("a").isNotNull())
-    hours = F.expr("timestampdiff(SECOND, c, a)") / F.lit(3600.0)
+    hours = seconds_between("c", "a") / F.lit(3600.0)
     return (
         r.withColumn("h", hours)
         .groupBy(F.year("c").alias("creation_year"), F.month("c").alias("creation_month"))
