@@ -34,6 +34,7 @@ def main(argv: list[str] | None = None) -> int:
     b.add_argument("raw_root")
     b.add_argument("out_root")
     b.add_argument("--run-id")
+    b.add_argument("--input-format", choices=["parquet", "csv"], default="parquet")
     r = sub.add_parser("run", help="run one job and store its result")
     r.add_argument("job", choices=job_names())
     r.add_argument("raw_root")
@@ -49,7 +50,9 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     spark = build_session("ordermart")
     if args.command == "build":
-        run_id = build.build_star_schema(spark, args.raw_root, args.out_root, run_id=args.run_id)
+        run_id = build.build_star_schema(
+            spark, args.raw_root, args.out_root, run_id=args.run_id, fmt=args.input_format
+        )
         print(run_id)
     else:
         df = getattr(jobs, args.job)(spark, args.raw_root)

@@ -60,11 +60,11 @@ def _mark_done(spark: SparkSession, run_dir: str, table: str, path: str) -> None
     )
 
 
-def star_tables(spark: SparkSession, raw_root: str, run_dir: str) -> dict[str, callable]:
+def star_tables(spark: SparkSession, raw_root: str, run_dir: str, fmt: str = "parquet") -> dict[str, callable]:
     """Builders for the five tables. Facts read the dimensions back from this
     run's written tables, and cleaned orders (shared by both facts) are
     checkpointed once, so nothing is recomputed from the raw files twice."""
-    raw = RawTables(spark, raw_root)
+    raw = RawTables(spark, raw_root, fmt)
     cache: dict[str, DataFrame] = {}
 
     def orders() -> DataFrame:
@@ -96,20 +96,22 @@ def build_star_schema(
     run_id: str | None = None,
     tables: Iterable[str] | None = None,
     commit: bool = True,
+    fmt: str = "parquet",
 ) -> str:
     """Run (or resume) the full refresh with id ``run_id``; return the id.
 
     ``tables`` limits this invocation to some of the five, plus the
     dimensions a requested fact is built from (the rest can be written by a
     later call with the same id); the run commits only when all five are
-    finished and ``commit`` is true.
+    finished and ``commit`` is true. ``fmt='csv'`` reads raw tables landed
+    as headered CSV instead of Parquet.
     """
     run_id = run_id or new_run_id()
     run_dir = f"{out_root}/runs/{run_id}"
     wanted = set(tables) if tables is not None else set(STAR_TABLES)
     wanted |= {d for t in wanted for d in DEPENDS_ON.get(t, ())}
     done = finished_tables(spark, run_dir)
-    builders = star_tables(spark, raw_root, run_dir)
+    builders = star_tables(spark, raw_root, run_dir, fmt)
     for name in STAR_TABLES:
         if name in done or name not in wanted:
             continue

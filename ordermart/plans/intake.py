@@ -176,3 +176,28 @@ def append_records(spark: SparkSession, table_path: str, new_rows: DataFrame) ->
     columns (old rows read them as null through schema merging)."""
     new_rows.write.mode("append").parquet(table_path)
     return spark.read.option("mergeSchema", "true").parquet(table_path)
+
+
+def union_records(table: DataFrame, new_rows: DataFrame) -> DataFrame:
+    """The table with ``new_rows`` added by column name: repeats are kept,
+    columns the new rows lack are null, and new columns widen the table.
+
+    New rows that share a column with the table are cast to the table's type
+    first, so the union never fails on a type mismatch.
+    """
+    types = dict(table.dtypes)
+    aligned = new_rows.select(
+        *[(F.col(c).cast(types[c]) if c in types else F.col(c)).alias(c) for c in new_rows.columns]
+    )
+    return table.unionByName(aligned, allowMissingColumns=True)
+
+
+def entry_table_as_text(table: DataFrame) -> DataFrame:
+    """The entry table ready for a CSV file: every column as text, and a cell
+    that could not be read gets its original text back from ``_unparsed``."""
+    if "_unparsed" not in table.columns:
+        return table
+    cols = [c for c in table.columns if c != "_unparsed"]
+    return table.select(
+        *[F.coalesce(F.col(c).cast("string"), F.col("_unparsed").getItem(c)).alias(c) for c in cols]
+    )

@@ -116,28 +116,45 @@ def conform(df: DataFrame, schema: StructType, table: str = "table") -> DataFram
     return df.select(*typed, *extra)
 
 
-def table_path(root: str, name: str) -> str:
-    return f"{root.rstrip('/')}/{name}.parquet"
+# Raw tables whose text fields may hold quoted line breaks when landed as CSV.
+FREE_TEXT_TABLES = frozenset({"order_reviews"})
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read raw table ``name`` under ``root`` with its declared column types."""
-    df = spark.read.parquet(table_path(root, name))
+def table_path(root: str, name: str, fmt: str = "parquet") -> str:
+    return f"{root.rstrip('/')}/{name}.{fmt}"
+
+
+def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """Read raw table ``name`` under ``root`` with its declared column types.
+
+    ``fmt='csv'`` reads headered CSV landed as ``{root}/{name}.csv`` (a file or
+    a folder of files), binding columns by header name.
+    """
     schema = RAW_SCHEMAS.get(name)
+    if fmt == "csv":
+        from ordermart.sources.files import read_csv_typed
+
+        if schema is None:
+            raise MissingColumnError(f"no declared columns for {name}")
+        return read_csv_typed(
+            spark, table_path(root, name, "csv"), schema, multi_line=name in FREE_TEXT_TABLES, table=name
+        )
+    df = spark.read.parquet(table_path(root, name))
     return conform(df, schema, name) if schema is not None else df
 
 
 class RawTables:
     """Lazy accessor for the raw tables under one root folder."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet"):
         self.spark = spark
         self.root = root
+        self.fmt = fmt
 
     def __getitem__(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.root, name)
+        return read_table(self.spark, self.root, name, self.fmt)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
-        return read_table(self.spark, self.root, name)
+        return read_table(self.spark, self.root, name, self.fmt)
