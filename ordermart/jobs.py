@@ -564,3 +564,9 @@ def seller_delivery_performance(spark: SparkSession, root: str) -> DataFrame:
     """Per seller and month: volume, late share and mean delivery days of its orders."""
     c = Cleaned(spark, root)
     return _reports.seller_delivery_performance(c.fact_order_items(), c.fact_orders(keep_repeat=True))
+
+
+def customer_first_order_basket(spark: SparkSession, root: str) -> DataFrame:
+    """Each person's first order against their later orders."""
+    c = Cleaned(spark, root)
+    return _reports.customer_first_order_basket(c.fact_orders(keep_repeat=True), c.fact_order_items())

@@ -22,7 +22,7 @@ from ordermart.functions.scalars import (
     seconds_between,
 )
 from ordermart.operators.calendar import daily_counts_with_trailing_mean, month_index, with_previous_month
-from ordermart.operators.keys import require_keys
+from ordermart.operators.keys import keep_lowest_per_key, require_keys
 from ordermart.operators.ranking import top_k_per_group
 
 
@@ -592,3 +592,38 @@ def seller_delivery_performance(items_fact: DataFrame, fact_keep_repeat: DataFra
     return volume.join(delivery, keys, "inner").select(
         *keys, "lines", "orders", "revenue", "judged_orders", "late_orders", "late_share", "mean_delivery_days"
     )
+
+
+def customer_first_order_basket(fact_keep_repeat: DataFrame, items_fact: DataFrame) -> DataFrame:
+    """Each person's first order (earliest purchase, then lowest order id):
+    its lines, merchandise value and sorted English categories, against the
+    number and mean value of the person's later orders."""
+    orders = _buyers(fact_keep_repeat).select("customer_unique_id", "order_id", "order_purchase_timestamp")
+    first = keep_lowest_per_key(
+        orders, ["customer_unique_id"], order_by=["order_purchase_timestamp", "order_id"]
+    )
+    per_order = items_fact.groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum("price").alias("value"),
+        F.sort_array(F.collect_set("product_category_name_english")).alias("categories"),
+    )
+    later = (
+        orders.join(first.select("order_id"), "order_id", "left_anti")
+        .join(per_order.select("order_id", "value"), "order_id", "left")
+        .groupBy("customer_unique_id")
+        .agg(F.count(F.lit(1)).alias("later_orders"), F.avg(F.col("value").cast("double")).alias("later_mean_value"))
+    )
+    return (
+        first.join(per_order, "order_id", "left")
+        .join(later, "customer_unique_id", "left")
+        .select(
+            "customer_unique_id",
+            F.col("order_id").alias("first_order_id"),
+            F.col("order_purchase_timestamp").alias("first_purchase"),
+            F.coalesce(F.col("lines"), F.lit(0)).cast("bigint").alias("first_lines"),
+            F.col("value").alias("first_value"),
+            F.coalesce(F.col("categories"), F.array().cast("array<string>")).alias("first_categories"),
+            F.coalesce(F.col("later_orders"), F.lit(0)).cast("bigint").alias("later_orders"),
+            "later_mean_value",
+        )
+    )

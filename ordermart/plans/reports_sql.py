@@ -353,3 +353,18 @@ SELECT v.seller_id, v.purchase_year, v.purchase_month, v.lines, v.orders, v.reve
   d.judged_orders, d.late_orders, d.late_share, d.mean_delivery_days
 FROM v JOIN d USING (seller_id, purchase_year, purchase_month)""")
 UNORDERED["seller_delivery_performance"] = SELLER_DELIVERY_PERFORMANCE_SQL
+
+CUSTOMER_FIRST_ORDER_BASKET_SQL = over_cleaned("""
+, o AS (SELECT customer_unique_id, order_id, order_purchase_timestamp FROM fact_orders_keep_repeat
+        WHERE customer_unique_id IS NOT NULL AND order_purchase_timestamp IS NOT NULL),
+r AS (SELECT *, row_number() OVER (PARTITION BY customer_unique_id ORDER BY order_purchase_timestamp, order_id) AS rn FROM o),
+po AS (SELECT order_id, count(*) AS lines, sum(price) AS value,
+         coalesce(list_sort(list_distinct(list(product_category_name_english))), []) AS categories
+       FROM fact_order_items GROUP BY 1),
+l AS (SELECT r.customer_unique_id, count(*) AS later_orders, avg(CAST(po.value AS DOUBLE)) AS later_mean_value
+      FROM r LEFT JOIN po USING (order_id) WHERE r.rn > 1 GROUP BY 1)
+SELECT r.customer_unique_id, r.order_id AS first_order_id, r.order_purchase_timestamp AS first_purchase,
+  coalesce(po.lines, 0) AS first_lines, po.value AS first_value, coalesce(po.categories, []) AS first_categories,
+  coalesce(l.later_orders, 0) AS later_orders, l.later_mean_value
+FROM r LEFT JOIN po USING (order_id) LEFT JOIN l USING (customer_unique_id) WHERE r.rn = 1""")
+UNORDERED["customer_first_order_basket"] = CUSTOMER_FIRST_ORDER_BASKET_SQL
