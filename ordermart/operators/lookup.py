@@ -1,29 +1,19 @@
-"""Joins against lookup tables whose size is checked before broadcasting."""
+"""Joins against lookup tables, broadcast only when their size is known small."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Largest lookup shipped to every executor; above it the join shuffles both sides.
-MAX_BROADCAST_ROWS = 200_000
 
+def join_lookup(df: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
+    """Join ``lookup`` onto ``df`` without a broadcast hint.
 
-def join_lookup(
-    df: DataFrame,
-    lookup: DataFrame,
-    on: str | Sequence[str],
-    how: str = "left",
-    max_rows: int = MAX_BROADCAST_ROWS,
-) -> DataFrame:
-    """Join ``lookup`` onto ``df``, broadcasting it only when its row count is small.
-
-    The count is one cheap action over the lookup alone. Larger lookups fall back
-    to the planner's choice (sort-merge join, or an AQE broadcast if the runtime
-    size turns out small).
+    Spark broadcasts the lookup only when its size is checked to be small:
+    at planning time from the files' size statistics
+    (``spark.sql.autoBroadcastJoinThreshold``) and, with AQE, again from the
+    lookup's actual size at run time. A lookup that grows past the threshold
+    falls back to a sort-merge join instead of being shipped to every executor.
     """
-    small = lookup.limit(max_rows + 1).count() <= max_rows
-    right = F.broadcast(lookup) if small else lookup
-    return df.join(right, on=on, how=how)
+    return df.join(lookup, on=on, how=how)
