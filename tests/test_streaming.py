@@ -82,3 +82,33 @@ def test_seller_totals_survive_restart(spark, data_dir):
         stream.run(stream.start_seller_totals(spark, source, f"{work}/t", f"{work}/ck", buckets=4))
     got = stream.read_upserted(spark, f"{work}/t").select("seller_id", "submissions", "price_total", "last_submitted_at")
     assert_same(got, duck(root), UNORDERED["stream_seller_totals"])
+
+
+def test_watermarked_hours_drop_rows_beyond_the_delay(spark):
+    import datetime as dt
+
+    from ordermart.sources.tables import RAW_SCHEMAS
+
+    schema = RAW_SCHEMAS["entry_submissions"]
+    fields = [f.name for f in schema.fields][2:]
+
+    def rows(times, first_id):
+        # Made-up submissions: only the arrival time and a seller id matter here.
+        return [
+            (first_id + i, dt.datetime(2018, 10, 1, h, m), f"s{i % 2}", *([None] * (len(fields) - 1)))
+            for i, (h, m) in enumerate(times)
+        ]
+
+    landing = tempfile.mkdtemp(prefix="wm-landing-")
+    work = tempfile.mkdtemp(prefix="wm-")
+    source = stream.FileStream(landing, schema, max_files_per_trigger=1)
+    # First file: newest time 09:50, so the watermark moves to 07:50.
+    spark.createDataFrame(rows([(4, 10), (5, 10), (6, 10), (9, 50)], 0), schema).coalesce(1).write.mode(
+        "append").parquet(landing)
+    stream.run(stream.start_hourly_watermarked(spark, source, f"{work}/out", f"{work}/ck", delay="2 hours"))
+    # Second file: 05:20 is older than the watermark and is dropped; 12:30 moves it to 10:30.
+    spark.createDataFrame(rows([(5, 20), (12, 30)], 10), schema).coalesce(1).write.mode("append").parquet(landing)
+    stream.run(stream.start_hourly_watermarked(spark, source, f"{work}/out", f"{work}/ck", delay="2 hours"))
+    stream.run(stream.start_hourly_watermarked(spark, source, f"{work}/out", f"{work}/ck", delay="2 hours"))
+    got = {r.window_start.hour: r.submissions for r in spark.read.parquet(f"{work}/out").collect()}
+    assert got == {4: 1, 5: 1, 6: 1, 9: 1}
