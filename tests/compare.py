@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 from decimal import Decimal
 
 import duckdb
@@ -16,9 +17,16 @@ TABLES = (
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
+    """DuckDB with one view per table present under ``root`` (a Parquet file or
+    a folder of Parquet files named ``{table}.parquet``)."""
     con = duckdb.connect()
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
+        path = os.path.join(root, f"{t}.parquet")
+        if os.path.isdir(path):
+            path = os.path.join(path, "*.parquet")
+        elif not os.path.exists(path):
+            continue
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
     return con
 
 
