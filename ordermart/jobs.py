@@ -419,6 +419,11 @@ def merged_csv_roundtrip(spark: SparkSession, root: str) -> DataFrame:
 
 
 
+def _state_partitions(spark: SparkSession) -> int:
+    """State partitions for stateful streams: the cluster's default parallelism."""
+    return spark.sparkContext.defaultParallelism
+
+
 def _table_stream(root: str, name: str) -> _stream.FileStream:
     return _stream.FileStream(root, RAW_SCHEMAS[name], glob=f"{name}.parquet")
 
@@ -447,7 +452,8 @@ def stream_seller_totals(spark: SparkSession, root: str) -> DataFrame:
     """Running submissions and price total per seller over the submission stream."""
     work = fresh_dir(spark, "stream_sellers")
     _stream.run(_stream.start_seller_totals(
-        spark, _table_stream(root, "entry_submissions"), f"{work}/totals", f"{work}/checkpoint"
+        spark, _table_stream(root, "entry_submissions"), f"{work}/totals", f"{work}/checkpoint",
+        partitions=_state_partitions(spark),
     ))
     return _stream.read_upserted(spark, f"{work}/totals").select(
         "seller_id", "submissions", "price_total", "last_submitted_at"
@@ -458,7 +464,8 @@ def stream_submission_windows(spark: SparkSession, root: str) -> DataFrame:
     """Submissions and distinct sellers per calendar hour, late rows included."""
     work = fresh_dir(spark, "stream_hours")
     _stream.run(_stream.start_hourly_sellers(
-        spark, _table_stream(root, "entry_submissions"), f"{work}/hours", f"{work}/checkpoint"
+        spark, _table_stream(root, "entry_submissions"), f"{work}/hours", f"{work}/checkpoint",
+        partitions=_state_partitions(spark),
     ))
     return _stream.hourly_submissions(spark, f"{work}/hours")
 
@@ -467,7 +474,8 @@ def stream_submission_windows_watermarked(spark: SparkSession, root: str) -> Dat
     """Hourly submissions with a two-hour lateness bound."""
     work = fresh_dir(spark, "stream_hours_wm")
     _stream.run(_stream.start_hourly_watermarked(
-        spark, _table_stream(root, "entry_submissions"), f"{work}/hours", f"{work}/checkpoint"
+        spark, _table_stream(root, "entry_submissions"), f"{work}/hours", f"{work}/checkpoint",
+        partitions=_state_partitions(spark),
     ))
     return spark.read.parquet(f"{work}/hours")
 
@@ -476,7 +484,8 @@ def stream_distinct_submissions(spark: SparkSession, root: str) -> DataFrame:
     """First copy of every form sent more than once, with the number of copies."""
     work = fresh_dir(spark, "stream_distinct")
     _stream.run(_stream.start_distinct_submissions(
-        spark, _table_stream(root, "entry_submissions"), f"{work}/forms", f"{work}/checkpoint"
+        spark, _table_stream(root, "entry_submissions"), f"{work}/forms", f"{work}/checkpoint",
+        partitions=_state_partitions(spark),
     ))
     return _stream.distinct_submissions(spark, f"{work}/forms")
 

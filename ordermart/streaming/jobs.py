@@ -9,6 +9,7 @@ in bounded micro-batches and stops, which is how a scheduled incremental job run
 
 from __future__ import annotations
 
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,6 +42,26 @@ class FileStream:
         return reader.parquet(self.folder)
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, n: int | None):
+    """Start stateful queries with ``n`` state partitions.
+
+    A streaming query copies the session's settings when it starts and keeps
+    its number of state partitions for life (it is stored in the checkpoint),
+    so the setting only needs to hold while ``start()`` runs.
+    """
+    if not n:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    old = spark.conf.get(key)
+    spark.conf.set(key, str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, old)
+
+
 def run(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -106,18 +127,20 @@ def _upsert_sink(spark: SparkSession, target: str, keys: list[str], buckets: int
     return write
 
 
-def _start_update(spark, agg: DataFrame, target: str, checkpoint: str, keys: list[str], buckets: int):
-    return (
-        agg.writeStream.outputMode("update")
-        .foreachBatch(_upsert_sink(spark, target, keys, buckets))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+def _start_update(spark, agg: DataFrame, target: str, checkpoint: str, keys: list[str], buckets: int,
+                  partitions: int | None = None):
+    with state_partitions(spark, partitions):
+        return (
+            agg.writeStream.outputMode("update")
+            .foreachBatch(_upsert_sink(spark, target, keys, buckets))
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True)
+            .start()
+        )
 
 
 def start_seller_totals(
-    spark: SparkSession, source: FileStream, target: str, checkpoint: str, buckets: int = 16
+    spark: SparkSession, source: FileStream, target: str, checkpoint: str, buckets: int = 16, partitions: int | None = None
 ) -> StreamingQuery:
     """Running submissions, price total and latest submission time per seller.
 
@@ -133,11 +156,11 @@ def start_seller_totals(
         F.sum("price").alias("price_total"),
         F.max("submitted_at").alias("last_submitted_at"),
     )
-    return _start_update(spark, agg, target, checkpoint, ["seller_id"], buckets)
+    return _start_update(spark, agg, target, checkpoint, ["seller_id"], buckets, partitions)
 
 
 def start_hourly_sellers(
-    spark: SparkSession, source: FileStream, target: str, checkpoint: str, buckets: int = 16
+    spark: SparkSession, source: FileStream, target: str, checkpoint: str, buckets: int = 16, partitions: int | None = None
 ) -> StreamingQuery:
     """Submissions per (calendar hour, seller) with no watermark: a late row
     still updates its own hour. State grows with the hours seen."""
@@ -146,7 +169,7 @@ def start_hourly_sellers(
         blank_to_null("seller_id").alias("seller_id"),
     )
     agg = s.groupBy("window_start", "seller_id").agg(F.count(F.lit(1)).alias("submissions"))
-    return _start_update(spark, agg, target, checkpoint, ["window_start", "seller_id"], buckets)
+    return _start_update(spark, agg, target, checkpoint, ["window_start", "seller_id"], buckets, partitions)
 
 
 def hourly_submissions(spark: SparkSession, target: str) -> DataFrame:
@@ -158,7 +181,8 @@ def hourly_submissions(spark: SparkSession, target: str) -> DataFrame:
 
 
 def start_hourly_watermarked(
-    spark: SparkSession, source: FileStream, sink: str, checkpoint: str, delay: str = "2 hours"
+    spark: SparkSession, source: FileStream, sink: str, checkpoint: str, delay: str = "2 hours",
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """Hourly submissions with bounded state: rows later than ``delay`` behind
     the newest submission time are dropped, and an hour is written once the
@@ -176,16 +200,17 @@ def start_hourly_watermarked(
         F.col("window.end").cast("timestamp_ntz").alias("window_end"),
         "submissions", "sellers",
     )
-    return (
-        agg.writeStream.format("parquet").outputMode("append")
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start(sink)
-    )
+    with state_partitions(spark, partitions):
+        return (
+            agg.writeStream.format("parquet").outputMode("append")
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True)
+            .start(sink)
+        )
 
 
 def start_distinct_submissions(
-    spark: SparkSession, source: FileStream, target: str, checkpoint: str, buckets: int = 64
+    spark: SparkSession, source: FileStream, target: str, checkpoint: str, buckets: int = 64, partitions: int | None = None
 ) -> StreamingQuery:
     """Group forms sent more than once (all form fields equal, nulls equal) and
     keep the earliest copy; the group key is the JSON text of the form fields,
@@ -200,7 +225,7 @@ def start_distinct_submissions(
         F.min(F.struct("submitted_at", "submission_id")).alias("first"),
         F.count(F.lit(1)).alias("copies"),
     )
-    return _start_update(spark, agg, target, checkpoint, ["_form"], buckets)
+    return _start_update(spark, agg, target, checkpoint, ["_form"], buckets, partitions)
 
 
 def distinct_submissions(spark: SparkSession, target: str) -> DataFrame:
