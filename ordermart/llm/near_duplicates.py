@@ -4,11 +4,11 @@
    the set under many hash functions: bands of full minima to find candidates, and
    the lowest bits of every minimum, packed into a few 64-bit words.
 2. Documents with equal sets form one class, so thousands of copies cost one row.
-3. In each band's bucket every class is paired with the smallest id only. Buckets
-   that still hold several groups after that are searched once more: classes
-   outside the smallest id's group meet the members of every other group, and a
-   pair is made only if its packed bits agree well enough. Together the two passes
-   leave out only pairs that are already connected.
+3. Each band's bucket has a centre, its smallest id, and every class is paired with a
+   few of its centres only. Buckets that still hold several groups after that are
+   searched once more: classes outside the centre's group meet the members of every
+   other group, and a pair is made only if its packed bits agree well enough. Together
+   the two passes leave out only pairs that are already connected.
 4. The similarity of a pair is estimated from equal bit fields, corrected for
    those that agree by chance. Pairs near or above the threshold are confirmed on
    their full shingle sets, and the confirmed links are joined into components.
@@ -35,6 +35,7 @@ BANDS, ROWS = 32, 6
 BITS = 2  # kept of each minimum
 FIELDS = 64 // BITS
 ESTIMATE_MARGIN = 0.17
+FIRST_CENTRES = 4  # per class in the first pass; the second pass covers the others
 _UPPER_TO_LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 
 
@@ -168,7 +169,8 @@ def near_duplicate_components(
         return reps.select(F.col("id").alias("src" if name == "left" else "dst"),
                            F.col("n_shingles").alias(f"n_{name}"), F.col("bits").alias(f"bits_{name}"))
 
-    stars = members.where("id > centre").select(F.col("id").alias("src"), F.col("centre").alias("dst")).distinct()
+    nearest = members.where("id > centre").groupBy("id").agg(F.array_sort(F.collect_set("centre")).alias("centres"))
+    stars = nearest.select(F.col("id").alias("src"), F.explode(F.slice("centres", 1, FIRST_CENTRES)).alias("dst"))
     stars = stars.join(side("left"), "src").join(side("right"), "dst")
     stars = stored(stars.where(_likely(stars, threshold)).select("src", "dst").distinct(), "star-pairs")
     links = stored(confirm(stars, docs, id_column, text_column, shingle_words, percent), "star-links")
@@ -181,11 +183,11 @@ def near_duplicate_components(
                                          F.min(F.when(F.col("id") == F.col("centre"), F.col("component"))).alias("main"))
     placed = placed.join(mixed.where("low < high").select("bucket", "main"), "bucket").join(
         reps.select("id", "n_shingles", "bits"), "id")
-    placed = stored(placed.select("bucket", "id", "centre", "component", "main", "n_shingles", "bits"), "mixed-buckets")
+    placed = stored(placed.select("bucket", "id", "component", "main", "n_shingles", "bits"), "mixed-buckets")
     outside = placed.where("component != main").select(
         "bucket", F.col("id").alias("src"), F.col("component").alias("component_left"),
         F.col("n_shingles").alias("n_left"), F.col("bits").alias("bits_left"))
-    others = placed.where("id != centre").select(
+    others = placed.select(
         "bucket", F.col("id").alias("dst"), F.col("component").alias("component_right"), "main",
         F.col("n_shingles").alias("n_right"), F.col("bits").alias("bits_right"))
     crossing = outside.join(others, (outside["bucket"] == others["bucket"])
