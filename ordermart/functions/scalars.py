@@ -14,11 +14,11 @@ from pyspark.sql.types import DecimalType
 MONEY_TYPE = DecimalType(18, 2)
 
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
-_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 # A plain decimal amount: optional minus, digits, optional dot and up to two digits.
-_MONEY_SHAPE = r"^-?[0-9]+(\.[0-9]{0,2})?$"
-_WHOLE_NUMBER = r"^[+-]?[0-9]+$"
-_DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_MONEY_SHAPE = r"^-?[0-9]+(\.[0-9]{0,2})?\z"
+_WHOLE_NUMBER = r"^[+-]?[0-9]+\z"
+_DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # Outer white space in Unicode terms (spaces, tabs, no-break spaces, line breaks).
 _OUTER_SPACE = r"^[\s\p{Z}]+|[\s\p{Z}]+$"
 _HAS_NON_SPACE = r"[^\s\p{Z}]"

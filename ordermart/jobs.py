@@ -63,6 +63,10 @@ class Cleaned:
     def fact_order_items(self) -> DataFrame:
         return facts.fact_order_items(self.items(), self.orders(), self.products(), self.sellers())
 
+    def seller_lines(self) -> DataFrame:
+        """The item fact without product columns, which spares the product join."""
+        return facts.fact_order_items(self.items(), self.orders(), None, self.sellers())
+
 
 # Cleaned entities -----------------------------------------------------------
 
@@ -131,7 +135,7 @@ def fact_order_items(spark: SparkSession, root: str) -> DataFrame:
 def fact_preview(spark: SparkSession, root: str) -> DataFrame:
     """First five rows of each fact in a fixed order."""
     c = Cleaned(spark, root)
-    return facts.fact_preview(c.fact_orders(), c.fact_order_items())
+    return facts.fact_preview(c.fact_orders(), c.items())
 
 
 # Reports -------------------------------------------------------------------
@@ -150,7 +154,7 @@ def daily_orders_rolling(spark: SparkSession, root: str) -> DataFrame:
 
 def seller_monthly_rank(spark: SparkSession, root: str) -> DataFrame:
     """Top ten sellers per month with their previous month's value."""
-    return _reports.seller_monthly_rank(Cleaned(spark, root).fact_order_items())
+    return _reports.seller_monthly_rank(Cleaned(spark, root).seller_lines())
 
 
 def basket_size_histogram(spark: SparkSession, root: str) -> DataFrame:
@@ -203,7 +207,7 @@ def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
 
 def top_sellers_per_state(spark: SparkSession, root: str) -> DataFrame:
     """Three highest-value sellers per seller state."""
-    return _reports.top_sellers_per_state(Cleaned(spark, root).fact_order_items())
+    return _reports.top_sellers_per_state(Cleaned(spark, root).seller_lines())
 
 
 def top_products_per_category(spark: SparkSession, root: str) -> DataFrame:
@@ -214,13 +218,13 @@ def top_products_per_category(spark: SparkSession, root: str) -> DataFrame:
 def seller_buyer_distance(spark: SparkSession, root: str) -> DataFrame:
     """Seller-to-buyer great-circle distance per seller."""
     c = Cleaned(spark, root)
-    return _reports.seller_buyer_distance(c.fact_order_items(), c.customers(keep_repeat=True), c.geo_points())
+    return _reports.seller_buyer_distance(c.seller_lines(), c.customers(keep_repeat=True), c.geo_points())
 
 
 def freight_share_by_route(spark: SparkSession, root: str) -> DataFrame:
     """Freight share of merchandise value per state-to-state route."""
     c = Cleaned(spark, root)
-    return _reports.freight_share_by_route(c.fact_order_items(), c.customers(keep_repeat=True))
+    return _reports.freight_share_by_route(c.seller_lines(), c.customers(keep_repeat=True))
 
 
 def order_status_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -253,7 +257,7 @@ def untranslated_categories(spark: SparkSession, root: str) -> DataFrame:
 
 def monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Monthly lines, orders, value and freight."""
-    return _reports.monthly_revenue(Cleaned(spark, root).fact_order_items())
+    return _reports.monthly_revenue(Cleaned(spark, root).seller_lines())
 
 
 def revenue_by_category(spark: SparkSession, root: str) -> DataFrame:
@@ -264,7 +268,7 @@ def revenue_by_category(spark: SparkSession, root: str) -> DataFrame:
 def seller_scorecard(spark: SparkSession, root: str) -> DataFrame:
     """Per-seller volume, value, review score and late share."""
     c = Cleaned(spark, root)
-    return _reports.seller_scorecard(c.fact_order_items(), c.fact_orders())
+    return _reports.seller_scorecard(c.seller_lines(), c.fact_orders())
 
 
 def late_delivery_by_state(spark: SparkSession, root: str) -> DataFrame:
@@ -319,7 +323,7 @@ def zip_centroids(spark: SparkSession, root: str) -> DataFrame:
 
 def sales_rollup(spark: SparkSession, root: str) -> DataFrame:
     """Value by seller state and year with subtotals and total."""
-    return _reports.sales_rollup(Cleaned(spark, root).fact_order_items())
+    return _reports.sales_rollup(Cleaned(spark, root).seller_lines())
 
 
 def score_delay_correlation(spark: SparkSession, root: str) -> DataFrame:
@@ -334,7 +338,7 @@ def order_version_history(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_top_sellers(spark: SparkSession, root: str) -> DataFrame:
     """Sellers holding at least one percent of all lines."""
-    return _approx.heavy_sellers(Cleaned(spark, root).fact_order_items(), 0.01)
+    return _approx.heavy_sellers(Cleaned(spark, root).seller_lines(), 0.01)
 
 
 def stratified_order_sample(spark: SparkSession, root: str, fraction: float = 0.1, seed: int = 7) -> DataFrame:
@@ -412,7 +416,18 @@ def merged_csv_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     """Write the entry table as headered CSV and read it back with its types."""
     path = fresh_dir(spark, "entry_csv")
     _files.write_csv(RawTables(spark, root).merged_entries, path)
-    return _files.read_csv_typed(spark, path, RAW_SCHEMAS["merged_entries"], table="merged_entries")
+    return _files.read_csv_typed(spark, path, RAW_SCHEMAS["merged_entries"], multi_line=True, table="merged_entries")
+
+
+def review_answer_backlog(spark: SparkSession, root: str) -> DataFrame:
+    """Reviews created but not answered by the end of each day."""
+    return _reports.review_answer_backlog(RawTables(spark, root).order_reviews)
+
+
+def category_price_bands(spark: SparkSession, root: str) -> DataFrame:
+    """Exact price quartiles per English category, with the share of lines in each band."""
+    c = Cleaned(spark, root)
+    return _reports.category_price_bands(c.items(), c.products())
 
 
 # Streaming -----------------------------------------------------------------------
@@ -425,7 +440,9 @@ def _state_partitions(spark: SparkSession) -> int:
 
 
 def _table_stream(root: str, name: str) -> _stream.FileStream:
-    return _stream.FileStream(root, RAW_SCHEMAS[name], glob=f"{name}.parquet")
+    """New files of a table. The path is a pattern because a stream's plain path must
+    be a folder; the pattern takes a single file and a folder of part files alike."""
+    return _stream.FileStream(f"{root.rstrip('/')}/{name}.parque[t]", RAW_SCHEMAS[name])
 
 
 def stream_intake(spark: SparkSession, root: str) -> DataFrame:
@@ -572,7 +589,7 @@ def repeat_buyer_dropped_orders(spark: SparkSession, root: str) -> DataFrame:
 def seller_delivery_performance(spark: SparkSession, root: str) -> DataFrame:
     """Per seller and month: volume, late share and mean delivery days of its orders."""
     c = Cleaned(spark, root)
-    return _reports.seller_delivery_performance(c.fact_order_items(), c.fact_orders(keep_repeat=True))
+    return _reports.seller_delivery_performance(c.seller_lines(), c.fact_orders(keep_repeat=True))
 
 
 def customer_first_order_basket(spark: SparkSession, root: str) -> DataFrame:

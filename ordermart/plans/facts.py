@@ -48,22 +48,21 @@ def fact_orders(
 
 
 def fact_order_items(
-    items: DataFrame, orders: DataFrame, products: DataFrame, sellers: DataFrame
+    items: DataFrame, orders: DataFrame, products: DataFrame | None, sellers: DataFrame
 ) -> DataFrame:
     """One row per cleaned order line, with order, product and seller attributes.
 
     All three joins are left joins on dimension keys, so the line count never
     changes. Hot sellers or products on the line side are split by AQE's skew
-    join handling; small dimensions are broadcast by AQE at run time.
+    join handling; small dimensions are broadcast by AQE at run time. Without
+    ``products`` the product columns are left out.
     """
     order_side = orders.select("order_id", "customer_id", "order_status", "order_purchase_timestamp")
     seller_side = sellers.select("seller_id", "seller_city", "seller_state", "geolocation_lat", "geolocation_lng")
-    product_cols = [c for c in products.columns if c != "product_id"]
-    joined = (
-        items.join(order_side, "order_id", "left")
-        .join(products, "product_id", "left")
-        .join(seller_side, "seller_id", "left")
-    )
+    product_cols = [c for c in products.columns if c != "product_id"] if products is not None else []
+    joined = items.join(order_side, "order_id", "left").join(seller_side, "seller_id", "left")
+    if products is not None:
+        joined = joined.join(products, "product_id", "left")
     cols = (
         items.columns
         + ["customer_id", "order_status", "order_purchase_timestamp"]

@@ -183,11 +183,11 @@ def union_records(table: DataFrame, new_rows: DataFrame) -> DataFrame:
     columns the new rows lack are null, and new columns widen the table.
 
     New rows that share a column with the table are cast to the table's type
-    first, so the union never fails on a type mismatch.
+    first; text that the type cannot hold becomes null, so the union never fails.
     """
     types = dict(table.dtypes)
     aligned = new_rows.select(
-        *[(F.col(c).cast(types[c]) if c in types else F.col(c)).alias(c) for c in new_rows.columns]
+        *[(F.col(c).try_cast(types[c]) if c in types else F.col(c)).alias(c) for c in new_rows.columns]
     )
     return table.unionByName(aligned, allowMissingColumns=True)
 

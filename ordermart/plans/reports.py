@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermart.functions.scalars import (
@@ -232,10 +232,13 @@ def price_outliers_by_category(items_fact: DataFrame, k: float = 3.0) -> DataFra
     stats = rows.groupBy(key).agg(
         F.avg(F.col("price").cast("double")).alias("category_mean"),
         F.stddev_pop(F.col("price").cast("double")).alias("category_sd"),
+        F.sum("price").alias("_total"), F.count(F.lit(1)).alias("_n"),
     )
+    # exact decimals, so that equal prices never exceed their own rounded mean
+    excess = (F.col("price") * F.col("_n") - F.col("_total")).cast("double")
     return (
         rows.join(stats, key, "inner")
-        .where(F.col("price").cast("double") > F.col("category_mean") + F.lit(k) * F.col("category_sd"))
+        .where((excess > 0) & (excess > F.lit(k) * F.col("category_sd") * F.col("_n")))
         .select("order_id", "order_item_id", "product_id", "seller_id", key, "price", "category_mean", "category_sd")
     )
 
@@ -627,3 +630,46 @@ def customer_first_order_basket(fact_keep_repeat: DataFrame, items_fact: DataFra
             "later_mean_value",
         )
     )
+
+
+def review_answer_backlog(order_reviews: DataFrame) -> DataFrame:
+    """Per calendar day: reviews created, reviews answered, and those still open at its end.
+
+    An answer dated before its review's creation counts on the creation date. Days are
+    counted before the running total, so the total runs over a few thousand rows.
+    """
+    rows = order_reviews.where("review_id IS NOT NULL AND order_id IS NOT NULL").select(
+        F.to_date(parse_time("review_creation_date")).alias("created"),
+        F.to_date(parse_time("review_answer_timestamp")).alias("answered"),
+    ).where("created IS NOT NULL")
+    events = rows.select(F.explode(F.array(
+        F.struct(F.col("created").alias("day"), F.lit(1).alias("c"), F.lit(0).alias("a")),
+        F.struct(F.greatest("created", "answered").alias("day"),
+                 F.lit(0).alias("c"), F.when(F.col("answered").isNotNull(), 1).otherwise(0).alias("a")),
+    )).alias("e")).select("e.*")
+    daily = events.groupBy("day").agg(F.sum("c").alias("created"), F.sum("a").alias("answered"))
+    days = daily.agg(F.min("day").alias("lo"), F.max("day").alias("hi")).where("lo IS NOT NULL").select(
+        F.explode(F.sequence("lo", "hi")).alias("day"))
+    filled = days.join(daily, "day", "left").select(
+        "day", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("created", "answered")])
+    return filled.withColumn("open_reviews", F.sum(F.col("created") - F.col("answered")).over(Window.orderBy("day")))
+
+
+def category_price_bands(items: DataFrame, products: DataFrame) -> DataFrame:
+    """Price quartiles that occur, per English category, and the share of lines in each band.
+
+    Lines are counted per price first and quartiles read from running totals, so a
+    category's raw lines are never gathered. Lines without a category form one of their own.
+    """
+    key = "product_category_name_english"
+    prices = items.where("price IS NOT NULL").join(products.select("product_id", key), "product_id", "left").groupBy(
+        key, "price").agg(F.count(F.lit(1)).alias("n"))
+    up_to = Window.partitionBy(key).orderBy("price")
+    runs = prices.withColumn("upto", F.sum("n").over(up_to)).withColumn("lines", F.sum("n").over(Window.partitionBy(key)))
+    quarters = [F.min(F.when(4 * F.col("upto") >= q * F.col("lines"), F.struct("price", "upto"))).alias(f"q{q}") for q in (1, 2, 3)]
+    bands = runs.groupBy(key).agg(F.max("lines").alias("lines"), *quarters)
+    ends = [F.lit(0), *[F.col(f"q{q}.upto") for q in (1, 2, 3)], F.col("lines")]
+    return bands.select(
+        key, "lines", F.col("q1.price").alias("price_q1"), F.col("q2.price").alias("price_median"),
+        F.col("q3.price").alias("price_q3"),
+        *[((ends[b] - ends[b - 1]) / F.col("lines")).alias(f"share_band{b}") for b in (1, 2, 3, 4)])

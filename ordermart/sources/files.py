@@ -11,6 +11,9 @@ from pyspark.sql.types import StructType
 
 from ordermart.operators.flatten import flatten_arrays
 
+# What the parser reports for an unquoted empty field; never found in files, so that
+# quoted empty text is not taken for null.
+NULL_CELL = "\x00null\x00"
 BOM = "﻿"
 
 
@@ -33,6 +36,7 @@ def read_csv_typed(
         spark.read.option("header", "true")
         .option("inferSchema", "false")
         .option("escape", '"')
+        .option("nullValue", NULL_CELL)
         .option("multiLine", "true" if multi_line else "false")
         .option("encoding", "UTF-8")
         .csv(path)
@@ -44,14 +48,15 @@ def read_csv_typed(
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Headered CSV with doubled quotes; nulls are empty fields and empty text
-    is a quoted empty field. By default an existing ``path`` is an error,
+    """Headered CSV with doubled quotes. Text is kept as it is, with outer spaces and
+    line breaks; nulls are empty fields and empty text is a quoted empty field. By default an existing ``path`` is an error,
     never replaced."""
     (
         df.write.mode(mode)
         .option("header", "true")
         .option("escape", '"')
-        .option("nullValue", None)
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
     )
 
@@ -72,20 +77,12 @@ def write_partitioned(
     df: DataFrame,
     path: str,
     partition_by: Sequence[str],
-    spread_keys: Sequence[str] = (),
-    files_per_partition: int = 4,
     mode: str = "errorifexists",
 ) -> None:
     """Write ``df`` at ``path`` partitioned by ``partition_by``.
 
-    Rows are clustered by the partition columns so each partition gets few
-    files; with ``spread_keys`` each partition value is further split over
-    ``files_per_partition`` tasks by a hash of those columns, so one heavy
-    partition (a busy month) is written by several tasks, not one. Null
+    Rows are gathered by the partition columns, so a small partition gets one file;
+    a large one (a busy month) is split by size over as many tasks as it needs. Null
     partition values go to the default partition.
     """
-    cluster = [F.col(c) for c in partition_by]
-    if spread_keys:
-        spread = F.pmod(F.xxhash64(*[F.col(c) for c in spread_keys]), F.lit(files_per_partition))
-        cluster.append(spread)
-    df.repartition(*cluster).write.mode(mode).partitionBy(*partition_by).parquet(path)
+    df.hint("rebalance", *partition_by).write.mode(mode).partitionBy(*partition_by).parquet(path)

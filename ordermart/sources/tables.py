@@ -101,7 +101,8 @@ class MissingColumnError(ValueError):
 
 
 def conform(df: DataFrame, schema: StructType, table: str = "table") -> DataFrame:
-    """Bind ``df``'s columns to ``schema`` by name, cast them, keep extras last."""
+    """Bind ``df``'s columns to ``schema`` by name, cast them, keep extras last.
+    A cell that its type cannot hold becomes null."""
     have = set(df.columns)
     missing = [f.name for f in schema.fields if f.name not in have]
     if missing:
@@ -109,7 +110,7 @@ def conform(df: DataFrame, schema: StructType, table: str = "table") -> DataFram
     known = {f.name for f in schema.fields}
     typed = [
         (F.col(f.name) if df.schema[f.name].dataType == f.dataType
-         else F.col(f.name).cast(f.dataType)).alias(f.name)
+         else F.col(f.name).try_cast(f.dataType)).alias(f.name)
         for f in schema.fields
     ]
     extra = [F.col(c) for c in df.columns if c not in known]

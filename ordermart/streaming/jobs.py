@@ -165,7 +165,10 @@ def start_hourly_sellers(
     """Submissions per (calendar hour, seller) with no watermark: a late row
     still updates its own hour. State grows with the hours seen."""
     s = source.read(spark).select(
-        F.date_trunc("hour", "submitted_at").cast("timestamp_ntz").alias("window_start"),
+        F.make_timestamp_ntz(  # from parts, so no time zone moves the hour
+            F.year("submitted_at"), F.month("submitted_at"), F.day("submitted_at"), F.hour("submitted_at"),
+            F.lit(0), F.lit(0).cast("decimal(16,6)"),
+        ).alias("window_start"),
         blank_to_null("seller_id").alias("seller_id"),
     )
     agg = s.groupBy("window_start", "seller_id").agg(F.count(F.lit(1)).alias("submissions"))

@@ -43,7 +43,7 @@ def test_month_partitions_prune(spark, data_dir):
     root = os.path.join(data_dir, "odd")
     path = tempfile.mkdtemp(prefix="items-by-month-") + "/t"
     items = jobs.fact_order_items(spark, root)
-    write_partitioned(items, path, ["purchase_year", "purchase_month"], spread_keys=["order_id"])
+    write_partitioned(items, path, ["purchase_year", "purchase_month"])
     back = spark.read.parquet(path)
     assert back.count() == items.count()
     one = back.where((F.col("purchase_year") == 2018) & (F.col("purchase_month") == 1))

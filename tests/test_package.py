@@ -1,8 +1,8 @@
 """The library imports on its own and its command line lists and runs jobs."""
 
-import importlib
 import os
 import pkgutil
+import subprocess
 import sys
 import tempfile
 
@@ -11,10 +11,14 @@ from ordermart.__main__ import job_names, main
 
 
 def test_every_module_imports_without_runner_code():
-    for mod in pkgutil.walk_packages(ordermart.__path__, "ordermart."):
-        importlib.import_module(mod.name)
-    assert not any(m == "_checks" or m.startswith("_checks.") for m in sys.modules)
-    assert "__spark_entry__" not in sys.modules
+    names = [mod.name for mod in pkgutil.walk_packages(ordermart.__path__, "ordermart.")]
+    code = (
+        "import importlib, sys\n"
+        f"for name in {names!r}: importlib.import_module(name)\n"
+        "print([m for m in sys.modules if m.split('.')[0] in ('_checks', '__spark_entry__')])"
+    )
+    done = subprocess.run([sys.executable, "-c", code], capture_output=True, text=True, check=True)
+    assert done.stdout.strip() == "[]"
 
 
 def test_command_line_runs_a_job(spark, data_dir):
