@@ -74,6 +74,8 @@ class QuestionIndex:
                 rows[width].extend((hashes[k], first + i, k) for k in usable)
         self.by_width = {}
         for width, found in rows.items():
+            if not found:
+                continue
             found.sort(key=lambda x: x[0])
             self.by_width[width] = (np.array([x[0] for x in found], np.uint64), [x[1:] for x in found])
 
