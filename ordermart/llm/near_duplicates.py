@@ -1,30 +1,30 @@
 """Near-duplicate documents by b-bit MinHash.
 
-1. Each document becomes its set of word shingles. A sketch keeps the minimum of
-   the set under many hash functions: bands of full minima to find candidates, and
-   the lowest bits of every minimum, packed into a few 64-bit words.
+1. Each document becomes its set of word shingles. A sketch keeps bands of minima under
+   many hash functions to find candidates. It also deals the shingles into cells by their
+   hash and packs two bits of each cell's minimum, to tell how alike two sets are.
 2. Documents with equal sets form one class, so thousands of copies cost one row.
 3. Each band's bucket has a centre, its smallest id, and every class is paired with a
    few of its centres only. Buckets that still hold several groups after that are
    searched once more: classes outside the centre's group meet the members of every
-   other group, and a pair is made only if its packed bits agree well enough. Together
-   the two passes leave out only pairs that are already connected.
+   other group, in blocks of bounded size. A pair is made in the first bucket that it
+   shares, and only if its packed bits agree well enough. Together the two passes
+   leave out only pairs that are already connected.
 4. The similarity of a pair is estimated from equal bit fields, corrected for
    those that agree by chance. Pairs near or above the threshold are confirmed on
    their full shingle sets, and the confirmed links are joined into components.
 
 With the default sketch a pair exactly at similarity 0.8 shares no bucket with
-probability 6e-5, and the margin below the threshold is five standard deviations.
+probability 6e-5, and estimates may fall five standard errors below the threshold.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.llm.storage import only_ids, stored
@@ -32,9 +32,10 @@ from ordermart.llm.words import MULTIPLIER, as_long, mix, powers, window_hashes,
 from ordermart.operators.graph import connected_components
 
 BANDS, ROWS = 32, 6
-BITS = 2  # kept of each minimum
-FIELDS = 64 // BITS
-ESTIMATE_MARGIN = 0.17
+CELL_BITS = 10  # a sketch packs the minima of 2**10 cells, two bits each
+STANDARD_ERRORS = 5  # that an estimate may lie below the threshold
+BLOCK = 1024  # members on each side of a block of comparisons, on average
+PAIRS_AT_ONCE = 1 << 15
 FIRST_CENTRES = 4  # per class in the first pass; the second pass covers the others
 _UPPER_TO_LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 
@@ -57,57 +58,132 @@ def _minima(shingles: np.ndarray, multipliers: np.ndarray) -> np.ndarray:
     return found
 
 
+def cell_bits(shingles: np.ndarray) -> bytes:
+    """Two bits per cell for a sorted shingle set: 0 if the cell is empty, else 1 to 3 by its minimum."""
+    cells = (shingles >> np.uint64(64 - CELL_BITS)).astype(np.int64)
+    first = np.flatnonzero(np.diff(cells, prepend=-1))
+    codes = np.zeros(2**CELL_BITS, dtype=np.uint8)
+    codes[cells[first]] = 1 + mix(shingles[first]) % np.uint64(3)
+    return np.bitwise_or.reduce(codes.reshape(-1, 4) << np.array([0, 2, 4, 6], np.uint8), axis=1).tobytes()
+
+
 def sketch(docs: DataFrame, id_column: str, text_column: str, shingle_words: int) -> DataFrame:
-    """Per row: ``id``, ``n_shingles``, a 128-bit key of the set, band keys and packed low bits."""
+    """Per row: ``id``, ``n_shingles``, a 128-bit key of the set, band keys and packed bits of minima."""
     id_type = docs.schema[id_column].dataType.simpleString()
-    schema = f"id {id_type}, n_shingles long, key_1 long, key_2 long, bands array<long>, bits array<long>"
+    schema = f"id {id_type}, n_shingles long, key_1 long, key_2 long, bands array<long>, bits binary"
 
     def sketches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         multipliers = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
         band_of = np.arange(BANDS, dtype=np.uint64) * MULTIPLIER
-        shifts = np.arange(FIELDS, dtype=np.uint64) * np.uint64(BITS)
         for frame in frames:
             for at in range(0, len(frame), 1000):
                 part = frame.iloc[at:at + 1000]
                 sets = list(shingle_sets([t or b"" for t in part["text"]], shingle_words))
                 minima = np.stack([_minima(s, multipliers) for s in sets])
                 bands = mix((minima.reshape(-1, BANDS, ROWS) * powers(ROWS)).sum(axis=2, dtype=np.uint64) + band_of)
-                low = (mix(minima) & np.uint64(2**BITS - 1)).reshape(len(sets), -1, FIELDS)
-                bits = np.bitwise_or.reduce(low << shifts, axis=2)
                 yield pd.DataFrame({
                     "id": part["id"].to_numpy(),
                     "n_shingles": [len(s) for s in sets],
                     "key_1": as_long(np.array([s.sum(dtype=np.uint64) for s in sets])),
                     "key_2": as_long(np.array([mix(s).sum(dtype=np.uint64) for s in sets])),
                     "bands": list(as_long(bands)),
-                    "bits": list(as_long(bits)),
+                    "bits": [cell_bits(s) for s in sets],
                 })
 
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("binary").alias("text"))
     return texts.where("id IS NOT NULL").mapInPandas(sketches, schema)
 
 
-def estimated_similarity(left: str, right: str) -> Column:
-    """Jaccard similarity from two packed columns, corrected for chance agreement.
+def _unpack(bits: pd.Series) -> np.ndarray:
+    return np.frombuffer(b"".join(bits), dtype=np.uint64).reshape(len(bits), -1)
+
+
+def estimated_similarity(left: np.ndarray, right: np.ndarray, shingles: np.ndarray, near: float) -> tuple[np.ndarray, np.ndarray]:
+    """Jaccard similarity of pairs from their packed cells, and its standard error at similarity ``near``.
+
+    Every cell that either set fills samples one shingle of their union. Unequal minima
+    keep equal bits in one case of three, which the estimate corrects. ``shingles`` is
+    the summed size of both sets: small sets are sampled almost whole, with little error.
+    """
+    def filled(x: np.ndarray) -> np.ndarray:
+        return (x | x >> np.uint64(1)) & np.uint64(0x5555555555555555)
+
+    def count(x: np.ndarray) -> np.ndarray:
+        return np.bitwise_count(x).sum(axis=1, dtype=np.int64)
+
+    in_left, in_right = filled(left), filled(right)
+    either, one_side = count(in_left | in_right), count(in_left ^ in_right)
+    both_unequal = 1.5 * (count(filled(left ^ right)) - one_side)
+    unsampled = np.clip(1 - either * (1 + near) / shingles, 0, 1)
+    variance = near * (1 - near) * unsampled / either + both_unequal / (2.0 * either**2)
+    return 1 - (one_side + both_unequal) / either, np.sqrt(variance)
 
-    A field of ``BITS`` bits agrees if the minima are equal, or else with
-    probability ``2**-BITS``."""
-    words = BANDS * ROWS // FIELDS
-    lowest = sum(1 << (BITS * i) for i in range(FIELDS))
 
-    def differing(i: int) -> Column:
-        x = F.col(left)[i].bitwiseXOR(F.col(right)[i])
-        any_bit = reduce(lambda a, b: a.bitwiseOR(b), [F.shiftrightunsigned(x, b) for b in range(BITS)])
-        return F.bit_count(any_bit.bitwiseAND(F.lit(lowest)))
+def _sizes_allow(left: np.ndarray, right: np.ndarray, threshold: float) -> np.ndarray:
+    return np.minimum(left, right) >= (threshold - 1e-9) * np.maximum(left, right)
 
-    agree = 1 - reduce(lambda a, b: a + b, [differing(i) for i in range(words)]) / F.lit(float(BANDS * ROWS))
-    return (agree - 2.0**-BITS) / (1 - 2.0**-BITS)
 
+def _near_threshold(left: np.ndarray, right: np.ndarray, shingles: np.ndarray, threshold: float) -> np.ndarray:
+    estimate, error = estimated_similarity(left, right, shingles, threshold)
+    return estimate >= threshold - STANDARD_ERRORS * error - 1e-9
 
-def _likely(pairs: DataFrame, threshold: float) -> Column:
-    """Pairs whose set sizes allow the threshold and whose estimate is near it."""
-    sizes = F.least("n_left", "n_right") >= (threshold - 1e-9) * F.greatest("n_left", "n_right")
-    return sizes & (estimated_similarity("bits_left", "bits_right") >= threshold - ESTIMATE_MARGIN)
+
+def likely_pairs(pairs: DataFrame, threshold: float) -> DataFrame:
+    """The pairs ``src, dst`` whose set sizes allow the threshold and whose estimate is near it."""
+    def select(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            frame = frame[_sizes_allow(frame["n_left"].to_numpy(), frame["n_right"].to_numpy(), threshold)]
+            if len(frame):
+                near = _near_threshold(_unpack(frame["bits_left"]), _unpack(frame["bits_right"]),
+                                       (frame["n_left"] + frame["n_right"]).to_numpy(), threshold)
+                yield frame.loc[near, ["src", "dst"]]
+
+    return pairs.mapInPandas(select, pairs.select("src", "dst").schema)
+
+
+def crossing_pairs(members: DataFrame, threshold: float) -> DataFrame:
+    """Likely pairs ``src, dst`` of different components within buckets, each pair once.
+
+    ``members`` has ``bucket, id, component, main, n_shingles, bits, bands``. Members outside
+    the bucket's ``main`` component are compared with all others. Large buckets are cut
+    into blocks, so no task holds a bucket whole."""
+    sizes = members.groupBy("bucket").agg(
+        F.ceil(F.count_if(F.col("component") != F.col("main")) / BLOCK).alias("n_rows"),
+        F.ceil(F.count(F.lit(1)) / BLOCK).alias("n_columns"))
+    members = members.join(sizes, "bucket")
+    at_row, at_column = (F.pmod(F.xxhash64("id"), n) for n in ("n_rows", "n_columns"))
+    rest = ["id", "component", "main", "n_shingles", "bits", "bands"]
+    rows = members.where("component != main").select(
+        "bucket", at_row.alias("row"), F.explode(F.sequence(F.lit(0), F.col("n_columns") - 1)).alias("column"),
+        F.lit(True).alias("outside"), *rest)
+    columns = members.select(
+        "bucket", F.explode(F.sequence(F.lit(0), F.col("n_rows") - 1)).alias("row"), at_column.alias("column"),
+        F.lit(False).alias("outside"), *rest)
+
+    def compare(block: pd.DataFrame) -> pd.DataFrame:
+        left, right = block[block["outside"]], block[~block["outside"]]
+        if left.empty or right.empty:  # a block that the hash left without one of its sides
+            return pd.DataFrame({"src": left["id"][:0], "dst": right["id"][:0]})
+        src, dst = left["id"].to_numpy(), right["id"].to_numpy()
+        group, other = left["component"].to_numpy(), right["component"].to_numpy()
+        n_left, n_right = left["n_shingles"].to_numpy(), right["n_shingles"].to_numpy()
+        bits_left, bits_right = _unpack(left["bits"]), _unpack(right["bits"])
+        bands_left, bands_right = np.stack(left["bands"]), np.stack(right["bands"])
+        wanted = (group[:, None] != other) & ((other == right["main"].to_numpy()) | (src[:, None] < dst))
+        rows_at, columns_at = np.nonzero(wanted & _sizes_allow(n_left[:, None], n_right, threshold))
+        bucket, found = block["bucket"].iloc[0], [pd.DataFrame({"src": src[:0], "dst": dst[:0]})]
+        for at in range(0, len(rows_at), PAIRS_AT_ONCE):
+            i, j = rows_at[at:at + PAIRS_AT_ONCE], columns_at[at:at + PAIRS_AT_ONCE]
+            shared = bands_left[i] == bands_right[j]
+            first = (shared.argmax(axis=1) == (bands_left[i] == bucket).argmax(axis=1)) & shared.any(axis=1)
+            i, j = i[first], j[first]
+            near = _near_threshold(bits_left[i], bits_right[j], n_left[i] + n_right[j], threshold)
+            found.append(pd.DataFrame({"src": src[i[near]], "dst": dst[j[near]]}))
+        return pd.concat(found)
+
+    id_type = members.schema["id"].dataType.simpleString()
+    return rows.unionByName(columns).groupBy("bucket", "row", "column").applyInPandas(
+        compare, f"src {id_type}, dst {id_type}")
 
 
 def confirm(pairs: DataFrame, docs: DataFrame, id_column: str, text_column: str,
@@ -129,7 +205,7 @@ def confirm(pairs: DataFrame, docs: DataFrame, id_column: str, text_column: str,
                 linked.append(100 * common >= percent * (len(a) + len(b) - common))
             yield frame.loc[np.array(linked, dtype=bool), ["src", "dst"]]
 
-    ids = stored(pairs.select(F.explode(F.array("src", "dst")).alias("id")).distinct(), "pair-ids")
+    ids = stored(pairs.select(F.col("src").alias("id")).union(pairs.select("dst")).distinct(), "pair-ids")
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("binary").alias("text"))
     sets = only_ids(texts, "id", ids).mapInPandas(to_sets, f"id {id_type}, shingles binary")
     both = pairs.join(sets.select(F.col("id").alias("src"), F.col("shingles").alias("left")), "src").join(
@@ -172,7 +248,7 @@ def near_duplicate_components(
     nearest = members.where("id > centre").groupBy("id").agg(F.array_sort(F.collect_set("centre")).alias("centres"))
     stars = nearest.select(F.col("id").alias("src"), F.explode(F.slice("centres", 1, FIRST_CENTRES)).alias("dst"))
     stars = stars.join(side("left"), "src").join(side("right"), "dst")
-    stars = stored(stars.where(_likely(stars, threshold)).select("src", "dst").distinct(), "star-pairs")
+    stars = stored(likely_pairs(stars, threshold).distinct(), "star-pairs")
     links = stored(confirm(stars, docs, id_column, text_column, shingle_words, percent), "star-links")
 
     # buckets whose members are not connected yet
@@ -182,19 +258,9 @@ def near_duplicate_components(
     mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"),
                                          F.min(F.when(F.col("id") == F.col("centre"), F.col("component"))).alias("main"))
     placed = placed.join(mixed.where("low < high").select("bucket", "main"), "bucket").join(
-        reps.select("id", "n_shingles", "bits"), "id")
-    placed = stored(placed.select("bucket", "id", "component", "main", "n_shingles", "bits"), "mixed-buckets")
-    outside = placed.where("component != main").select(
-        "bucket", F.col("id").alias("src"), F.col("component").alias("component_left"),
-        F.col("n_shingles").alias("n_left"), F.col("bits").alias("bits_left"))
-    others = placed.select(
-        "bucket", F.col("id").alias("dst"), F.col("component").alias("component_right"), "main",
-        F.col("n_shingles").alias("n_right"), F.col("bits").alias("bits_right"))
-    crossing = outside.join(others, (outside["bucket"] == others["bucket"])
-                            & (F.col("component_left") != F.col("component_right"))
-                            & ((F.col("component_right") == F.col("main")) | (F.col("src") < F.col("dst")))
-                            & _likely(outside, threshold))
-    crossing = stored(crossing.select("src", "dst").distinct(), "crossing-pairs")
+        reps.select("id", "n_shingles", "bits", "bands"), "id")
+    placed = stored(placed.select("bucket", "id", "component", "main", "n_shingles", "bits", "bands"), "mixed-buckets")
+    crossing = stored(crossing_pairs(placed, threshold).distinct(), "crossing-pairs")
     more = confirm(crossing, docs, id_column, text_column, shingle_words, percent)
     links = stored(links.unionByName(more), "links")
 
