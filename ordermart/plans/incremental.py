@@ -13,8 +13,9 @@ Merging a batch of raw rows updates those tables and recomputes fact rows
 only for the orders the batch can change: orders with new order, payment or
 review rows, and orders of every customer id whose person (and so whose
 membership in the cleaned customers) may have changed. Partial summaries
-are keyed by batch id, so merging the same batch twice changes nothing, even
-after a merge stopped half way.
+are keyed by batch id, so merging the same batch twice changes nothing. The
+five tables become current together when a merge ends: one that stops half way
+changes nothing, and merging its batch again starts from the last whole merge.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from pyspark.sql.types import StructType
 
 from ordermart.functions.scalars import parse_score
 from ordermart.operators.keys import keep_lowest_per_key, require_keys
-from ordermart.operators.upsert import BUCKET, keep_lowest, read_table_or_none, replace_keys, upsert
+from ordermart.operators.upsert import BucketedTables, keep_lowest
 from ordermart.plans import entities, facts
 from ordermart.sources.tables import RAW_SCHEMAS
 
@@ -49,52 +50,49 @@ class OrderFactStore:
     def __init__(self, spark: SparkSession, folder: str, buckets: int = 64):
         self.spark = spark
         self.folder = folder
-        self.buckets = buckets
+        self.tables = BucketedTables(spark, folder, buckets)
 
-    def path(self, table: str) -> str:
-        return f"{self.folder}/{table}"
-
-    def read(self, table: str, schema: StructType | str) -> DataFrame:
-        df = read_table_or_none(self.spark, self.path(table))
-        if df is None:
-            return self.spark.createDataFrame([], schema)
-        return df.drop(BUCKET)
+    def read(self, table: str, schema: StructType | str, buckets: set[int] | None = None) -> DataFrame:
+        df = self.tables.read(table, buckets)
+        return self.spark.createDataFrame([], schema) if df is None else df
 
     # Stored tables ---------------------------------------------------------------
 
-    def orders(self) -> DataFrame:
-        return self.read("orders", RAW_SCHEMAS["shop_orders"])
+    def orders(self, buckets: set[int] | None = None) -> DataFrame:
+        return self.read("orders", RAW_SCHEMAS["shop_orders"], buckets)
 
     def customers(self) -> DataFrame:
         return self.read("customers", RAW_SCHEMAS["shop_customers"])
 
-    def payment_parts(self) -> DataFrame:
+    def payment_parts(self, buckets: set[int] | None = None) -> DataFrame:
         return self.read(
             "payment_parts",
             "order_id string, batch_id string, total_payment_value decimal(28,2), "
             "payment_types array<string>, max_installments int",
+            buckets,
         )
 
-    def review_parts(self) -> DataFrame:
+    def review_parts(self, buckets: set[int] | None = None) -> DataFrame:
         return self.read(
             "review_parts",
             "order_id string, batch_id string, review_score int, "
             "first struct<review_id:string,review_comment_title:string>",
+            buckets,
         )
 
     def read_fact(self) -> DataFrame:
-        """The stored order fact."""
-        df = read_table_or_none(self.spark, self.path("fact"))
+        """The order fact of the last whole merge."""
+        df = BucketedTables(self.spark, self.folder).read("fact")
         if df is None:
             raise FileNotFoundError(f"no order fact under {self.folder}")
-        return df.drop(BUCKET).select(*facts.FACT_ORDER_COLUMNS)
+        return df.select(*facts.FACT_ORDER_COLUMNS)
 
     # Merge -------------------------------------------------------------------------
 
     def merge(self, batch: RawBatch, batch_id: str) -> None:
         """Bring ``batch`` into the store; the fact then equals the full
         rebuild over every row merged so far."""
-        spark, b = self.spark, self.buckets
+        self.tables = tables = BucketedTables(self.spark, self.folder, self.tables.buckets)
         orders = require_keys(batch.orders, ["order_id", "customer_id"]).select(*ORDER_COLS)
         customers = require_keys(batch.customers, ["customer_id"]).select(*CUSTOMER_COLS)
         payments = entities.clean_payments(batch.payments).withColumn("batch_id", F.lit(batch_id))
@@ -116,11 +114,10 @@ class OrderFactStore:
         ).distinct().checkpoint(eager=True)
         persons_before = persons_before.distinct().checkpoint(eager=True)
 
-        upsert(spark, self.path("orders"), orders, ["order_id"], keep_lowest(["order_id"], ORDER_COLS[1:]), b)
-        upsert(spark, self.path("customers"), customers, ["customer_id"],
-               keep_lowest(["customer_id"], CUSTOMER_COLS[1:]), b)
-        upsert(spark, self.path("payment_parts"), payments, ["order_id", "batch_id"], None, b, ["order_id"])
-        upsert(spark, self.path("review_parts"), reviews, ["order_id", "batch_id"], None, b, ["order_id"])
+        tables.upsert("orders", orders, ["order_id"], keep_lowest(["order_id"], ORDER_COLS[1:]))
+        tables.upsert("customers", customers, ["customer_id"], keep_lowest(["customer_id"], CUSTOMER_COLS[1:]))
+        tables.upsert("payment_parts", payments, ["order_id", "batch_id"], bucket_keys=["order_id"])
+        tables.upsert("review_parts", reviews, ["order_id", "batch_id"], bucket_keys=["order_id"])
 
         stored_customers = self.customers()
         persons_after = stored_customers.join(new_ids, "customer_id", "left_semi").select("customer_unique_id")
@@ -131,18 +128,19 @@ class OrderFactStore:
         orders_of_ids = self.orders().join(ids_of_persons, "customer_id", "left_semi").select("order_id")
         affected = touched_orders.unionByName(orders_of_ids).distinct().checkpoint(eager=True)
 
-        rows = self._fact_rows(affected)
-        replace_keys(spark, self.path("fact"), affected, rows, ["order_id"], b)
+        tables.replace_keys("fact", affected, self._fact_rows(affected), ["order_id"])
+        tables.commit()
 
     def _fact_rows(self, affected: DataFrame) -> DataFrame:
         """The full rule's fact rows for the ``affected`` order ids."""
-        orders = entities.clean_orders(self.orders().join(affected, "order_id", "left_semi"))
-        pay = self.payment_parts().join(affected, "order_id", "left_semi").groupBy("order_id").agg(
+        touched = self.tables.touched(affected, ["order_id"])
+        orders = entities.clean_orders(self.orders(touched).join(affected, "order_id", "left_semi"))
+        pay = self.payment_parts(touched).join(affected, "order_id", "left_semi").groupBy("order_id").agg(
             F.sum("total_payment_value").alias("total_payment_value"),
             F.sort_array(F.array_distinct(F.flatten(F.collect_list("payment_types")))).alias("payment_types"),
             F.max("max_installments").alias("max_installments"),
         )
-        rev = self.review_parts().join(affected, "order_id", "left_semi").groupBy("order_id").agg(
+        rev = self.review_parts(touched).join(affected, "order_id", "left_semi").groupBy("order_id").agg(
             F.max("review_score").alias("review_score"),
             F.min("first").getField("review_comment_title").alias("review_comment_title"),
         )

@@ -5,12 +5,13 @@ incremental order fact equals the full rebuild."""
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from ordermart import jobs
-from ordermart.operators.upsert import keep_lowest, read_upserted, upsert
+from ordermart.operators.upsert import BucketedTables, keep_lowest, read_upserted, upsert
 from ordermart.plans.incremental import OrderFactStore, RawBatch
-from ordermart.sources.tables import read_table
+from ordermart.sources.tables import RAW_SCHEMAS, read_table
 
 
 def test_upsert_twice_changes_nothing(spark):
@@ -49,3 +50,41 @@ def test_incremental_fact_equals_full_build(spark, data_dir):
     want = jobs.fact_orders(spark, root).withColumn("payment_types", as_text)
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_merge_stopped_at_any_step_leaves_the_last_whole_merge(spark, monkeypatch):
+    def raw(table, *rows):
+        schema = RAW_SCHEMAS[table]
+        return spark.createDataFrame([tuple(r.get(c) for c in schema.fieldNames()) for r in rows], schema)
+
+    def batch(orders, customers):
+        return RawBatch(raw("shop_orders", *orders), raw("shop_customers", *customers), raw("order_payments"), raw("order_reviews"))
+
+    def orders_in_fact():
+        return {r.order_id for r in store.read_fact().collect()}
+
+    store = OrderFactStore(spark, tempfile.mkdtemp(prefix="fact-store-") + "/s", buckets=2)
+    store.merge(batch(
+        [{"order_id": "o1", "customer_id": "c1"}, {"order_id": "o2", "customer_id": "c2"}],
+        [{"customer_id": "c1", "customer_unique_id": "p"}, {"customer_id": "c2", "customer_unique_id": "p"}]), "first")
+    assert orders_in_fact() == {"o1"}  # c1 is the person's kept id
+
+    # c1 moves to another person, which makes c2 the kept id of the first one
+    move = batch([], [{"customer_id": "c1", "customer_unique_id": "a"}])
+    write = BucketedTables._write
+    for stop_after in range(1, 6):
+        written = []
+
+        def write_then_stop(self, table, *args):
+            write(self, table, *args)
+            written.append(table)
+            if len(written) == stop_after:
+                raise InterruptedError(table)
+
+        monkeypatch.setattr(BucketedTables, "_write", write_then_stop)
+        with pytest.raises(InterruptedError):
+            store.merge(move, "second")
+        assert orders_in_fact() == {"o1"}
+    monkeypatch.setattr(BucketedTables, "_write", write)
+    store.merge(move, "second")
+    assert orders_in_fact() == {"o1", "o2"}
