@@ -146,13 +146,15 @@ def crossing_pairs(members: DataFrame, threshold: float) -> DataFrame:
 
     ``members`` has ``bucket, id, component, main, n_shingles, bits, bands``. Members outside
     the bucket's ``main`` component are compared with all others. Large buckets are cut
-    into blocks, so no task holds a bucket whole."""
+    into blocks, so no task holds a bucket whole, and small ones share a call."""
+    calls = members.count() // BLOCK + 1
     sizes = members.groupBy("bucket").agg(
         F.ceil(F.count_if(F.col("component") != F.col("main")) / BLOCK).alias("n_rows"),
         F.ceil(F.count(F.lit(1)) / BLOCK).alias("n_columns"))
-    members = members.join(sizes, "bucket")
+    members = members.join(sizes, "bucket").withColumn(
+        "call", F.when(F.col("n_columns") > 1, F.col("bucket")).otherwise(F.pmod("bucket", F.lit(calls))))
     at_row, at_column = (F.pmod(F.xxhash64("id"), n) for n in ("n_rows", "n_columns"))
-    rest = ["id", "component", "main", "n_shingles", "bits", "bands"]
+    rest = ["call", "id", "component", "main", "n_shingles", "bits", "bands"]
     rows = members.where("component != main").select(
         "bucket", at_row.alias("row"), F.explode(F.sequence(F.lit(0), F.col("n_columns") - 1)).alias("column"),
         F.lit(True).alias("outside"), *rest)
@@ -169,20 +171,21 @@ def crossing_pairs(members: DataFrame, threshold: float) -> DataFrame:
         n_left, n_right = left["n_shingles"].to_numpy(), right["n_shingles"].to_numpy()
         bits_left, bits_right = _unpack(left["bits"]), _unpack(right["bits"])
         bands_left, bands_right = np.stack(left["bands"]), np.stack(right["bands"])
-        wanted = (group[:, None] != other) & ((other == right["main"].to_numpy()) | (src[:, None] < dst))
+        bucket = left["bucket"].to_numpy()
+        wanted = (bucket[:, None] == right["bucket"].to_numpy()) & (group[:, None] != other) & ((other == right["main"].to_numpy()) | (src[:, None] < dst))
         rows_at, columns_at = np.nonzero(wanted & _sizes_allow(n_left[:, None], n_right, threshold))
-        bucket, found = block["bucket"].iloc[0], [pd.DataFrame({"src": src[:0], "dst": dst[:0]})]
+        found = [pd.DataFrame({"src": src[:0], "dst": dst[:0]})]
         for at in range(0, len(rows_at), PAIRS_AT_ONCE):
             i, j = rows_at[at:at + PAIRS_AT_ONCE], columns_at[at:at + PAIRS_AT_ONCE]
             shared = bands_left[i] == bands_right[j]
-            first = (shared.argmax(axis=1) == (bands_left[i] == bucket).argmax(axis=1)) & shared.any(axis=1)
+            first = (shared.argmax(axis=1) == (bands_left[i] == bucket[i, None]).argmax(axis=1)) & shared.any(axis=1)
             i, j = i[first], j[first]
             near = _near_threshold(bits_left[i], bits_right[j], n_left[i] + n_right[j], threshold)
             found.append(pd.DataFrame({"src": src[i[near]], "dst": dst[j[near]]}))
         return pd.concat(found)
 
     id_type = members.schema["id"].dataType.simpleString()
-    return rows.unionByName(columns).groupBy("bucket", "row", "column").applyInPandas(
+    return rows.unionByName(columns).groupBy("call", "row", "column").applyInPandas(
         compare, f"src {id_type}, dst {id_type}")
 
 
