@@ -20,61 +20,31 @@ def basket_pairs(baskets: DataFrame, basket: str, item: str, ordered: bool = Fal
     return left.join(right, basket, "inner").where(cond)
 
 
-# Baskets with more distinct items than this are never expanded into their
-# pairs; their contribution is counted through item membership instead.
-LARGE_BASKET_ITEMS = 1000
+BLOCK_ITEMS = 500  # items on the left side of one block of pairs, on average
 
 
 def pair_counts(
-    baskets: DataFrame,
-    basket: str,
-    item: str,
-    min_count: int = 2,
-    large_basket_items: int = LARGE_BASKET_ITEMS,
+    baskets: DataFrame, basket: str, item: str, min_count: int = 2, block_items: int = BLOCK_ITEMS
 ) -> DataFrame:
     """Unordered item pairs (``a < b``) and the number of baskets holding both,
-    for pairs held by at least ``min_count`` (>= 2) baskets.
+    for pairs held by at least ``min_count`` baskets.
 
-    Small baskets are expanded into their pairs. A large basket's pairs are
-    never all emitted: a pair only reaches ``min_count`` if some other basket
-    holds it too, so candidates come from small-basket pairs and from the
-    items two large baskets share, and the large baskets holding a candidate
-    are counted with a membership join. The work stays bounded by the small
-    baskets' pairs and the output, however big one basket is.
+    Items in fewer than ``min_count`` baskets cannot be part of such a pair and
+    go first. Each basket's items are then dealt over blocks of about
+    ``block_items``, and every block meets the whole basket, so the pairs of a
+    large basket are made by many tasks and counted before they are shuffled.
     """
-    if min_count < 2:
-        raise ValueError("min_count must be at least 2")
     distinct = baskets.select(basket, item).where(F.col(item).isNotNull()).distinct()
-    sizes = distinct.groupBy(basket).agg(F.count(F.lit(1)).alias("_items"))
-    small = distinct.join(sizes.where(F.col("_items") <= large_basket_items), basket, "left_semi")
-    large = distinct.join(sizes.where(F.col("_items") > large_basket_items), basket, "left_semi")
-
-    small_counts = basket_pairs(small, basket, item).groupBy("a", "b").agg(F.count(F.lit(1)).alias("_small"))
-
-    # Items shared by two large baskets, then the pairs among them.
-    m1 = large.select(F.col(basket).alias("_b1"), F.col(item).alias("_i"))
-    m2 = large.select(F.col(basket).alias("_b2"), F.col(item).alias("_i"))
-    shared = m1.join(m2, "_i").where(F.col("_b1") < F.col("_b2"))
-    sa = shared.select("_b1", "_b2", F.col("_i").alias("a"))
-    sb = shared.select("_b1", "_b2", F.col("_i").alias("b"))
-    shared_pairs = sa.join(sb, ["_b1", "_b2"]).where(F.col("a") < F.col("b")).select("a", "b")
-
-    candidates = small_counts.select("a", "b").unionByName(shared_pairs).distinct()
-    holds_a = large.select(F.col(basket).alias("_bk"), F.col(item).alias("a"))
-    holds_b = large.select(F.col(basket).alias("_bk"), F.col(item).alias("b"))
-    large_counts = (
-        candidates.join(holds_a, "a")
-        .join(holds_b, ["_bk", "b"], "left_semi")
-        .groupBy("a", "b")
-        .agg(F.count(F.lit(1)).alias("_large"))
-    )
-    total = F.coalesce(F.col("_small"), F.lit(0)) + F.coalesce(F.col("_large"), F.lit(0))
-    return (
-        candidates.join(small_counts, ["a", "b"], "left")
-        .join(large_counts, ["a", "b"], "left")
-        .select("a", "b", total.cast("bigint").alias("count"))
-        .where(F.col("count") >= min_count)
+    holders = distinct.groupBy(item).agg(F.count(F.lit(1)).alias("_holders")).where(F.col("_holders") >= min_count)
+    frequent = distinct.join(holders, item, "left_semi")
+    sizes = frequent.groupBy(basket).agg(F.count(F.lit(1)).alias("_items")).where(F.col("_items") > 1)
+    placed = frequent.join(sizes.select(basket, F.ceil(F.col("_items") / block_items).alias("_blocks")), basket)
+    left = placed.select(basket, F.pmod(F.xxhash64(item), "_blocks").alias("_block"), F.col(item).alias("a"))
+    right = placed.select(
+        basket, F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_blocks") - 1)).alias("_block"), F.col(item).alias("b")
     )
+    pairs = left.join(right, [basket, "_block"]).where(F.col("a") < F.col("b"))
+    return pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("count")).where(F.col("count") >= min_count)
 
 
 def association_rules(

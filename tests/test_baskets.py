@@ -1,5 +1,5 @@
-"""Basket pair counts against a brute-force count, with baskets above the
-expansion threshold so the membership path is exercised."""
+"""Basket pair counts against a brute-force count, with baskets that fill one
+block and baskets that are cut into many."""
 
 import itertools
 import random
@@ -21,8 +21,8 @@ def brute_pairs(rows, min_count):
     return {k: v for k, v in counts.items() if v >= min_count}
 
 
-@pytest.mark.parametrize("threshold", [3, 1000])
-def test_pair_counts_brute_force(spark, threshold):
+@pytest.mark.parametrize("block_items", [3, 500])
+def test_pair_counts_brute_force(spark, block_items):
     rnd = random.Random(3)
     items = [f"p{i:02d}" for i in range(25)]
     rows = []
@@ -34,10 +34,17 @@ def test_pair_counts_brute_force(spark, threshold):
         rows += [(b, i) for i in items if rnd.random() < 0.8]
     rows += [("o000", "p01"), ("o000", "p01"), ("o001", None)]
     df = spark.createDataFrame(rows, "order_id string, product_id string")
-    got = {(r.a, r.b): r["count"] for r in pair_counts(df, "order_id", "product_id", 2, threshold).collect()}
+    got = {(r.a, r.b): r["count"] for r in pair_counts(df, "order_id", "product_id", 2, block_items).collect()}
     assert got == brute_pairs(rows, 2)
 
 
+def test_pair_counts_of_an_item_in_many_large_baskets(spark):
+    rows = [(f"o{b}", i) for b in range(40) for i in ["hot", *(f"p{(7 * b + k) % 90}" for k in range(30)), f"only{b}"]]
+    df = spark.createDataFrame(rows, "order_id string, product_id string")
+    got = {(r.a, r.b): r["count"] for r in pair_counts(df, "order_id", "product_id", 3, block_items=8).collect()}
+    assert got == brute_pairs(rows, 3)
+
+
 def test_association_rules_brute_force(spark):
     rnd = random.Random(9)
     cats = ["a", "b", "c", "d", "e"]
