@@ -441,21 +441,19 @@ def review_word_counts(raw_reviews: DataFrame) -> DataFrame:
     """Word occurrences and reviews containing each word, per review score.
 
     Words are extracted in the JVM with a Unicode regex and lower-cased one by
-    one; a hot word is reduced map-side by the partial aggregate.
+    one. Each review's words are sorted, so the first of equal words marks the
+    review, and one partial aggregate reduces hot words before the shuffle.
     """
     rows = require_keys(raw_reviews, ["review_id", "order_id", "review_comment_message"]).select(
         parse_score("review_score").alias("review_score"),
-        F.transform(
+        F.sort_array(F.transform(
             F.regexp_extract_all("review_comment_message", F.lit(WORD_PATTERN), 0), lambda w: F.lower(w)
-        ).alias("words"),
+        )).alias("words"),
     ).where(F.col("review_score").isNotNull())
-    occ = rows.select("review_score", F.explode("words").alias("word")).groupBy("review_score", "word").agg(
-        F.count(F.lit(1)).alias("occurrences")
-    )
-    rev = rows.select("review_score", F.explode(F.array_distinct("words")).alias("word")).groupBy(
-        "review_score", "word"
-    ).agg(F.count(F.lit(1)).alias("reviews"))
-    return occ.join(rev, ["review_score", "word"], "inner")
+    marked = F.transform("words", lambda w, i: F.struct(
+        w.alias("word"), (~w.eqNullSafe(F.get("words", i - 1))).alias("first")))
+    return rows.select("review_score", F.inline(marked)).groupBy("review_score", "word").agg(
+        F.count(F.lit(1)).alias("occurrences"), F.count_if("first").alias("reviews"))
 
 
 # Customers -------------------------------------------------------------------
