@@ -1,8 +1,10 @@
 """Models: the late-delivery score clears its quality floor on held-out later
 orders, reruns give the same output, and segments cover every person once."""
 
+import math
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from ordermart import jobs
@@ -23,6 +25,17 @@ def test_late_delivery_auc_and_repeatable(spark, data_dir):
     assert scored.exceptAll(again).count() == 0
 
 
+@pytest.mark.parametrize("model, prediction", [
+    (jobs.delivery_days_model, "predicted_days"), (jobs.review_score_model, "predicted_score")])
+def test_regressors_score_each_order_once_and_repeatably(spark, data_dir, model, prediction):
+    root = os.path.join(data_dir, "sf0.001")
+    scored = model(spark, root)
+    values = [r[0] for r in scored.select(prediction).collect()]
+    assert values and all(v is not None and math.isfinite(v) for v in values)
+    assert len(values) == scored.select("order_id").distinct().count()
+    assert scored.exceptAll(model(spark, root)).count() == 0
+
+
 def test_roc_auc_matches_pair_count(spark):
     rows = [(0.1, 0), (0.4, 1), (0.35, 0), (0.8, 1), (0.4, 0), (0.9, 1), (0.2, 1)]
     df = spark.createDataFrame(rows, "s double, y int")
