@@ -2,8 +2,13 @@
 
     python -m ordermart build RAW_ROOT OUT_ROOT [--run-id ID]
     python -m ordermart run JOB RAW_ROOT OUT_PATH [--format parquet|csv]
+    python -m ordermart stream-intake LANDING RAW_ROOT SINK CHECKPOINT
+    python -m ordermart stream-orders LANDING TARGET CHECKPOINT
+    python -m ordermart merge BATCH_ROOT STORE BATCH_ID
     python -m ordermart list
 
+The streams take the files that landed since their last run and stop; run them on a
+schedule with the same folders. ``merge`` brings new raw rows into a stored order fact.
 Submit with spark-submit on a cluster; the master comes from there.
 """
 
@@ -15,8 +20,11 @@ import sys
 
 from ordermart import jobs
 from ordermart.plans import build
+from ordermart.plans.incremental import OrderFactStore, RawBatch
 from ordermart.session import build_session
 from ordermart.sources.files import write_csv, write_flat_parquet
+from ordermart.sources.tables import RAW_SCHEMAS, read_table
+from ordermart.streaming import jobs as streaming
 
 
 def job_names() -> list[str]:
@@ -40,6 +48,19 @@ def main(argv: list[str] | None = None) -> int:
     r.add_argument("raw_root")
     r.add_argument("out_path")
     r.add_argument("--format", choices=["parquet", "csv"], default="parquet")
+    i = sub.add_parser("stream-intake", help="append newly landed submissions to an entry table")
+    i.add_argument("landing", help="folder of submission files")
+    i.add_argument("raw_root", help="folder with merged_entries, which names the known sellers")
+    i.add_argument("sink")
+    i.add_argument("checkpoint")
+    o = sub.add_parser("stream-orders", help="upsert newly landed orders into a current-state table")
+    o.add_argument("landing", help="folder of raw order files")
+    o.add_argument("target")
+    o.add_argument("checkpoint")
+    m = sub.add_parser("merge", help="merge a batch of raw rows into a stored order fact")
+    m.add_argument("batch_root", help="folder with the batch's orders, customers, payments and reviews")
+    m.add_argument("store")
+    m.add_argument("batch_id", help="name of the batch; merging it again changes nothing")
     sub.add_parser("list", help="list the jobs")
     args = parser.parse_args(argv)
 
@@ -54,6 +75,17 @@ def main(argv: list[str] | None = None) -> int:
             spark, args.raw_root, args.out_root, run_id=args.run_id, fmt=args.input_format
         )
         print(run_id)
+    elif args.command == "stream-intake":
+        source = streaming.FileStream(args.landing, RAW_SCHEMAS["entry_submissions"])
+        entries = read_table(spark, args.raw_root, "merged_entries")
+        streaming.run(streaming.start_intake(spark, source, entries, args.sink, args.checkpoint))
+    elif args.command == "stream-orders":
+        source = streaming.FileStream(args.landing, RAW_SCHEMAS["shop_orders"])
+        streaming.run(streaming.start_orders_upsert(spark, source, args.target, args.checkpoint))
+    elif args.command == "merge":
+        tables = ("shop_orders", "shop_customers", "order_payments", "order_reviews")
+        batch = RawBatch(*(read_table(spark, args.batch_root, name) for name in tables))
+        OrderFactStore(spark, args.store).merge(batch, args.batch_id)
     else:
         df = getattr(jobs, args.job)(spark, args.raw_root)
         (write_csv if args.format == "csv" else write_flat_parquet)(df, args.out_path)
