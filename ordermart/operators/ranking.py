@@ -26,8 +26,3 @@ def top_k_per_group(
     w = Window.partitionBy(*group).orderBy(*order)
     fn = F.row_number() if ties == "row_number" else F.rank()
     return df.withColumn(rank_col, fn.over(w)).where(F.col(rank_col) <= k)
-
-
-def first_rows(df: DataFrame, order: Sequence[Column], n: int) -> DataFrame:
-    """The first ``n`` rows in ``order`` (a top-n sort, not a full sort)."""
-    return df.orderBy(*order).limit(n)

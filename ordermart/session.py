@@ -7,7 +7,6 @@ cluster's shared checkpoint location (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -80,12 +79,3 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the shared folder, one per call."""
     root = shared_dir(spark)
     return f"{root}/ordermart-work/{name}-{uuid.uuid4().hex}"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so a local path can be used by plain Python."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.normpath(path)
