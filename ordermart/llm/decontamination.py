@@ -4,7 +4,9 @@ Both sides are brought to a template: numbers, units after numbers, and names
 (capitalised words inside a sentence) become typed placeholders; case and
 punctuation go. Windows of template words are hashed and joined. Where windows
 match, the words behind the placeholders are compared: one question value must
-always stand for one document value, else the texts only share a pattern.
+always stand for one document value, else the texts only share a pattern. Windows
+of the plain words are looked up too, so that an exact copy is found even where a
+question is mostly numbers.
 
 The benchmark is read in blocks of bounded size, each sent to every executor, so
 documents are filtered where they are read and never shuffled. A larger benchmark
@@ -48,64 +50,81 @@ def template(text: bytes) -> bytes:
     return _plain(_name.sub(NAME, text))
 
 
-def template_values(text: bytes) -> list[bytes]:
+def plain_words(text: bytes) -> bytes:
     """The text's own words, aligned with the words of its template."""
-    return _plain(b" ".join(w for w in text.translate(None, b"\x00\x01\x02\x03").split() if w.translate(None, _punctuation))).split()
+    return _plain(text.translate(None, b"\x00\x01\x02\x03"))
+
+
+#: What windows are taken from; the words of all forms of a text are aligned. Plain words come first, the template last.
+FORMS = (plain_words, template)
+
+
+def forms_of(texts: list[bytes]) -> Iterator[list[np.ndarray]]:
+    """For each text the word hashes of all its forms."""
+    hashes = []
+    for form in FORMS:
+        own = []
+        for _, words, offsets in word_groups([form(t) for t in texts]):
+            own += [words[begin:end] for begin, end in zip(offsets[:-1], offsets[1:], strict=True)]
+        hashes.append(own)
+    return map(list, zip(*hashes, strict=True))
 
 
 class QuestionIndex:
-    """Template windows of a block of benchmark items, sorted by hash."""
-
-    def __init__(self, items: list[tuple[object, bytes]], window: int):
-        self.items, self.values, self.slots, self.totals = [i for i, _ in items], [], [], []
-        rows = defaultdict(list)  # width -> (hash, item, position)
-        templates = [template(t) for _, t in items]
-        for first, words, offsets in word_groups(templates):
-            for i, (begin, end) in enumerate(zip(offsets[:-1], offsets[1:], strict=True)):
-                shape = templates[first + i].split()
-                slots = np.array([w[0] < 4 for w in shape], dtype=bool)
-                width = min(window, len(shape))
-                hashes = window_hashes(words[begin:end], width) if width else words[:0]
-                filled = np.convolve(slots, np.ones(max(width, 1)), "valid") if width else np.empty(0)
-                usable = np.flatnonzero(filled <= width / 2)  # windows of mere placeholders say nothing
-                self.values.append(template_values(items[first + i][1]))
-                self.slots.append(slots)
-                self.totals.append(len(usable))
-                rows[width].extend((hashes[k], first + i, k) for k in usable)
-        self.by_width = {}
-        for width, found in rows.items():
-            if not found:
-                continue
-            found.sort(key=lambda x: x[0])
-            self.by_width[width] = (np.array([x[0] for x in found], np.uint64), [x[1:] for x in found])
-
-    def matches(self, text: bytes, words: np.ndarray) -> Iterator[tuple[object, int, int, bool]]:
+    """Windows of a block of benchmark items in all forms, sorted by hash."""
+
+    def __init__(self, items: list[tuple[object, bytes]], window: int, min_coverage: float):
+        self.items, self.min_coverage = [i for i, _ in items], min_coverage
+        self.values, self.slots, self.widths, self.usable = [], [], [], []
+        rows = defaultdict(list)  # form, width -> hashes, items, positions
+        for i, hashes in enumerate(forms_of([t for _, t in items])):
+            self.values.append(plain_words(items[i][1]).split())
+            self.slots.append(np.array([w[0] if w[0] < 4 else 0 for w in template(items[i][1]).split()], dtype=np.uint8))
+            width = min(window, len(self.slots[i]))
+            self.widths.append(width)
+            filled = np.convolve(self.slots[i] > 0, np.ones(width), "valid") if width else np.empty(0)
+            self.usable.append(filled <= width / 2)  # other windows say nothing unless their values are equal
+            for form, words in enumerate(hashes if width else []):
+                at = np.flatnonzero(self.usable[i]) if form else np.arange(len(filled))
+                rows[form, width].append((window_hashes(words, width)[at], np.full(len(at), i), at))
+        self.tables = {}
+        for key, found in rows.items():
+            hashes, owners, positions = map(np.concatenate, zip(*found, strict=True))
+            order = np.argsort(hashes, kind="stable")
+            if len(order):
+                self.tables[key] = hashes[order], owners[order], positions[order]
+
+    def matches(self, text: bytes, forms: list[np.ndarray]) -> Iterator[tuple[object, int, int, bool]]:
         """``item, matched windows, all windows, verbatim`` of each item found in a text."""
-        places = defaultdict(lambda: defaultdict(list))  # item -> shift -> positions in the item
-        for width, (hashes, owners) in self.by_width.items():
-            runs = window_hashes(words, width)
+        places = defaultdict(lambda: defaultdict(dict))  # item -> shift -> position in the item -> whether it is an exact copy
+        for (form, width), (hashes, owners, positions) in self.tables.items():
+            runs = window_hashes(forms[form], width)
             low = np.searchsorted(hashes, runs)
-            for at in np.flatnonzero(hashes[np.minimum(low, len(hashes) - 1)] == runs):
-                for k in range(low[at], len(hashes)):
-                    if hashes[k] != runs[at]:
-                        break
-                    item, position = owners[k]
-                    places[item][at - position].append((position, width))
+            hits = np.flatnonzero(hashes[np.minimum(low, len(hashes) - 1)] == runs)
+            for at, begin, end in zip(hits, low[hits], np.searchsorted(hashes, runs[hits], "right"), strict=True):
+                for item, position in zip(owners[begin:end].tolist(), positions[begin:end].tolist(), strict=True):
+                    places[item][int(at) - position].setdefault(position, form == 0)
         if not places:
             return
-        values = template_values(text)
+        values = plain_words(text).split()
         for item, shifts in places.items():
-            covered, verbatim = set(), True
+            covered, exact = set(), set()
             for shift, found in shifts.items():
-                pairs = {
-                    (self.values[item][k], values[k + shift])
-                    for position, width in found for k in range(position, position + width) if self.slots[item][k]
-                }
-                if len({a for a, _ in pairs}) == len(pairs) == len({b for _, b in pairs}):
-                    covered.update(position for position, _ in found)
-                    verbatim &= all(a == b for a, b in pairs)
-            if covered:
-                yield self.items[item], len(covered), self.totals[item], verbatim
+                kept = self._consistent(item, found, values, shift)
+                covered.update(kept)
+                exact.update(position for position in kept if found[position])
+            usable = self.usable[item]
+            if covered and (len(covered) >= self.min_coverage * len(usable)
+                            or sum(usable[k] for k in covered) >= self.min_coverage * usable.sum() > 0):
+                yield self.items[item], len(covered), len(usable), covered == exact
+
+    def _consistent(self, item: int, found: dict[int, bool], values: list[bytes], shift: int) -> list[int]:
+        """The positions of matched windows that are exact or whose values stand for each other."""
+        inside = {k for position in found for k in range(position, position + self.widths[item]) if self.slots[item][k]}
+        pairs = {(self.values[item][k], values[k + shift]) for k in inside}
+        if len({a for a, _ in pairs}) == len(pairs) == len({b for _, b in pairs}):
+            return list(found)
+        return [position for position, exact in found.items() if exact]
 
 
 def benchmark_matches(
@@ -119,12 +138,12 @@ def benchmark_matches(
     min_coverage: float = 0.3,
     block_bytes: int = 16_000_000,
 ) -> DataFrame:
-    """Pairs of a document and a benchmark item whose template windows it repeats.
+    """Pairs of a document and a benchmark item whose windows it repeats.
 
     A pair is returned if consistent matches cover at least ``min_coverage`` of the
-    item's windows of ``window`` words (a shorter item is one window). Columns: ``id,
-    item, matched_windows, item_windows, verbatim``; ``verbatim`` is false if numbers,
-    units or names differ. Null or blank texts on either side match nothing; repeated
+    item's windows of ``window`` words (a shorter item is one window), or of those that
+    are not mostly placeholders. Columns: ``id, item, matched_windows, item_windows,
+    verbatim``; ``verbatim`` is false if numbers, units or names differ. Null or blank texts on either side match nothing; repeated
     rows count once. ``block_bytes`` bounds the benchmark text sent out at a time.
     """
     spark = docs.sparkSession
@@ -141,15 +160,13 @@ def benchmark_matches(
         questions = spark.sparkContext.broadcast([(r["item"], bytes(r["text"])) for r in part])
 
         def find(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            index = QuestionIndex(questions.value, window)
+            index = QuestionIndex(questions.value, window, min_coverage)
             for frame in frames:
                 ids, rows = frame["id"].to_numpy(), []
                 for at in range(0, len(frame), 200):  # few templates at a time beside the texts
                     part = frame["text"].iloc[at:at + 200].tolist()
-                    for first, words, offsets in word_groups([template(t) for t in part]):
-                        for i, (begin, end) in enumerate(zip(offsets[:-1], offsets[1:], strict=True), first):
-                            rows += [(ids[at + i], *m) for m in index.matches(part[i], words[begin:end])
-                                     if m[1] >= min_coverage * m[2]]
+                    for i, forms in enumerate(forms_of(part)):
+                        rows += [(ids[at + i], *m) for m in index.matches(part[i], forms)]
                 yield pd.DataFrame(rows, columns=["id", "item", "matched_windows", "item_windows", "verbatim"])
 
         return texts.mapInPandas(find, schema)

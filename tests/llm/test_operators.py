@@ -151,6 +151,19 @@ def test_reparameterised_questions_are_found(spark):
         assert {(r["id"], r["item"], r["verbatim"]) for r in found} == {(1, 7, True), (2, 7, False)}
 
 
+def leaks(spark, texts, items):
+    """Numbers of the texts and items that match, and whether they are exact."""
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = decontamination.benchmark_matches(docs, spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    return {(r["id"], r["item"], r["verbatim"]) for r in found.collect()}
+
+
+def test_questions_of_mostly_numbers_are_found_as_exact_copies(spark):
+    items = ["What is 12 + 30 - 4?", "Add 3 5 8 13 21 34 55 89 144 233 377"]
+    texts = [f"so: {items[0]} said he", "What is 15 + 31 - 2?", f"{items[1]} now", "Add 4 6 9 14 22 35 56 90 145 234 378"]
+    assert leaks(spark, texts, items) == {(0, 0, True), (2, 1, True)}
+
+
 @pytest.mark.parametrize("kind", ["toxicity", "quality"])
 def test_held_out_accuracy(spark, data_dir, kind):
     root = os.path.join(data_dir, "sf0.1")
