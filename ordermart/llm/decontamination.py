@@ -6,7 +6,8 @@ punctuation go. Windows of template words are hashed and joined. Where windows
 match, the words behind the placeholders are compared: one question value must
 always stand for one document value, else the texts only share a pattern. Windows
 of the plain words are looked up too, so that an exact copy is found even where a
-question is mostly numbers.
+question is mostly numbers, and windows with names left in, for copies that are all
+in lower or upper case.
 
 The benchmark is read in blocks of bounded size, each sent to every executor, so
 documents are filtered where they are read and never shuffled. A larger benchmark
@@ -42,12 +43,20 @@ def _plain(text: bytes) -> bytes:
     return text.decode("utf-8", "replace").lower().encode().translate(None, _punctuation)
 
 
+def _without_numbers(text: bytes) -> bytes:
+    text = _number.sub(NUMBER, text.translate(None, b"\x00\x01\x02\x03"))
+    return _unit.sub(lambda m: (m[1] or b"") + UNIT, text)
+
+
 def template(text: bytes) -> bytes:
     """The text's template; its words stand one for one for the text's words, but for
     words of punctuation alone, which are left out."""
-    text = _number.sub(NUMBER, text.translate(None, b"\x00\x01\x02\x03"))
-    text = _unit.sub(lambda m: (m[1] or b"") + UNIT, text)
-    return _plain(_name.sub(NAME, text))
+    return _plain(_name.sub(NAME, _without_numbers(text)))
+
+
+def named_template(text: bytes) -> bytes:
+    """The template with names kept as words, which does not depend on capital letters."""
+    return _plain(_without_numbers(text.lower()))
 
 
 def plain_words(text: bytes) -> bytes:
@@ -56,7 +65,7 @@ def plain_words(text: bytes) -> bytes:
 
 
 #: What windows are taken from; the words of all forms of a text are aligned. Plain words come first, the template last.
-FORMS = (plain_words, template)
+FORMS = (plain_words, named_template, template)
 
 
 def forms_of(texts: list[bytes]) -> Iterator[list[np.ndarray]]:
@@ -79,13 +88,15 @@ class QuestionIndex:
         rows = defaultdict(list)  # form, width -> hashes, items, positions
         for i, hashes in enumerate(forms_of([t for _, t in items])):
             self.values.append(plain_words(items[i][1]).split())
-            self.slots.append(np.array([w[0] if w[0] < 4 else 0 for w in template(items[i][1]).split()], dtype=np.uint8))
+            named, full = (np.array([w[0] if w[0] < 4 else 0 for w in form(items[i][1]).split()], dtype=np.uint8) for form in FORMS[1:])
+            self.slots.append(np.maximum(named, full))
             width = min(window, len(self.slots[i]))
             self.widths.append(width)
             filled = np.convolve(self.slots[i] > 0, np.ones(width), "valid") if width else np.empty(0)
             self.usable.append(filled <= width / 2)  # other windows say nothing unless their values are equal
+            numbers = np.convolve(named > 0, np.ones(width), "valid") if width else filled
             for form, words in enumerate(hashes if width else []):
-                at = np.flatnonzero(self.usable[i]) if form else np.arange(len(filled))
+                at = np.flatnonzero((np.zeros(len(filled)), numbers, filled)[form] <= width / 2)
                 rows[form, width].append((window_hashes(words, width)[at], np.full(len(at), i), at))
         self.tables = {}
         for key, found in rows.items():

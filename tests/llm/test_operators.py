@@ -164,6 +164,13 @@ def test_questions_of_mostly_numbers_are_found_as_exact_copies(spark):
     assert leaks(spark, texts, items) == {(0, 0, True), (2, 1, True)}
 
 
+def test_questions_are_found_in_other_letter_case(spark):
+    items = ["Then Tom met Anna and Rosa near Paris while Peter drove Maria from London to Madrid with 12 dogs",
+             "Der alte Bauer gibt dem Kind im Garten einen Apfel und der Frau im Haus eine Birne"]
+    texts = [items[0].lower(), items[0].upper(), items[0].lower().replace("12", "15"), items[1].lower(), items[1]]
+    assert leaks(spark, texts, items) == {(0, 0, True), (1, 0, True), (2, 0, False), (3, 1, True), (4, 1, True)}
+
+
 @pytest.mark.parametrize("kind", ["toxicity", "quality"])
 def test_held_out_accuracy(spark, data_dir, kind):
     root = os.path.join(data_dir, "sf0.1")
