@@ -4,7 +4,8 @@ Both sides are brought to a template: numbers, units after numbers, and names
 (capitalised words inside a sentence) become typed placeholders; case and
 punctuation go. Windows of template words are hashed and joined. Where windows
 match, the words behind the placeholders are compared: one question value must
-always stand for one document value, else the texts only share a pattern. Windows
+always stand for one document value, and two names for two names. Windows where they
+do not only share a pattern and are left out. Windows
 of the plain words are looked up too, so that an exact copy is found even where a
 question is mostly numbers, and windows with names left in, for copies that are all
 in lower or upper case.
@@ -17,7 +18,7 @@ means more blocks, each one more pass over the documents.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -119,23 +120,30 @@ class QuestionIndex:
             return
         values = plain_words(text).split()
         for item, shifts in places.items():
-            covered, exact = set(), set()
+            covered, seen, exact = set(), set(), set()
             for shift, found in shifts.items():
                 kept = self._consistent(item, found, values, shift)
                 covered.update(kept)
+                seen.update(found if kept else [])
                 exact.update(position for position in kept if found[position])
             usable = self.usable[item]
             if covered and (len(covered) >= self.min_coverage * len(usable)
                             or sum(usable[k] for k in covered) >= self.min_coverage * usable.sum() > 0):
-                yield self.items[item], len(covered), len(usable), covered == exact
+                yield self.items[item], len(covered), len(usable), seen == exact
 
     def _consistent(self, item: int, found: dict[int, bool], values: list[bytes], shift: int) -> list[int]:
         """The positions of matched windows that are exact or whose values stand for each other."""
-        inside = {k for position in found for k in range(position, position + self.widths[item]) if self.slots[item][k]}
-        pairs = {(self.values[item][k], values[k + shift]) for k in inside}
-        if len({a for a, _ in pairs}) == len(pairs) == len({b for _, b in pairs}):
-            return list(found)
-        return [position for position, exact in found.items() if exact]
+        width, own, slots = self.widths[item], self.values[item], self.slots[item]
+        inside = sorted({k for position in found for k in range(position, position + width) if slots[k]})
+        pairs = Counter((own[k], values[k + shift], slots[k] == NAME[0]) for k in inside)
+        stands_for, taken = {}, set()
+        for (a, b, name), _ in sorted(pairs.items(), key=lambda x: (-x[1], x[0][0] != x[0][1])):  # the commonest, then equal values
+            if a not in stands_for and not (name and b in taken):
+                stands_for[a] = b
+                if name:
+                    taken.add(b)
+        conflicts = {k for k in inside if stands_for.get(own[k]) != values[k + shift]}
+        return [position for position, exact in found.items() if exact or conflicts.isdisjoint(range(position, position + width))]
 
 
 def benchmark_matches(

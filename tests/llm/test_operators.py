@@ -171,6 +171,13 @@ def test_questions_are_found_in_other_letter_case(spark):
     assert leaks(spark, texts, items) == {(0, 0, True), (1, 0, True), (2, 0, False), (3, 1, True), (4, 1, True)}
 
 
+def test_a_conflict_between_values_leaves_out_only_its_windows(spark):
+    item = ("On the farm Tom picks 12 ripe apples before noon and puts them all into a large wooden box near the gate "
+            "and then sells 30 of them to a friend of Tom at the market")
+    texts = [item.replace("friend of Tom", "friend of Tim"), item.replace("12", "15").replace("30", "15")]
+    assert leaks(spark, texts, [item]) == {(0, 0, False), (1, 0, False)}
+
+
 @pytest.mark.parametrize("kind", ["toxicity", "quality"])
 def test_held_out_accuracy(spark, data_dir, kind):
     root = os.path.join(data_dir, "sf0.1")
