@@ -33,8 +33,9 @@ UNITS = (
     "mm cm m km in ft yd mi mg g kg t lb oz ml l gal s sec min h hr hours minutes days weeks months years "
     "percent dollars euros cents usd eur miles meters metres grams liters litres"
 )
-_number = re.compile(rb"[$\xe2\x82\xac]*\d(?:[\d.,:/]*\d)?%?")
-_unit = re.compile(rb"(?<=\x01)(\s*)(?:" + b"|".join(u.encode() for u in sorted(UNITS.split(), key=len, reverse=True)) + rb")\b")
+# both begin with a fixed set of bytes, which lets the search skip the rest of a text quickly
+_number = re.compile(rb"[$\xe2\x82\xac0-9](?:(?<=\d)|[$\xe2\x82\xac]*\d)(?:[\d.,:/]*\d)?%?")
+_unit = re.compile(rb"\x01(\s*)(?i:" + b"|".join(u.encode() for u in sorted(UNITS.split(), key=len, reverse=True)) + rb")\b")
 _name = re.compile(rb"(?<=[a-z0-9,;\x01\x80-\xbf] )(?:[A-Z]|\xc3[\x80-\x9e])(?:[a-z'-]|[\xc3-\xf4][\x80-\xbf]+)+")
 _punctuation = bytes(b for b in range(4, 128) if not chr(b).isalnum() and b not in (9, 10, 11, 12, 13, 32))
 
@@ -46,35 +47,23 @@ def _plain(text: bytes) -> bytes:
 
 def _without_numbers(text: bytes) -> bytes:
     text = _number.sub(NUMBER, text.translate(None, b"\x00\x01\x02\x03"))
-    return _unit.sub(lambda m: (m[1] or b"") + UNIT, text)
+    return _unit.sub(lambda m: NUMBER + m[1] + UNIT, text)
 
 
-def template(text: bytes) -> bytes:
-    """The text's template; its words stand one for one for the text's words, but for
-    words of punctuation alone, which are left out."""
-    return _plain(_name.sub(NAME, _without_numbers(text)))
+def forms(text: bytes) -> tuple[bytes, bytes, bytes]:
+    """The text's plain words, its template with names kept as words (which does not
+    depend on capital letters), and its template. The words of all three stand one for
+    one; words of punctuation alone are left out."""
+    numberless = _without_numbers(text)
+    return _plain(text.translate(None, b"\x00\x01\x02\x03")), _plain(numberless), _plain(_name.sub(NAME, numberless))
 
 
-def named_template(text: bytes) -> bytes:
-    """The template with names kept as words, which does not depend on capital letters."""
-    return _plain(_without_numbers(text.lower()))
-
-
-def plain_words(text: bytes) -> bytes:
-    """The text's own words, aligned with the words of its template."""
-    return _plain(text.translate(None, b"\x00\x01\x02\x03"))
-
-
-#: What windows are taken from; the words of all forms of a text are aligned. Plain words come first, the template last.
-FORMS = (plain_words, named_template, template)
-
-
-def forms_of(texts: list[bytes]) -> Iterator[list[np.ndarray]]:
+def hashed_forms(texts: list[tuple[bytes, bytes, bytes]]) -> Iterator[list[np.ndarray]]:
     """For each text the word hashes of all its forms."""
     hashes = []
-    for form in FORMS:
+    for form in range(3):
         own = []
-        for _, words, offsets in word_groups([form(t) for t in texts]):
+        for _, words, offsets in word_groups([t[form] for t in texts]):
             own += [words[begin:end] for begin, end in zip(offsets[:-1], offsets[1:], strict=True)]
         hashes.append(own)
     return map(list, zip(*hashes, strict=True))
@@ -83,13 +72,14 @@ def forms_of(texts: list[bytes]) -> Iterator[list[np.ndarray]]:
 class QuestionIndex:
     """Windows of a block of benchmark items in all forms, sorted by hash."""
 
-    def __init__(self, items: list[tuple[object, bytes]], window: int, min_coverage: float):
-        self.items, self.min_coverage = [i for i, _ in items], min_coverage
+    def __init__(self, items: list[tuple[object, bytes]], window: int, min_coverage: float, min_run: int):
+        self.items, self.min_coverage, self.min_run = [i for i, _ in items], min_coverage, min_run
         self.values, self.slots, self.widths, self.usable = [], [], [], []
         rows = defaultdict(list)  # form, width -> hashes, items, positions
-        for i, hashes in enumerate(forms_of([t for _, t in items])):
-            self.values.append(plain_words(items[i][1]).split())
-            named, full = (np.array([w[0] if w[0] < 4 else 0 for w in form(items[i][1]).split()], dtype=np.uint8) for form in FORMS[1:])
+        texts = [forms(t) for _, t in items]
+        for i, hashes in enumerate(hashed_forms(texts)):
+            self.values.append(texts[i][0].split())
+            named, full = (np.array([w[0] if w[0] < 4 else 0 for w in form.split()], dtype=np.uint8) for form in texts[i][1:])
             self.slots.append(np.maximum(named, full))
             width = min(window, len(self.slots[i]))
             self.widths.append(width)
@@ -106,11 +96,11 @@ class QuestionIndex:
             if len(order):
                 self.tables[key] = hashes[order], owners[order], positions[order]
 
-    def matches(self, text: bytes, forms: list[np.ndarray]) -> Iterator[tuple[object, int, int, bool]]:
+    def matches(self, plain: bytes, hashed: list[np.ndarray]) -> Iterator[tuple[object, int, int, bool]]:
         """``item, matched windows, all windows, verbatim`` of each item found in a text."""
         places = defaultdict(lambda: defaultdict(dict))  # item -> shift -> position in the item -> whether it is an exact copy
         for (form, width), (hashes, owners, positions) in self.tables.items():
-            runs = window_hashes(forms[form], width)
+            runs = window_hashes(hashed[form], width)
             low = np.searchsorted(hashes, runs)
             hits = np.flatnonzero(hashes[np.minimum(low, len(hashes) - 1)] == runs)
             for at, begin, end in zip(hits, low[hits], np.searchsorted(hashes, runs[hits], "right"), strict=True):
@@ -118,16 +108,19 @@ class QuestionIndex:
                     places[item][int(at) - position].setdefault(position, form == 0)
         if not places:
             return
-        values = plain_words(text).split()
+        values = plain.split()
         for item, shifts in places.items():
-            covered, seen, exact = set(), set(), set()
+            covered, seen, exact, passage = set(), set(), set(), False
             for shift, found in shifts.items():
                 kept = self._consistent(item, found, values, shift)
                 covered.update(kept)
                 seen.update(found if kept else [])
+                at = np.sort(kept)
+                if len(at) >= self.min_run:
+                    passage |= bool((at[self.min_run - 1:] - at[:len(at) - self.min_run + 1] == self.min_run - 1).any())
                 exact.update(position for position in kept if found[position])
             usable = self.usable[item]
-            if covered and (len(covered) >= self.min_coverage * len(usable)
+            if covered and (passage or len(covered) >= self.min_coverage * len(usable)
                             or sum(usable[k] for k in covered) >= self.min_coverage * usable.sum() > 0):
                 yield self.items[item], len(covered), len(usable), seen == exact
 
@@ -155,13 +148,15 @@ def benchmark_matches(
     item_text_column: str = "text",
     window: int = 8,
     min_coverage: float = 0.3,
+    min_run: int = 20,
     block_bytes: int = 16_000_000,
 ) -> DataFrame:
     """Pairs of a document and a benchmark item whose windows it repeats.
 
     A pair is returned if consistent matches cover at least ``min_coverage`` of the
     item's windows of ``window`` words (a shorter item is one window), or of those that
-    are not mostly placeholders. Columns: ``id, item, matched_windows, item_windows,
+    are not mostly placeholders, or if ``min_run`` consecutive windows match, so that a
+    long passage counts however long the item is. Columns: ``id, item, matched_windows, item_windows,
     verbatim``; ``verbatim`` is false if numbers, units or names differ. Null or blank texts on either side match nothing; repeated
     rows count once. ``block_bytes`` bounds the benchmark text sent out at a time.
     """
@@ -179,13 +174,13 @@ def benchmark_matches(
         questions = spark.sparkContext.broadcast([(r["item"], bytes(r["text"])) for r in part])
 
         def find(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            index = QuestionIndex(questions.value, window, min_coverage)
+            index = QuestionIndex(questions.value, window, min_coverage, min_run)
             for frame in frames:
                 ids, rows = frame["id"].to_numpy(), []
                 for at in range(0, len(frame), 200):  # few templates at a time beside the texts
-                    part = frame["text"].iloc[at:at + 200].tolist()
-                    for i, forms in enumerate(forms_of(part)):
-                        rows += [(ids[at + i], *m) for m in index.matches(part[i], forms)]
+                    part = [forms(t) for t in frame["text"].iloc[at:at + 200]]
+                    for i, hashed in enumerate(hashed_forms(part)):
+                        rows += [(ids[at + i], *m) for m in index.matches(part[i][0], hashed)]
                 yield pd.DataFrame(rows, columns=["id", "item", "matched_windows", "item_windows", "verbatim"])
 
         return texts.mapInPandas(find, schema)

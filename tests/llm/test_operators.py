@@ -178,6 +178,12 @@ def test_a_conflict_between_values_leaves_out_only_its_windows(spark):
     assert leaks(spark, texts, [item]) == {(0, 0, False), (1, 0, False)}
 
 
+def test_long_passages_of_long_questions_are_found(spark):
+    words = prose(random.Random(8), 400).split()
+    texts = [" ".join(words[150:250]), " ".join(words[150:170])]
+    assert leaks(spark, texts, [" ".join(words)]) == {(0, 0, True)}
+
+
 @pytest.mark.parametrize("kind", ["toxicity", "quality"])
 def test_held_out_accuracy(spark, data_dir, kind):
     root = os.path.join(data_dir, "sf0.1")
