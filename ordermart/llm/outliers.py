@@ -41,7 +41,7 @@ def text_statistics(docs: DataFrame, id_column: str, text_column: str, group_col
         " (w, i) -> named_struct('run', xxhash64(w, words[i + 1], words[i + 2]), 'at', i))))"))
     frame = frame.withColumn("again", F.expr(
         "transform(filter(runs, (r, i) -> r.run <=> get(runs, i - 1).run OR r.run <=> get(runs, i + 1).run), r -> r.at)"))
-    lines = "transform(filter(split(text, '\\n'), x -> translate(x, ' \\t\\r\\u000b\\f', '') != ''), x -> xxhash64(x))"
+    lines = "transform(filter(split(text, '\\n'), x -> translate(x, ' \\t\\r\\u000b\\u000c', '') != ''), x -> xxhash64(x))"
     return frame.withColumn("lines", F.expr(lines)).select(
         "id", *[f"group_{i}" for i in range(len(group_columns))],
         F.size("words").cast("long").alias("n_words"),

@@ -133,6 +133,8 @@ def test_statistics_and_outliers(spark, docs, texts):
         again = {j for k, x in enumerate(runs) if runs.count(x) > 1 for j in (k, k + 1, k + 2)} if len(w) < 1000 else None
         assert (counts[i]["n_words"], counts[i]["word_chars"]) == (len(w), sum(map(len, w)))
         assert again is None or counts[i]["n_repeat_words"] == len(again)
+    lines = spark.createDataFrame([(1, "f\nf\nff\nff\n\f\n\f\nend")], "doc_id long, text string")  # letters f, and page breaks
+    assert outliers.text_statistics(lines, "doc_id", "text", []).first()["n_dup_lines"] == 2
     rng = random.Random(2)
     rows = [(i, prose(rng, rng.randint(80, 300)), "en", "a") for i in range(300)]
     rows += [(1000 + i, " ".join(f"{w}***" for w in prose(rng, 150).split()), "en", "a") for i in range(10)]
