@@ -4,9 +4,9 @@ Writers hide insults as ``1d10t``, ``s t u p i d`` or ``moooron``. Such spans ar
 treated as a noisy channel's output: each character could have been one or more
 letters, a separator or a repetition. A Viterbi search over that lattice picks the
 likeliest letters under a character trigram model, and the restored words are
-scored together with the plain ones. Spans without disguise have one path through
-the lattice, so only spans with a digit or symbol inside a word, letters spaced
-apart, or a letter three times in a row are decoded.
+scored together with the plain ones. Words that have one path through the lattice are
+not decoded; the others hold a doubled letter, a digit or symbol beside a letter, or a
+separator between letters. Letters spaced apart are decoded as one span.
 
 Training:
 
@@ -46,7 +46,11 @@ _kinds = np.zeros(256, dtype=np.uint8)
 _kinds[[*map(ord, LETTERS), *range(128, 256)]] = _LETTER
 _kinds[[ord(c) for c in STANDS_FOR if ord(c) < 128]] = _MARK
 _kinds[[ord(c) for c in SEPARATORS]] = _SEPARATOR
-_word = re.compile(rb"[^\x09-\x0d ]+")
+_mark = re.escape("".join(c for c in STANDS_FOR if ord(c) < 128)).encode()
+_any_mark, _doubled = re.compile(b"[%b]" % _mark), re.compile(rb"([^.\-_*])\1")
+_any_letter = rb"[a-z\x80-\xff]"
+_ambiguous = re.compile(
+    rb"([a-z]|[\xc3-\xdf][\x80-\xbf])\1|[%b]%b|%b(?:[%b]|\xe2\x82\xac|[.\-_*]+%b)" % (_mark, _any_letter, _any_letter, _mark, _any_letter))
 _spaced = re.compile(rb"[a-z0-9@$!](?:[ .\-_*]{1,2}[a-z0-9@$!](?![a-z0-9@$!]))+")
 _symbols = 28  # the letters, a gap, and everything else
 _letter_codes = np.full(256, 27, dtype=np.int64)
@@ -76,27 +80,22 @@ def trigram_counts(texts: DataFrame) -> np.ndarray:
     return counts.reshape((_symbols,) * 3)
 
 
-def disguised_spans(low: bytes) -> list[bytes]:
-    """Spans of a lower-case text whose spelling may hide other letters."""
+def ambiguous_part(word: bytes) -> bytes:
+    """A lower-case word without the punctuation around it, or nothing if its spelling hides no other letters."""
+    word = word.rstrip(b"!|(.,;:?)&%#*").lstrip(b"(|+")
+    return word if _ambiguous.search(word) else b""
+
+
+def spaced_spans(low: bytes) -> list[bytes]:
+    """Spans of a lower-case text with three or more single letters, one or two separators apart."""
     kinds = _kinds[np.frombuffer(low, dtype=np.uint8)]
     if len(kinds) < 3:
         return []
-    data = np.frombuffer(low, dtype=np.uint8)
-    letter = kinds == _LETTER
-    thrice = letter[2:] & (data[2:] == data[1:-1]) & (data[1:-1] == data[:-2])
-    inside = (kinds[:-1] == _MARK) & letter[1:]
-    alone = np.concatenate(([True], kinds[:-1] == _SEPARATOR)) & np.concatenate((kinds[1:] == _SEPARATOR, [True])) & (
-        letter | (kinds == _MARK))
-    apart = alone[4:] & alone[2:-2] & alone[:-4]
+    apart = kinds == _SEPARATOR
+    alone = np.flatnonzero(((kinds == _LETTER) | (kinds == _MARK)) & np.append(True, apart[:-1]) & np.append(apart[1:], True))
+    near = np.diff(alone) <= 3
     found, done = [], -1
-    for at in np.union1d(np.flatnonzero(thrice), np.flatnonzero(inside)):
-        if at >= done:
-            begin = max(low.rfind(c, 0, at) for c in (b" ", b"\n", b"\t", b"\r")) + 1
-            span = _word.match(low, begin)
-            done = span.end()
-            found.append(span[0].rstrip(b"!|+(.,;:?)&%#*").lstrip(b"(|+"))
-    done = -1
-    for at in np.flatnonzero(apart):
+    for at in alone[:-2][near[:-1] & near[1:]] if len(alone) > 2 else []:
         if at >= done and (span := _spaced.match(low, at)):
             done = span.end()
             found.append(span[0])
@@ -120,7 +119,7 @@ class Scorer:
     """A model made ready for one task."""
 
     def __init__(self, model: ToxicityModel):
-        self.model, self.restored = model, {}
+        self.model, self.restored, self.words = model, {}, {}
         self.costs = model.trigram_costs.tolist()
         self.lexicon = ahocorasick.Automaton()
         for entry, weight in model.evidence.items():
@@ -137,12 +136,24 @@ class Scorer:
             self.restored[span] = self._decode(span.decode("utf-8", "replace"))
         return self.restored[span]
 
-    def _decode(self, span: str) -> str:
+    def restore_word(self, word: bytes) -> str:
+        """The likeliest letters behind a word, or nothing if they are the word's own."""
+        if len(self.words) > 1_000_000:
+            self.words.clear()
+        part = ambiguous_part(word)
+        text = part.decode("utf-8", "replace")
+        found = [self._decode(text)] if part else []
+        if _doubled.search(part) and _any_mark.search(part):  # doubled characters may be meant, as in "a$$"
+            found.append(self._decode(text, repeats=False))
+        self.words[word] = restored = " ".join(x for x in dict.fromkeys(found) if x != text)
+        return restored
+
+    def _decode(self, span: str, repeats: bool = True) -> str:
         spaced = any(c in SEPARATORS for c in span)
         states = {(26, 26): (0.0, None)}  # the last two letters -> cost, chain of letters
         before = ""
         for c in span:
-            nothing = 0.1 if spaced and c in SEPARATORS else 0.4 if c == before else None
+            nothing = 0.1 if spaced and c in SEPARATORS else 0.4 if repeats and c == before else None
             letters = [(x, 0.7) for x in STANDS_FOR.get(c, "")] or [(" ", 1.0) if c in SEPARATORS else (c, 0.0)]
             following: dict[tuple[int, int], tuple[float, tuple | None]] = {}
             for (a, b), (cost, chain) in states.items():
@@ -169,7 +180,9 @@ class Scorer:
     def plain(self, text: str) -> bytes:
         """The text in lower case with single-byte non-letters as gaps, then its restored spans."""
         low = text.lower().encode("utf-8", "replace")
-        restored = " ".join(map(self.restore, disguised_spans(low))).encode()
+        known = self.words
+        found = [r for w in low.split() if (r := known[w] if w in known else self.restore_word(w))]
+        restored = " ".join([*found, *map(self.restore, spaced_spans(low))]).encode()
         return b" %b %b " % (low.translate(_to_gaps), restored.translate(_to_gaps))
 
     def features(self, text: str) -> tuple[float, float]:

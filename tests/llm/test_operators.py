@@ -195,7 +195,8 @@ def test_held_out_accuracy(spark, data_dir, kind):
         model = toxicity.fit_toxicity(docs, labels.where(~held))
         scored, label = toxicity.score_toxicity(docs, model), "toxic"
         scorer = toxicity.Scorer(model)
-        for disguised in ("such an 1d10t he is", "what a s t u p i d thing", "moooron", "p@thet1c"):  # made up for the test
+        for disguised in ("such an 1d10t he is", "what a s t u p i d thing", "moooron", "p@thet1c",
+                          "how stuupid", "an idio7", "so stu-pid", "s  t  u  p  i  d"):  # made up for the test
             assert scorer.score(disguised) > 0.3 > scorer.score("a plain sentence")
     else:
         scored, label = quality_compression.score_quality(docs, quality_compression.fit_quality(docs, labels.where(~held))), "quality"
@@ -203,6 +204,12 @@ def test_held_out_accuracy(spark, data_dir, kind):
     assert np.mean([r[0] for r in rows]) > 0.95
 
 
+def test_doubled_marks_are_restored_with_and_without_repeats():
+    scorer = toxicity.Scorer(toxicity.ToxicityModel(np.ones((28, 28, 28)), {}))
+    assert scorer.restore_word(b"a$$").split() == ["as", "ass"]
+    assert scorer.restore_word(b"plain") == ""
+
+
 def test_models_without_labels(spark, docs):
     none = spark.createDataFrame([], "doc_id long, toxic int, quality int")
     assert {r[0] for r in toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, none)).select("score").collect()} == {0.5}
