@@ -215,8 +215,7 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1.0) -> list[float
     return w.tolist()
 
 
-def _lexicon(examples: DataFrame, draft: ToxicityModel, max_entries: int,
-             min_documents: int, min_share: float) -> dict[str, float]:
+def _lexicon(examples: DataFrame, draft: ToxicityModel, max_entries: int, min_documents: int) -> dict[str, float]:
     """Words and word beginnings that speak for toxicity, with their log odds less one standard error."""
 
     def entries(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -243,7 +242,7 @@ def _lexicon(examples: DataFrame, draft: ToxicityModel, max_entries: int,
     odds = F.log((F.col("toxic") + 0.5) / total["toxic"]) - F.log((F.col("other") + 0.5) / total["other"])
     error = F.sqrt(1 / (F.col("toxic") + 0.5) + 1 / (F.col("other") + 0.5))
     best = counts.where("entry != ''").withColumn("odds", odds - error).where(
-        (F.col("odds") > 2.5) & (F.col("toxic") >= min_share * total["toxic"])).orderBy(
+        F.col("odds") > 2.5).orderBy(
         (F.col("odds") * F.col("toxic")).desc(), "entry").limit(max_entries)
     return {r["entry"]: r["odds"] for r in best.collect()}
 
@@ -257,14 +256,13 @@ def fit_toxicity(
     max_labelled: int = 20_000,
     max_entries: int = 20_000,
     min_documents: int = 3,
-    min_share: float = 0.007,
 ) -> ToxicityModel:
     """Learn the character model from ``corpus`` and the rest from ``labels``.
 
     At most ``max_labelled`` labelled documents are read, chosen by a hash of their
     id: two thirds give the lexicon, one third the calibration. Near copies among them
     count once. An entry of the lexicon occurs in at least ``min_documents`` toxic
-    documents and in ``min_share`` of them. Without labels of both kinds every text scores 0.5.
+    documents. Without labels of both kinds every text scores 0.5.
     """
     texts = corpus.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     counts = trigram_counts(texts)
@@ -289,7 +287,7 @@ def fit_toxicity(
     smoothed = counts + 0.5 * counts.sum(axis=(0, 1)) / max(1.0, counts.sum()) + 1e-3
     corpus_odds = smoothed / smoothed.sum(axis=2, keepdims=True)
     draft = ToxicityModel(-np.log(corpus_odds), {})
-    evidence = _lexicon(examples.where(half < 2), draft, max_entries, min_documents, min_share)
+    evidence = _lexicon(examples.where(half < 2), draft, max_entries, min_documents)
 
     # disguised words are likelier to be in the lexicon than in the corpus at large
     hidden = np.full((_symbols,) * 3, 1e-3)

@@ -210,6 +210,13 @@ def test_doubled_marks_are_restored_with_and_without_repeats():
     assert scorer.restore_word(b"plain") == ""
 
 
+def test_rare_insults_are_learned(spark):
+    rng = random.Random(4)  # the insults are made up for the test
+    rows = [(i, f"{prose(rng, 8)} {'zorvelt' if i < 12 else 'grumbok' if i < 2000 else 'gentle'}", int(i < 2000)) for i in range(12_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    assert {" zorvelt ", " grumbok "} <= set(toxicity.fit_toxicity(docs, docs).evidence)
+
+
 def test_models_without_labels(spark, docs):
     none = spark.createDataFrame([], "doc_id long, toxic int, quality int")
     assert {r[0] for r in toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, none)).select("score").collect()} == {0.5}
