@@ -1,7 +1,8 @@
 """Find leaked credentials in texts, with a random forest to tell them from lookalikes.
 
-Any long run of key-like characters with a digit in it is a candidate: tokens, but
-also card numbers, checksums and e-mail addresses. A forest trained on labelled
+Any long run of key-like characters is a candidate: tokens, but also card numbers,
+checksums and e-mail addresses. Shorter runs are candidates where a value is expected:
+after an assignment or a word such as "password". A forest trained on labelled
 findings sorts them by the candidate's length, how often its characters change kind,
 how much of it are dictionary words, the path it was found under, and the words
 around it.
@@ -23,6 +24,10 @@ from pyspark.sql import functions as F
 from ordermart.llm.storage import only_ids, stored
 
 CANDIDATE = r"[A-Za-z0-9+/_=.@-]{16,}"
+#: A value after an assignment in the same word, and one that is the whole word but for quotes and stops.
+ASSIGNED_VALUE = r"[=:][\x22\x27\x60]*([^\s\x22\x27\x60,;=:/<>(){}\[\]][^\s\x22\x27\x60,;<>(){}\[\]]{3,})"
+WHOLE_VALUE = r"^[\x22\x27\x60(]*([^\s\x22\x27\x60,;<>(){}\[\]]{4,}?)[\x22\x27\x60),;.]*$"
+ANNOUNCES = r"(?i)([=:]|(password|passwd|passphrase|passcode|pwd|secret|token|credentials?|key)[\x22\x27\x60]?)$"
 TEST_PATH = r"(?i)(^|[/_.-])(tests?|examples?|samples?|mocks?|fixtures?|docs?|vendor|node_modules)([/_.-]|$)"
 NEIGHBOURS = 3
 NUMERIC = ("length", "changes", "digits", "capitals", "distinct", "dictionary", "depth", "test_path", "quoted", "assigned")
@@ -32,16 +37,22 @@ def find_candidates(docs: DataFrame, id_column: str, text_column: str, path_colu
     """Candidates with their context: ``id, at`` (word number), ``candidate, path, before, after, token``."""
     path = F.col(path_column).cast("string") if path_column else F.lit(None).cast("string")
     words = docs.select(F.col(id_column).alias("id"), path.alias("path"), F.split(text_column, r"\s+").alias("words"))
+    # "is" or "was" may stand between the name and its value
     hits = F.expr(
-        "filter(transform(words, (w, i) -> if(length(w) >= 16, named_struct('at', i, 'token', w), null)),"
-        f" x -> x.token rlike '[0-9]' AND x.token rlike r'{CANDIDATE}')")
+        "filter(transform(words, (w, i) -> named_struct('at', i, 'token', w, 'announced', length(w) >= 4 AND i > 0 AND ("
+        f"words[i - 1] rlike r'{ANNOUNCES}' OR (words[i - 1] IN ('is', 'was') AND i > 1 AND get(words, i - 2) rlike r'{ANNOUNCES}')))),"
+        f" x -> x.announced OR (length(x.token) >= 16 AND x.token rlike r'{CANDIDATE}') OR x.token rlike r'{ASSIGNED_VALUE}')")
     found = words.select("id", "path", "words", F.explode(hits).alias("hit"))
     around = found.select(
-        "id", "path", F.col("hit.at").alias("at"), F.col("hit.token").alias("token"),
+        "id", "path", F.col("hit.at").alias("at"), F.col("hit.token").alias("token"), F.col("hit.announced").alias("announced"),
         F.expr(f"slice(words, greatest(hit.at - {NEIGHBOURS}, 0) + 1, least(hit.at, {NEIGHBOURS}))").alias("before"),
         F.expr(f"slice(words, hit.at + 2, {NEIGHBOURS})").alias("after"))
-    each = around.withColumn("candidate", F.explode(F.array_distinct(F.regexp_extract_all("token", F.lit(f"({CANDIDATE})")))))
-    return each.where(F.col("candidate").rlike("[0-9]"))
+    runs = around.withColumn("long", F.regexp_extract_all("token", F.lit(f"({CANDIDATE})"))).withColumn("short", F.concat(
+        F.regexp_extract_all("token", F.lit(ASSIGNED_VALUE)),
+        F.when(F.col("announced"), F.regexp_extract_all("token", F.lit(WHOLE_VALUE))).otherwise(F.array().cast("array<string>"))))
+    each = runs.withColumn("candidate", F.explode(F.array_distinct(F.expr(
+        "concat(long, filter(short, s -> NOT exists(long, l -> contains(l, s) OR contains(s, l))))")))).drop("announced", "long", "short")
+    return each.where(F.col("candidate").rlike("[A-Za-z0-9]"))
 
 
 def _share(pattern: str) -> Column:

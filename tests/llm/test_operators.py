@@ -233,6 +233,13 @@ def test_secrets_are_told_from_lookalikes(spark):
     assert len(scanned) == 200 and all(r["is_secret"] == bool(r["id"] % 2) for r in scanned)
 
 
+def test_short_and_digitless_secrets_are_candidates(spark):
+    texts = ["password is hunter2. ok", "pwd=s3cr3t!", "the token 'qWxZpL' now", "use AKQZWJXPLMVBTRNCYHDG here", "a plain text, ----------------"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")  # the credentials are made up for the test
+    found = {(r["id"], r["candidate"]) for r in secret_scan.find_candidates(docs, "doc_id", "text", None).collect()}
+    assert found == {(0, "hunter2"), (1, "s3cr3t!"), (2, "qWxZpL"), (3, "AKQZWJXPLMVBTRNCYHDG")}
+
+
 def test_empty_tables(spark, docs):
     empty = docs.where("doc_id < 0")
     benchmark = spark.createDataFrame([], "item_id long, text string")
