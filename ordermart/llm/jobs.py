@@ -10,12 +10,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.llm import (
+    byte_tokens,
     decontamination,
     line_dedup,
     near_duplicates,
     outliers,
     packing,
+    prefix_trie,
     quality_compression,
+    ranked_search,
     sharding,
     substring_dedup,
     toxicity,
@@ -100,3 +103,30 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Pairs of documents and benchmark items they contain, verbatim or with other values."""
     found = decontamination.benchmark_matches(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
     return found.withColumnsRenamed({"id": "doc_id", "item": "item_id"})
+
+
+def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    found = ranked_search.search_documents(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"), k=50)
+    return found.select(F.col("query").alias("item_id"), "rank", F.col("id").alias("doc_id"), "score")
+
+
+def token_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Encode every document, decode the ids again, and give hashes of both."""
+    encoded = byte_tokens.encode_texts(read_table(spark, root, "documents").select("doc_id", "text"), rank_file())
+    decoded = byte_tokens.decode_texts(encoded, rank_file())
+    return decoded.select(
+        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def shared_prefixes(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """One row per distinct beginning of the given conversations, named by the smallest conversation
+    that has it, with what sharing it saves and a hash of the conversations that end there."""
+    trie = prefix_trie.build_prefix_trie(turns, conversations)
+    ended = trie.nodes.join(prefix_trie.end_digests(trie.ends), "node", "left")
+    return ended.select(
+        F.col("first_id").alias("conv_id"), F.col("depth").cast("long").alias("depth"),
+        F.col("parent_first_id").alias("parent_conv_id"), "n_convs", "n_children", "n_leaves", "saved_tokens",
+        F.coalesce("ends_sha256", F.sha2(F.lit("").cast("binary"), 256)).alias("ends_sha256"))
