@@ -528,7 +528,6 @@ def fact_items_partitioned_write(spark: SparkSession, root: str) -> DataFrame:
     path = fresh_dir(spark, "fact_items_by_month")
     _files.write_partitioned(
         Cleaned(spark, root).fact_order_items(), path, ["purchase_year", "purchase_month"],
-        spread_keys=["order_id", "order_item_id", "product_id", "seller_id"],
     )
     back = spark.read.parquet(path)
     return back.groupBy(
