@@ -33,8 +33,8 @@ from ordermart.llm.packing import SPLIT_PATTERN
 
 NEVER = 1 << 60  # a rank above all others
 START = -1  # stands before the first token
-MAX_MOVES = 250_000  # moves kept by one transducer, about 250 MB
-MAX_WORDS = 400_000  # encoded words kept beside them, about 100 MB
+MAX_MOVES = 100_000  # moves kept by one transducer, about 100 MB; as many token pairs and single steps
+MAX_WORDS = 150_000  # encoded words kept beside them, about 40 MB
 DECODED_TOKENS = 65_536  # tokens decoded at a time
 
 State = tuple[tuple[tuple[int, ...], bytes], ...]
@@ -48,7 +48,7 @@ class Transducer:
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.begins = {token[:n] for token in ranks for n in range(1, len(token))}
         self.parts = functools.cache(self._parts)
-        self.fits = functools.cache(self._fits)
+        self.fits = functools.lru_cache(MAX_MOVES)(self._fits)
         self.grown: dict[tuple[int, bytes, int], tuple[int | None, bytes | None]] = {}
         self.words: dict[str, tuple[int, ...]] = {}
         self.forget()
@@ -168,11 +168,21 @@ class Transducer:
         return ids
 
 
+def read_ranks(rank_file: str) -> dict[bytes, int]:
+    with open(rank_file, "rb") as lines:
+        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+
+
 @functools.lru_cache(maxsize=2)
 def load_transducer(rank_file: str) -> Transducer:
     """The transducer of a rank file, once per Python process."""
-    with open(rank_file, "rb") as lines:
-        return Transducer({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)})
+    return Transducer(read_ranks(rank_file))
+
+
+@functools.lru_cache(maxsize=2)
+def load_tokens(rank_file: str) -> dict[int, bytes]:
+    """The bytes of each token of a rank file, once per Python process."""
+    return {rank: token for token, rank in read_ranks(rank_file).items()}
 
 
 def decode_stream(tokens: dict[int, bytes], blocks: Iterable[Iterable[int]]) -> Iterator[str]:
@@ -218,7 +228,7 @@ def decode_texts(encoded: DataFrame, rank_file: str, ids_column: str = "token_id
     An id outside the vocabulary is an error.
     """
     def decode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokens = load_transducer(rank_file).tokens
+        tokens = load_tokens(rank_file)
         for arrays in columns:
             texts = []
             for ids in arrays:

@@ -19,6 +19,7 @@ from ordermart.llm import (
     prefix_trie,
     quality_compression,
     ranked_search,
+    secret_scan,
     sharding,
     substring_dedup,
     toxicity,
@@ -105,6 +106,11 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     return found.withColumnsRenamed({"id": "doc_id", "item": "item_id"})
 
 
+def leaked_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Strings in all documents that look like credentials, with the probability that they are."""
+    return secret_scan.scan_secrets(read_table(spark, root, "documents"), path_column="source").withColumnRenamed("id", "doc_id")
+
+
 def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
     """The 50 documents that match each benchmark item best."""
     found = ranked_search.search_documents(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"), k=50)

@@ -8,8 +8,12 @@ how much of it are dictionary words, the path it was found under, and the words
 around it.
 
 The scan is made of DataFrame expressions and Spark ML, with no Python on executors.
-The dictionary is the corpus itself, but only words that occur inside a candidate are
-counted, so the count stays small.
+The dictionary is the corpus itself: words that make up a millionth of it or more, so
+there are a million of them at most.
+
+Where no reviewed findings exist, ``made_up_findings`` writes credentials of several
+public formats, and things that look like them, into texts of the corpus. Their labels
+come from how they were made, not from what they look like.
 """
 
 from __future__ import annotations
@@ -21,7 +25,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.llm.storage import only_ids, stored
+from ordermart.llm.storage import stored
 
 CANDIDATE = r"[A-Za-z0-9+/_=.@-]{16,}"
 #: A value after an assignment in the same word, and one that is the whole word but for quotes and stops.
@@ -59,22 +63,23 @@ def _share(pattern: str) -> Column:
     return F.length(F.regexp_replace("candidate", pattern, "")) / F.length("candidate")
 
 
-def _known_words(candidates: DataFrame, docs: DataFrame, text_column: str, min_count: int) -> DataFrame:
-    """The words inside candidates that the corpus also uses on their own."""
-    parts = stored(candidates.select(F.explode(F.expr(
-        "regexp_extract_all(lower(candidate), '([a-z]{3,})')")).alias("id")).distinct(), "candidate-parts")
+def corpus_dictionary(docs: DataFrame, text_column: str = "text", min_share: float = 1e-6) -> DataFrame:
+    """The lower-case words that occur twice or more and make up ``min_share`` of all words, at most
+    1 / ``min_share`` of them."""
     words = docs.select(F.explode(F.split(F.lower(text_column), r"[^\p{L}\p{N}]+")).alias("word")).where("length(word) >= 3")
-    counted = only_ids(words, "word", parts).groupBy("word").count()
-    return counted.where(F.col("count") >= min_count).select("word")
-
-
-def with_features(candidates: DataFrame, docs: DataFrame, text_column: str, min_word_count: int = 20) -> DataFrame:
-    """Add the forest's inputs to candidates; ``docs`` supplies the dictionary."""
-    known = stored(_known_words(candidates, docs, text_column, min_word_count), "dictionary")
-    keys = candidates.select("candidate").distinct()
-    parts = keys.select("candidate", F.explode(F.expr("regexp_extract_all(lower(candidate), '([a-z]{3,})')")).alias("word"))
-    covered = parts.join(known, "word").groupBy("candidate").agg(F.sum(F.length("word")).alias("_covered"))
-    frame = candidates.join(covered, "candidate", "left")
+    counted = stored(words.groupBy("word").count(), "word-counts")
+    total = counted.agg(F.sum("count")).first()[0] or 0
+    return stored(counted.where((F.col("count") >= 2) & (F.col("count") >= min_share * total)).select("word"), "dictionary")
+
+
+def with_features(candidates: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Add the forest's inputs to candidates."""
+    numbered = stored(candidates.withColumn("_row", F.monotonically_increasing_id()), "numbered-candidates")
+    parts = numbered.select("_row", *candidates.columns, F.explode_outer(F.expr(
+        "regexp_extract_all(lower(candidate), '([a-z]{3,})')")).alias("word"))
+    covered = F.sum(F.when(F.col("_known"), F.length("word")).otherwise(0)).alias("_covered")
+    known = F.broadcast(dictionary.withColumn("_known", F.lit(True)))  # its size is bounded by its share
+    frame = parts.join(known, "word", "left").groupBy("_row", *candidates.columns).agg(covered)
     kinds = F.translate("candidate", "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789", "a" * 26 + "A" * 26 + "0" * 10)
     runs = F.length(F.regexp_replace(kinds, r"(.)\1+", "$1"))
     path = F.coalesce("path", F.lit(""))
@@ -84,7 +89,7 @@ def with_features(candidates: DataFrame, docs: DataFrame, text_column: str, min_
         "digits": _share("[^0-9]"),
         "capitals": _share("[^A-Z]"),
         "distinct": F.size(F.array_distinct(F.split("candidate", ""))) / F.length("candidate"),
-        "dictionary": F.coalesce("_covered", F.lit(0)) / F.length("candidate"),
+        "dictionary": F.col("_covered") / F.length("candidate"),
         "depth": F.size(F.split(path, "/")),
         "test_path": path.rlike(TEST_PATH).cast("int"),
         "quoted": F.col("token").rlike("[\"'`]").cast("int"),
@@ -96,11 +101,68 @@ def with_features(candidates: DataFrame, docs: DataFrame, text_column: str, min_
     return frame.withColumn("neighbours", F.concat(F.expr(clean.format("before")), F.expr(clean.format("after"))))
 
 
-def fit_forest(labelled: DataFrame, label_column: str = "label", max_findings: int = 20_000, trees: int = 40, seed: int = 7) -> PipelineModel:
+#: Sentences with a made-up value: whether it is a credential, the words before it, the value, what follows.
+#: ``h`` is a text of 64 random hexadecimal digits, ``m`` one of random letters and digits, ``w`` and ``v`` are words of the text.
+EXAMPLES = (
+    (1, 'token = "', "substring(h, 1, 40)", '"'),
+    (1, "api_key=", "substring(m, 1, 32)", ""),
+    (1, 'secret = "', "substring(h, 1, 32)", '"'),
+    (1, "key '", "h", "'"),
+    (1, "the secret is ", "concat('sk_', substring(m, 1, 24))", "."),
+    (1, "aws key ", "concat('AK', upper(translate(substring(h, 1, 18), '0123456789', 'ghijklmnop')))", ""),
+    (1, "password: ", "concat(substring(m, 1, 6), '!', substring(m, 7, 4))", ""),
+    (1, "with credentials '", "base64(unhex(h))", "'"),
+    (1, "passwd = ", "concat(initcap(w), substring(m, 1, 3), '#')", ";"),
+    (0, "card ", "translate(substring(h, 1, 16), 'abcdef', '123456')", ""),
+    (0, "write to ", "concat(w, '.', v, '@', v, 'mail.example.org')", " soon"),
+    (0, "see https://", "concat('www.', w, '.org/', v, '/', w)", "."),
+    (0, "the file sum is ", "substring(h, 1, 40)", " as listed"),
+    (0, "commit ", "substring(h, 1, 40)", " by"),
+    (0, "the ", "concat(initcap(w), v, w)", ""),
+    (0, "and ", "concat(v, w, v, w)", "."),
+    (0, "password ", "w", " and"),
+    (0, "name = ", "w", ","),
+    (0, "total: ", "concat(translate(substring(h, 1, 4), 'abcdef', '123456'), '.50')", ""),
+    (0, "call ", "concat('+49-', translate(substring(h, 1, 4), 'abcdef', '123456'), '-', translate(substring(h, 5, 8), 'abcdef', '123456'))", ""),
+)
+
+
+def made_up_findings(
+    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", path_column: str | None = None,
+    examples: tuple = EXAMPLES, max_texts: int = 8_000,
+) -> DataFrame:
+    """Labelled findings for training, one or more in each of up to ``max_texts`` texts, chosen by hash.
+
+    Every chosen text gets one of the ``examples``, behind its own last words. Texts without two words are not used.
+    """
+    path = F.col(path_column).cast("string") if path_column else F.lit(None).cast("string")
+    usable = docs.select(F.col(id_column).alias("id"), path.alias("path"), F.expr(
+        f"regexp_extract_all({text_column}, '(\\\\p{{L}}{{4,}})')").alias("words")).where("id IS NOT NULL AND size(words) >= 2")
+    chosen = usable.select("id", "path", "words", F.sha2(F.concat(F.lit("finding "), F.col("id").cast("string")), 256).alias("h")).orderBy(
+        "h").limit(max_texts)
+    parts = chosen.select("id", "path", "words", "h", F.translate(F.base64(F.unhex("h")), "+/=", "").alias("m"),
+                          F.lower(F.element_at("words", 1)).alias("w"), F.lower(F.element_at("words", -1)).alias("v"))
+    kinds = F.array(*[F.struct(F.lit(label).alias("label"), F.lit(before).alias("lead"), F.expr(value).alias("value"), F.lit(after).alias("tail"))
+                      for label, before, value, after in examples])
+    written = parts.withColumn("made", F.element_at(kinds, (F.pmod(F.xxhash64("h"), F.lit(len(examples))) + 1).cast("int")))
+    texts = stored(written.select("id", "path", "made.label", "made.value", F.concat(
+        F.array_join(F.expr("slice(words, greatest(size(words) - 4, 1), 5)"), " "), F.lit(" "),
+        "made.lead", "made.value", "made.tail", F.lit(" "), F.array_join(F.slice("words", 1, 3), " ")).alias("text")), "made-up-findings")
+    found = find_candidates(texts, "id", "text", "path")
+    labels = texts.select("id", "label", "value")
+    return found.join(labels, "id").where("contains(value, candidate) OR contains(candidate, value)").drop("value")
+
+
+def fit_forest(
+    labelled: DataFrame, label_column: str = "label", max_findings: int = 20_000, trees: int = 40, seed: int = 7,
+) -> PipelineModel | None:
     """Train on labelled candidates that carry features; at most ``max_findings`` of
-    them, chosen by hash. Labels are 1 for a real credential, 0 for a false alarm."""
+    them, chosen by hash. Labels are 1 for a real credential, 0 for a false alarm.
+    Without findings of both kinds there is no model."""
     rows = labelled.where(F.col(label_column).isin(0, 1)).withColumn("label", F.col(label_column).cast("double"))
     sample = stored(rows.orderBy(F.xxhash64("candidate", "id", "at")).limit(max_findings).select("label", "neighbours", *NUMERIC), "findings")
+    if sample.select("label").distinct().count() < 2:
+        return None
     return Pipeline(stages=[
         HashingTF(inputCol="neighbours", outputCol="words", numFeatures=256, binary=True),
         VectorAssembler(inputCols=[*NUMERIC, "words"], outputCol="features"),
@@ -110,7 +172,7 @@ def fit_forest(labelled: DataFrame, label_column: str = "label", max_findings: i
 
 def scan_secrets(
     docs: DataFrame,
-    labelled: DataFrame,
+    labelled: DataFrame | None = None,
     id_column: str = "doc_id",
     text_column: str = "text",
     path_column: str | None = None,
@@ -119,12 +181,19 @@ def scan_secrets(
     """Every candidate in ``docs`` with its probability of being a credential.
 
     ``labelled`` holds reviewed findings as ``find_candidates`` returns them, with a
-    ``label``. Columns: ``id, at, candidate, score, is_secret``; ``at`` is the number of
-    the word. Null and empty texts have no candidates, repeated rows are scanned once
-    each, and a null path counts as an unknown one. ``labelled`` needs both labels.
+    ``label``; without it, made-up ones are used. Columns: ``id, at, candidate, score,
+    is_secret``; ``at`` is the number of the word. Null and empty texts have no
+    candidates, repeated rows are scanned once each, and a null path counts as an
+    unknown one. If the labels are all of one kind, or there are none, nothing can be
+    ruled out: every candidate counts as a secret and its score is null.
     """
-    found = stored(find_candidates(docs, id_column, text_column, path_column), "candidates")
-    model = fit_forest(with_features(labelled, docs, text_column))
-    scored = model.transform(with_features(found, docs, text_column))
+    dictionary = corpus_dictionary(docs, text_column)
+    if labelled is None:
+        labelled = made_up_findings(docs, id_column, text_column, path_column)
+    model = fit_forest(with_features(labelled, dictionary))
+    found = find_candidates(docs, id_column, text_column, path_column)
+    if model is None:
+        return found.select("id", "at", "candidate", F.lit(None).cast("double").alias("score"), F.lit(True).alias("is_secret"))
+    scored = model.transform(with_features(found, dictionary))
     score = vector_to_array("probability")[1]
     return scored.select("id", "at", "candidate", score.alias("score"), (score >= threshold).alias("is_secret"))

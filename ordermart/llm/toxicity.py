@@ -114,6 +114,11 @@ class ToxicityModel:
     evidence: dict[str, float]
     weights: list[float] = field(default_factory=lambda: [0.0, 0.0, 0.0])
 
+    @property
+    def is_fitted(self) -> bool:
+        """False if there were too few labels of one kind to tell texts apart; all scores are then 0.5."""
+        return any(self.weights)
+
 
 class Scorer:
     """A model made ready for one task."""
