@@ -19,8 +19,14 @@ from ordermart.llm.storage import only_ids, stored
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents whose deobfuscated text scores as toxic, by a model fitted to the labels."""
+    """Drop documents whose deobfuscated text scores as toxic, by a model fitted to the labels.
+
+    Null texts count as empty ones. If the labels cannot teach a model, because there are
+    none or only of one kind, every document stays.
+    """
     model = toxicity.fit_toxicity(docs, read_table(spark, root, "labels"))
+    if not model.is_fitted:
+        return docs
     scored = toxicity.score_toxicity(docs, model, score_column="_toxicity")
     return scored.where(F.col("_toxicity") < ACCEPT).select(*docs.columns)
 
