@@ -16,6 +16,8 @@ from ordermart.plans import approx as _approx
 from ordermart.plans import build as _build
 from ordermart.plans import audit as _audit
 from ordermart.plans import entities, facts
+from ordermart.plans import entry_table as _entries
+from ordermart.plans import history as _history
 from ordermart.plans import intake as _intake
 from ordermart.plans import models as _models
 from ordermart.plans import reports as _reports
@@ -362,6 +364,25 @@ def raw_input_audit(spark: SparkSession, root: str) -> DataFrame:
     return _audit.raw_input_audit({t: raw[t] for t, *_ in _audit.AUDIT_RULES})
 
 
+def raw_row_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Raw rows that cleaning drops or cannot fully read, stored with reasons and original values."""
+    raw, path = RawTables(spark, root), fresh_dir(spark, "quarantine")
+    _audit.quarantine({t: raw[t] for t, *_ in _audit.AUDIT_RULES}).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def customer_address_history(spark: SparkSession, root: str) -> DataFrame:
+    """Where each person lived when they bought, from when to when."""
+    c = Cleaned(spark, root)
+    return _history.customer_address_history(c.orders(), c.customers(keep_repeat=True))
+
+
+def late_delivery_handover(spark: SparkSession, root: str) -> DataFrame:
+    """Late orders, and the sellers that missed their shipping limit."""
+    c = Cleaned(spark, root)
+    return _reports.late_delivery_handover(c.fact_orders(keep_repeat=True), c.items())
+
+
 # Record intake ---------------------------------------------------------------
 
 
@@ -412,6 +433,29 @@ def record_intake_batch(spark: SparkSession, root: str) -> DataFrame:
     return table.select(*cols)
 
 
+def entry_table_build(spark: SparkSession, root: str) -> DataFrame:
+    """Build and store the wide table that order entry reads its columns and sellers from."""
+    c, table = Cleaned(spark, root), _entries.EntryTable(spark, fresh_dir(spark, "entry_table"))
+    table.replace(_entries.build_entry_table(c.items(), c.orders(), c.products(), c.payments(), c.reviews(), c.sellers()))
+    return table.read()
+
+
+def entry_table_weekly_intake(spark: SparkSession, root: str) -> DataFrame:
+    """Take submissions into the stored entry table week by week; sellers entered in one week are known in the next."""
+    raw, folder = RawTables(spark, root), fresh_dir(spark, "entry_table")
+    _entries.EntryTable(spark, folder).replace(raw.merged_entries)
+    _entries.take_in_by_week(spark, folder, raw.entry_submissions)
+    return _entries.EntryTable(spark, folder).read()
+
+
+def entry_csv_append(spark: SparkSession, root: str) -> DataFrame:
+    """Append all submissions to the entry table kept as CSV, and read the whole table back."""
+    path = fresh_dir(spark, "entry_csv")
+    _entries.create_entry_csv(RawTables(spark, root).merged_entries, path)
+    _entries.append_entry_csv(entry_intake_rows(spark, root), path)
+    return _entries.read_entry_csv(spark, path)
+
+
 def merged_csv_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     """Write the entry table as headered CSV and read it back with its types."""
     path = fresh_dir(spark, "entry_csv")

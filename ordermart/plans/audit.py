@@ -6,6 +6,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StringType
 
 from ordermart.functions.scalars import parse_money, parse_score, parse_time
 
@@ -58,3 +59,22 @@ def raw_input_audit(tables: dict[str, DataFrame]) -> DataFrame:
         for t, keys, rep, rule, cols in AUDIT_RULES
     ]
     return reduce(lambda a, b: a.unionByName(b), parts)
+
+
+def quarantine_table(df: DataFrame, table: str, keys: list[str], rule: str | None, rule_cols: list[str]) -> DataFrame:
+    """The rows of one table that lack a key or hold a cell that cannot be read, with the
+    broken rules and the original record. Repeated rows are repeated."""
+    broken = [F.when(_any([F.col(k).isNull() for k in keys]), F.lit("null_key"))]
+    if rule:
+        broken.insert(0, F.when(_unreadable(rule, rule_cols), F.lit(rule)))
+    cells = [c for f in df.schema.fields if isinstance(f.dataType, (StringType, IntegralType))
+             for c in (F.lit(f.name), F.col(f.name).cast("string"))]
+    point = [F.col(c) if c in df.columns else F.lit(None).cast("double").alias(c) for c in ("geolocation_lat", "geolocation_lng")]
+    return df.select(F.lit(table).alias("table_name"), F.array_compact(F.array(*broken)).alias("rules"),
+                     F.create_map(*cells).alias("record"), *point).where(F.size("rules") > 0)
+
+
+def quarantine(tables: dict[str, DataFrame]) -> DataFrame:
+    """All raw rows that cleaning drops or cannot fully read, to be repaired and landed again."""
+    parts = [quarantine_table(tables[t], t, keys, rule, cols) for t, keys, _, rule, cols in AUDIT_RULES]
+    return reduce(lambda a, b: a.unionByName(b), parts)

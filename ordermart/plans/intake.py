@@ -144,10 +144,11 @@ def autofill_seller(records: DataFrame, directory: DataFrame, id_col: str = "sub
 
 
 def intake_rows(records: DataFrame, table_schema: StructType, directory: DataFrame,
-                id_col: str = "submission_id") -> DataFrame:
+                id_col: str = "submission_id", keep_id: bool = False) -> DataFrame:
     """Records as new rows of the entry table: laid out in its column order,
     each field typed as that column (unknown fields by the name rule), seller
-    city and state filled from the directory, then ``_unparsed``.
+    city and state filled from the directory, then ``_unparsed``, and with ``keep_id``
+    the record's id.
 
     Works on a streaming ``records`` too: the directory join is stream-static.
     """
@@ -167,7 +168,7 @@ def intake_rows(records: DataFrame, table_schema: StructType, directory: DataFra
             "seller_state": F.when(known, F.col("_dir_state")).otherwise(F.col("seller_state")),
         }
     )
-    return filled.select(*table_cols, *extra, "_unparsed")
+    return filled.select(*table_cols, *extra, "_unparsed", *([id_col] if keep_id else []))
 
 
 def append_records(spark: SparkSession, table_path: str, new_rows: DataFrame) -> DataFrame:
@@ -182,14 +183,27 @@ def union_records(table: DataFrame, new_rows: DataFrame) -> DataFrame:
     """The table with ``new_rows`` added by column name: repeats are kept,
     columns the new rows lack are null, and new columns widen the table.
 
-    New rows that share a column with the table are cast to the table's type
-    first; text that the type cannot hold becomes null, so the union never fails.
+    New rows that share a column with the table take the table's type. A value that the
+    type cannot hold becomes null, so the union never fails, and if any column had to be
+    converted, ``_unparsed`` maps such columns to their text.
     """
-    types = dict(table.dtypes)
-    aligned = new_rows.select(
-        *[(F.col(c).try_cast(types[c]) if c in types else F.col(c)).alias(c) for c in new_rows.columns]
-    )
-    return table.unionByName(aligned, allowMissingColumns=True)
+    types = {f.name: f.dataType for f in table.schema.fields}
+    cells, unread = [], []
+    for field in new_rows.schema.fields:
+        cell, kind = F.col(field.name), types.get(field.name, field.dataType)
+        if field.name == "_unparsed":
+            continue
+        if kind != field.dataType:
+            value = _typed(cell, kind) if isinstance(field.dataType, StringType) else cell.try_cast(kind)
+            unread += [F.lit(field.name), F.when(value.isNull(), cell.cast("string"))]
+            cell = value
+        cells.append(cell.cast(kind).alias(field.name))
+    maps = [F.coalesce("_unparsed", F.create_map().cast("map<string,string>"))] if "_unparsed" in new_rows.columns else []
+    if unread:
+        maps.append(F.map_filter(F.create_map(*unread), lambda k, v: v.isNotNull()))
+    if maps:
+        cells.append(F.map_concat(*maps).alias("_unparsed"))
+    return table.unionByName(new_rows.select(*cells), allowMissingColumns=True)
 
 
 def entry_table_as_text(table: DataFrame) -> DataFrame:

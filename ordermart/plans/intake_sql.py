@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from ordermart.plans.entities_sql import strip_sql
+from ordermart.plans.entities_sql import over_cleaned, strip_sql
 from ordermart.plans.intake import type_for_name
 from ordermart.sources.tables import RAW_SCHEMAS
 from pyspark.sql.types import DoubleType, LongType
@@ -118,3 +118,22 @@ UNORDERED = {
     "record_intake_batch": RECORD_INTAKE_BATCH_SQL,
     "merged_csv_roundtrip": MERGED_CSV_ROUNDTRIP_SQL,
 }
+
+ENTRY_CSV_APPEND_SQL = (
+    "SELECT *, CAST(NULL AS VARCHAR) AS coupon_code, CAST(MAP {} AS MAP(VARCHAR, VARCHAR)) AS _unparsed "
+    f"FROM merged_entries UNION ALL ({INTAKE_ROWS_SQL})"
+)
+UNORDERED["entry_csv_append"] = ENTRY_CSV_APPEND_SQL
+
+ENTRY_TABLE_BUILD_SQL = over_cleaned("""
+SELECT i.order_id, CAST(i.order_item_id AS BIGINT) AS order_item_id, i.product_id, i.seller_id, s.seller_city, s.seller_state,
+  CASE WHEN regexp_full_match(s.seller_zip_code_prefix, '[0-9]+') THEN TRY_CAST(s.seller_zip_code_prefix AS BIGINT) END AS seller_zip_code_prefix,
+  CAST(i.price AS DOUBLE) AS price, CAST(i.freight_value AS DOUBLE) AS freight_value,
+  CASE WHEN len(p.payment_types) > 0 THEN array_to_string(p.payment_types, ',') END AS payment_type,
+  CAST(p.max_installments AS DOUBLE) AS payment_installments, CAST(p.total_payment_value AS DOUBLE) AS payment_value,
+  d.product_category_name, CAST(d.product_weight_g AS DOUBLE) AS product_weight_g, CAST(d.product_length_cm AS DOUBLE) AS product_length_cm,
+  o.order_status, strftime(o.order_purchase_timestamp, '%Y-%m-%d %H:%M:%S') AS order_purchase_timestamp,
+  CAST(r.review_score AS DOUBLE) AS review_score
+FROM clean_order_items i LEFT JOIN clean_orders o USING (order_id) LEFT JOIN clean_payments p USING (order_id)
+LEFT JOIN clean_reviews r USING (order_id) LEFT JOIN clean_products d USING (product_id) LEFT JOIN clean_sellers s USING (seller_id)""")
+UNORDERED["entry_table_build"] = ENTRY_TABLE_BUILD_SQL

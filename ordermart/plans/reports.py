@@ -671,3 +671,23 @@ def category_price_bands(items: DataFrame, products: DataFrame) -> DataFrame:
         key, "lines", F.col("q1.price").alias("price_q1"), F.col("q2.price").alias("price_median"),
         F.col("q3.price").alias("price_q3"),
         *[((ends[b] - ends[b - 1]) / F.col("lines")).alias(f"share_band{b}") for b in (1, 2, 3, 4)])
+
+
+def late_delivery_handover(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """For each late order of the order fact: how late it was, when the carrier got it, how long
+    it was on its way, and the sellers that handed it over after their shipping limit.
+
+    ``late_sellers`` is null, not empty, where the handover time or every limit is unreadable.
+    """
+    limits = items.select("order_id", "seller_id", parse_time("shipping_limit_date").alias("due")).where("due IS NOT NULL")
+    by_order = limits.groupBy("order_id").agg(F.collect_set(F.struct("seller_id", "due")).alias("limits"))
+    late = orders.where("is_late_delivery").select(
+        "order_id", "order_delivered_customer_date", "order_estimated_delivery_date",
+        parse_time("order_delivered_carrier_date").alias("handed_over_at"))
+    missed = F.expr("sort_array(array_distinct(transform(filter(limits, l -> l.due < handed_over_at), l -> l.seller_id)))")
+    return late.join(by_order, "order_id", "left").select(
+        "order_id",
+        (seconds_between("order_estimated_delivery_date", "order_delivered_customer_date") / 3600).alias("hours_late"),
+        "handed_over_at",
+        (seconds_between("handed_over_at", "order_delivered_customer_date") / 3600).alias("transit_hours"),
+        F.when(F.col("handed_over_at").isNotNull(), missed).alias("late_sellers"))

@@ -368,3 +368,30 @@ SELECT r.customer_unique_id, r.order_id AS first_order_id, r.order_purchase_time
   coalesce(l.later_orders, 0) AS later_orders, l.later_mean_value
 FROM r LEFT JOIN po USING (order_id) LEFT JOIN l USING (customer_unique_id) WHERE r.rn = 1""")
 UNORDERED["customer_first_order_basket"] = CUSTOMER_FIRST_ORDER_BASKET_SQL
+
+CUSTOMER_ADDRESS_HISTORY_SQL = over_cleaned(f"""
+, o AS (SELECT c.customer_unique_id AS person, {pad_zip_sql('c.customer_zip_code_prefix')} AS zip, c.customer_city AS city,
+          c.customer_state AS state, o.order_purchase_timestamp AS bought_at, o.order_id
+        FROM clean_orders o JOIN clean_customers_keep_repeat c USING (customer_id)
+        WHERE c.customer_unique_id IS NOT NULL AND o.order_purchase_timestamp IS NOT NULL),
+n AS (SELECT *, row_number() OVER (PARTITION BY person ORDER BY bought_at, order_id) AS i FROM o),
+m AS (SELECT a.*, b.i IS NULL OR a.zip IS DISTINCT FROM b.zip AS moved FROM n a LEFT JOIN n b ON a.person = b.person AND a.i = b.i + 1),
+s AS (SELECT *, (SELECT count(*) FROM m e WHERE e.person = m.person AND e.i <= m.i AND e.moved) AS stay FROM m),
+g AS (SELECT person, stay, min(i) AS i, count(*) AS orders FROM s GROUP BY ALL)
+SELECT g.person AS customer_unique_id, CAST(g.stay AS INTEGER) AS stay, s.zip AS customer_zip_code_prefix, s.city AS customer_city,
+  s.state AS customer_state, s.bought_at AS valid_from,
+  lead(s.bought_at) OVER (PARTITION BY g.person ORDER BY g.stay) AS valid_to, g.orders
+FROM g JOIN s ON s.person = g.person AND s.i = g.i""")
+UNORDERED["customer_address_history"] = CUSTOMER_ADDRESS_HISTORY_SQL
+
+LATE_DELIVERY_HANDOVER_SQL = over_cleaned(f"""
+, f AS (SELECT order_id, order_delivered_customer_date AS delivered, order_estimated_delivery_date AS estimated,
+          {parse_time_sql('order_delivered_carrier_date')} AS handed_over_at
+        FROM fact_orders_keep_repeat WHERE is_late_delivery),
+l AS (SELECT order_id, seller_id, {parse_time_sql('shipping_limit_date')} AS due FROM clean_order_items),
+s AS (SELECT f.order_id, list_sort(coalesce(list(DISTINCT l.seller_id) FILTER (WHERE l.due < f.handed_over_at), [])) AS late_sellers
+      FROM f JOIN l USING (order_id) WHERE l.due IS NOT NULL AND f.handed_over_at IS NOT NULL GROUP BY 1)
+SELECT f.order_id, date_diff('second', estimated, delivered) / 3600.0 AS hours_late, f.handed_over_at,
+  date_diff('second', f.handed_over_at, delivered) / 3600.0 AS transit_hours, s.late_sellers
+FROM f LEFT JOIN s USING (order_id)""")
+UNORDERED["late_delivery_handover"] = LATE_DELIVERY_HANDOVER_SQL

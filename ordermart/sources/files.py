@@ -47,6 +47,22 @@ def read_csv_typed(
     return conform(renamed, schema, table)
 
 
+def read_csv_text(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read CSV that ``write_csv`` wrote, as text and by position. Rows shorter than
+    ``schema`` are null at their end. Every kind of line break inside a field survives,
+    because records end in a line feed alone."""
+    return (
+        spark.read.schema(schema)
+        .option("header", "true")
+        .option("enforceSchema", "true")
+        .option("escape", '"')
+        .option("nullValue", NULL_CELL)
+        .option("multiLine", "true")
+        .option("lineSep", "\n")
+        .csv(path)
+    )
+
+
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Headered CSV with doubled quotes. Text is kept as it is, with outer spaces and
     line breaks; nulls are empty fields and empty text is a quoted empty field. By default an existing ``path`` is an error,

@@ -32,7 +32,7 @@ def test_union_records_widens_and_keeps_repeats(spark):
     table = spark.createDataFrame([("a", 1.0), ("a", 1.0)], "k string, v double")
     new = spark.createDataFrame([("b", "2.5", "x")], "k string, v string, extra string")
     out = union_records(table, new)
-    assert out.columns == ["k", "v", "extra"]
+    assert out.columns == ["k", "v", "extra", "_unparsed"]
     assert sorted((r.k, r.v, r.extra) for r in out.collect()) == [("a", 1.0, None), ("a", 1.0, None), ("b", 2.5, "x")]
 
 

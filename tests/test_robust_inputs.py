@@ -54,6 +54,7 @@ def test_unreadable_cells_become_null(spark):
     table = spark.createDataFrame([("o", 1.5)], "order_id string, price double")
     both = union_records(table, spark.createDataFrame([("p", "12,5")], "order_id string, price string"))
     assert {r["order_id"]: r["price"] for r in both.collect()} == {"o": 1.5, "p": None}
+    assert {r["order_id"]: r["_unparsed"] for r in both.collect()} == {"o": None, "p": {"price": "12,5"}}
 
 
 def test_money_with_a_line_break_is_not_money(spark):
