@@ -39,7 +39,7 @@ def drop_boilerplate(
     min_pages: int = 10,
 ) -> DataFrame:
     """Remove boilerplate lines from every text; all rows and columns stay, and
-    ``lines_dropped`` is added.
+    ``lines_dropped`` is added, or replaced.
 
     A line is boilerplate if at least ``min_pages`` distinct pages of its site hold it
     and they are more than ``max_ratio`` of them. Outer spaces do not matter, and blank
@@ -55,7 +55,7 @@ def drop_boilerplate(
     joined = joined.withColumn("_kept", F.when(changed, kept))
     columns = [
         F.when(F.col("_kept").isNotNull(), F.array_join("_kept", "\n")).otherwise(docs[c]).alias(c) if c == text_column else docs[c]
-        for c in docs.columns
+        for c in docs.columns if c != "lines_dropped"
     ]
     dropped = F.when(F.col("_kept").isNotNull(), F.size(lines) - F.size("_kept")).otherwise(0).cast("long")
     return joined.select(*columns, dropped.alias("lines_dropped"))

@@ -163,4 +163,5 @@ def reject_outliers(
     columns = ["id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "distance"]
     rejected = counts.where(failed).withColumn("distance", F.lit(None).cast("double"))
     result = measured.select(columns).unionByName(rejected.select(columns))
-    return result.withColumn("kept", ~F.col("base_failed") & (F.col("distance") <= cutoff))
+    kept = ~F.col("base_failed") & (F.col("distance") <= cutoff)
+    return result.select(*columns[:-1], kept.alias("kept"), "distance")

@@ -7,7 +7,7 @@ residual capacity has the highest dot product with it.
 The packing itself is a small sequential step, so it never sees single rows. Groups
 are gathered into a fixed number of bundles by hash; only groups too large for a
 bundle are packed on their own, and there can be no more of those than the
-threshold allows. A group larger than a quarter of a shard is split by row.
+threshold allows. A group larger than a whole shard is split by row.
 """
 
 from __future__ import annotations
@@ -52,7 +52,8 @@ def place(vectors: np.ndarray, n_shards: int) -> np.ndarray:
 def assign_shards(rows: DataFrame, group: str, sizes: list[str], n_shards: int, id_column: str = "id") -> DataFrame:
     """Add ``shard`` (from 0) and ``slot`` (gapless from 0 in each shard).
 
-    ``group`` is a hash whose equal values belong together; ``sizes`` are non-negative
+    ``group`` is a hash whose equal values stay together, unless they outweigh a whole
+    shard; ``sizes`` are non-negative
     numbers to balance, the most important first, beside the number of rows. Shards
     depend on the rows alone, not on their order. Null sizes count as 0. Rows equal in
     every column may swap slots. An empty table stays empty.
@@ -74,7 +75,8 @@ def assign_shards(rows: DataFrame, group: str, sizes: list[str], n_shards: int,
 
     keys, vectors = [], []
     for g in large:
-        parts = int(np.ceil(g["_weight"] * n_shards * 4)) if g["_weight"] * n_shards > 0.25 else 1
+        # only a group that outweighs a whole shard is split; shards could not be near equal otherwise
+        parts = int(np.ceil(g["_weight"] * n_shards * 4)) if g["_weight"] * n_shards > 1 else 1
         for part in range(parts):
             keys.append((g["_group"], None, parts, part))
             vectors.append([float(g[n] or 0) / parts for n in names])

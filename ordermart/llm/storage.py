@@ -17,14 +17,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def only_ids(df: DataFrame, column: str, ids: DataFrame, keep: bool = True, broadcast_rows: int = 4_000_000) -> DataFrame:
+def only_ids(df: DataFrame, column: str, ids: DataFrame, keep: bool = True, broadcast_bytes: int = 64_000_000) -> DataFrame:
     """Rows of ``df`` whose ``column`` is among the distinct values in ``ids``, or,
     with ``keep`` false, the other rows (rows without a value among them).
 
-    ``ids`` has one column ``id`` and should be stored. Its rows are counted: up to
-    ``broadcast_rows`` of them are sent to every executor, so ``df`` (often whole
-    texts) is filtered where it is read; a longer list goes through a shuffled join.
+    ``ids`` has one column ``id`` and should be stored. Its size is measured: up to
+    ``broadcast_bytes`` are sent to every executor, so ``df`` (often whole texts) is
+    filtered where it is read; a longer list goes through a shuffled join.
     """
-    if ids.count() <= broadcast_rows:
+    size = ids.agg(F.sum(F.octet_length(F.col("id").cast("string")) + 16)).first()[0] or 0
+    if size <= broadcast_bytes:
         ids = F.broadcast(ids)
     return df.join(ids.withColumnRenamed("id", "_listed"), F.col(column) == F.col("_listed"), "left_semi" if keep else "left_anti")

@@ -120,6 +120,7 @@ def test_site_lines(spark):
     frame = spark.createDataFrame(pages, "source string, text string").withColumn("site", F.lit("clash"))
     left = line_dedup.drop_boilerplate(frame, max_ratio=0.5, min_pages=5)
     assert left.columns == ["source", "text", "site", "lines_dropped"]
+    assert line_dedup.drop_boilerplate(left).columns == left.columns
     found = {(r["source"], r["text"], r["lines_dropped"]) for r in left.collect()}
     assert found == {(s, f"story {i}\n" if i % 2 else f"story {i}", 2 if i % 2 else 1) for i, (s, _) in enumerate(pages[:40])} | {
         ("s0", None, 0), (None, "Menu", 0), ("s0", "", 0)}
@@ -223,6 +224,15 @@ def test_models_without_labels(spark, docs):
     assert {r[0] for r in quality_compression.score_quality(docs, quality_compression.fit_quality(docs, none)).select("score").collect()} == {0.5}
 
 
+def test_a_text_that_a_twentieth_of_all_rows_hold_stays_in_one_shard(spark):
+    rows = [(i, "the same text" if i % 20 == 0 else f"text {i} " * (i % 9)) for i in range(4000)]
+    sizes = sharding.text_sizes(spark.createDataFrame(rows, "doc_id long, text string"))
+    placed = sharding.assign_shards(sizes, "text_hash", ["bytes", "tokens"], 8).collect()
+    assert len({r["shard"] for r in placed if r["id"] % 20 == 0}) == 1
+    loads = [sum(r["bytes"] for r in placed if r["shard"] == s) for s in range(8)]
+    assert max(loads) < 1.02 * min(loads)
+
+
 def test_secrets_are_told_from_lookalikes(spark):
     rng = random.Random(3)  # credentials and numbers below are made up for the test
     rows = [(i, f'tari mo token = "{rng.getrandbits(160):040x}" len su' if i % 2 else f"tari card {rng.randrange(10**15, 10**16)} su") for i in range(200)]
