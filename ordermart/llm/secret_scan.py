@@ -133,21 +133,26 @@ def made_up_findings(
 ) -> DataFrame:
     """Labelled findings for training, one or more in each of up to ``max_texts`` texts, chosen by hash.
 
-    Every chosen text gets one of the ``examples``, behind its own last words. Texts without two words are not used.
+    Every chosen text gives one of the ``examples``, between its own last and first words. Texts without two words are not used.
     """
+    # about twice as many texts as needed, by hash, so that no task has to sort more than that
+    share = min(1.0, 2 * max_texts / max(docs.count(), 1))
+    picked = docs.where(F.pmod(F.xxhash64(F.lit("finding"), id_column), F.lit(1 << 30)) < int(share * (1 << 30)))
     path = F.col(path_column).cast("string") if path_column else F.lit(None).cast("string")
-    usable = docs.select(F.col(id_column).alias("id"), path.alias("path"), F.expr(
+    usable = picked.select(F.col(id_column).alias("id"), path.alias("path"), F.expr(
         f"regexp_extract_all({text_column}, '(\\\\p{{L}}{{4,}})')").alias("words")).where("id IS NOT NULL AND size(words) >= 2")
-    chosen = usable.select("id", "path", "words", F.sha2(F.concat(F.lit("finding "), F.col("id").cast("string")), 256).alias("h")).orderBy(
-        "h").limit(max_texts)
-    parts = chosen.select("id", "path", "words", "h", F.translate(F.base64(F.unhex("h")), "+/=", "").alias("m"),
-                          F.lower(F.element_at("words", 1)).alias("w"), F.lower(F.element_at("words", -1)).alias("v"))
+    chosen = usable.select(
+        "id", "path", F.sha2(F.concat(F.lit("finding "), F.col("id").cast("string")), 256).alias("h"),
+        F.lower(F.element_at("words", 1)).alias("w"), F.lower(F.element_at("words", -1)).alias("v"),
+        F.array_join(F.expr("slice(words, greatest(size(words) - 4, 1), 5)"), " ").alias("last"),
+        F.array_join(F.slice("words", 1, 3), " ").alias("first"),
+    ).orderBy("h").limit(max_texts)
+    parts = chosen.withColumn("m", F.translate(F.base64(F.unhex("h")), "+/=", ""))
     kinds = F.array(*[F.struct(F.lit(label).alias("label"), F.lit(before).alias("lead"), F.expr(value).alias("value"), F.lit(after).alias("tail"))
                       for label, before, value, after in examples])
     written = parts.withColumn("made", F.element_at(kinds, (F.pmod(F.xxhash64("h"), F.lit(len(examples))) + 1).cast("int")))
     texts = stored(written.select("id", "path", "made.label", "made.value", F.concat(
-        F.array_join(F.expr("slice(words, greatest(size(words) - 4, 1), 5)"), " "), F.lit(" "),
-        "made.lead", "made.value", "made.tail", F.lit(" "), F.array_join(F.slice("words", 1, 3), " ")).alias("text")), "made-up-findings")
+        "last", F.lit(" "), "made.lead", "made.value", "made.tail", F.lit(" "), "first").alias("text")), "made-up-findings")
     found = find_candidates(texts, "id", "text", "path")
     labels = texts.select("id", "label", "value")
     return found.join(labels, "id").where("contains(value, candidate) OR contains(candidate, value)").drop("value")
