@@ -5,25 +5,31 @@
     python -m ordermart stream-intake LANDING RAW_ROOT SINK CHECKPOINT
     python -m ordermart stream-orders LANDING TARGET CHECKPOINT
     python -m ordermart merge BATCH_ROOT STORE BATCH_ID
+    python -m ordermart load LOAD_ROOT STORE LOAD_ID [--tables NAME ...]
+    python -m ordermart take-in FORMS_ROOT TABLE BEFORE
     python -m ordermart list
 
 The streams take the files that landed since their last run and stop; run them on a
-schedule with the same folders. ``merge`` brings new raw rows into a stored order fact.
+schedule with the same folders. ``merge`` brings new raw rows into a stored order fact,
+``load`` into a stored star schema, and ``take-in`` new forms into a stored entry table.
 Submit with spark-submit on a cluster; the master comes from there.
 """
 
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import inspect
 import sys
 
 from ordermart import jobs
 from ordermart.plans import build
+from ordermart.plans.entry_table import EntryTable
 from ordermart.plans.incremental import OrderFactStore, RawBatch
+from ordermart.plans.star_loads import StarSchemaStore
 from ordermart.session import build_session
 from ordermart.sources.files import write_csv, write_flat_parquet
-from ordermart.sources.tables import RAW_SCHEMAS, read_table
+from ordermart.sources.tables import RAW_SCHEMAS, STAR_INPUTS, read_table
 from ordermart.streaming import jobs as streaming
 
 
@@ -61,6 +67,15 @@ def main(argv: list[str] | None = None) -> int:
     m.add_argument("batch_root", help="folder with the batch's orders, customers, payments and reviews")
     m.add_argument("store")
     m.add_argument("batch_id", help="name of the batch; merging it again changes nothing")
+    n = sub.add_parser("load", help="bring new raw rows into a stored star schema")
+    n.add_argument("load_root", help="folder with the new rows, one Parquet table per raw table")
+    n.add_argument("store")
+    n.add_argument("load_id", help="name of the load; loading it again changes nothing")
+    n.add_argument("--tables", nargs="+", choices=STAR_INPUTS, default=STAR_INPUTS, help="the raw tables that have new rows")
+    t = sub.add_parser("take-in", help="append the forms that a stored entry table does not have yet")
+    t.add_argument("forms_root", help="folder with entry_submissions")
+    t.add_argument("table")
+    t.add_argument("before", type=dt.date.fromisoformat, help="take forms that arrived before this day")
     sub.add_parser("list", help="list the jobs")
     args = parser.parse_args(argv)
 
@@ -86,6 +101,10 @@ def main(argv: list[str] | None = None) -> int:
         tables = ("shop_orders", "shop_customers", "order_payments", "order_reviews")
         batch = RawBatch(*(read_table(spark, args.batch_root, name) for name in tables))
         OrderFactStore(spark, args.store).merge(batch, args.batch_id)
+    elif args.command == "load":
+        StarSchemaStore(spark, args.store).load({t: read_table(spark, args.load_root, t) for t in args.tables}, args.load_id)
+    elif args.command == "take-in":
+        EntryTable(spark, args.table).take_in(read_table(spark, args.forms_root, "entry_submissions"), args.before)
     else:
         df = getattr(jobs, args.job)(spark, args.raw_root)
         (write_csv if args.format == "csv" else write_flat_parquet)(df, args.out_path)

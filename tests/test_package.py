@@ -9,7 +9,10 @@ import tempfile
 import ordermart
 from ordermart import jobs
 from ordermart.__main__ import job_names, main
+from ordermart.plans.entry_table import EntryTable
 from ordermart.plans.incremental import OrderFactStore
+from ordermart.plans.star_loads import StarSchemaStore
+from ordermart.sources.tables import read_table
 from ordermart.streaming.jobs import current_orders
 
 
@@ -52,3 +55,14 @@ def test_merge_command_builds_the_order_fact(spark, data_dir):
     got, want = OrderFactStore(spark, store).read_fact(), jobs.fact_orders(spark, root)
     assert got.count() == want.count() > 0
     assert got.select("order_id").exceptAll(want.select("order_id")).count() == 0
+
+
+def test_load_and_take_in_commands(spark, data_dir):
+    root, work = os.path.join(data_dir, "odd"), tempfile.mkdtemp(prefix="commands-")
+    assert main(["load", root, f"{work}/star", "names", "--tables", "category_names", "shop_products"]) == 0
+    assert StarSchemaStore(spark, f"{work}/star").read("dim_products").count() == jobs.clean_products(spark, root).count()
+    table = EntryTable(spark, f"{work}/entries")
+    table.replace(read_table(spark, root, "merged_entries"))
+    before = table.read().count()
+    assert main(["take-in", root, f"{work}/entries", "2018-12-01"]) == 0
+    assert table.read().count() == before + read_table(spark, root, "entry_submissions").count()
