@@ -17,6 +17,7 @@ from ordermart.plans import build as _build
 from ordermart.plans import audit as _audit
 from ordermart.plans import entities, facts
 from ordermart.plans import entry_table as _entries
+from ordermart.plans import forecast as _forecast
 from ordermart.plans import history as _history
 from ordermart.plans import intake as _intake
 from ordermart.plans import models as _models
@@ -433,6 +434,13 @@ def record_intake_batch(spark: SparkSession, root: str) -> DataFrame:
     return table.select(*cols)
 
 
+def item_fact_with_entered_orders(spark: SparkSession, root: str) -> DataFrame:
+    """The item fact with manually entered orders that the shop's own tables lack."""
+    c = Cleaned(spark, root)
+    return facts.fact_order_items_with_entries(
+        c.items(), c.orders(), c.products(), c.sellers(), record_intake_batch(spark, root))
+
+
 def entry_table_build(spark: SparkSession, root: str) -> DataFrame:
     """Build and store the wide table that order entry reads its columns and sellers from."""
     c, table = Cleaned(spark, root), _entries.EntryTable(spark, fresh_dir(spark, "entry_table"))
@@ -618,6 +626,12 @@ def review_score_model(spark: SparkSession, root: str) -> DataFrame:
     return _models.review_score_model(_purchase_frame(Cleaned(spark, root)))
 
 
+def category_demand_forecast(spark: SparkSession, root: str, start: str = "2018-07-02") -> DataFrame:
+    """Weekly lines per category forecast for the quarter from ``start`` on, beside those sold."""
+    c = Cleaned(spark, root)
+    return _forecast.demand_forecast(_forecast.weekly_lines(c.items(), c.orders(), c.products()), start)
+
+
 def customer_segments(spark: SparkSession, root: str) -> DataFrame:
     """K-means segments of persons by recency, frequency and money spent."""
     return _models.customer_segments(customer_rfm(spark, root))

@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordermart.functions.scalars import MONEY_TYPE, parse_time
+from ordermart.operators.keys import require_keys
+
 FACT_ORDER_COLUMNS = [
     "order_id", "customer_id", "order_status", "order_purchase_timestamp",
     "order_approved_at", "order_delivered_carrier_date",
@@ -47,6 +50,22 @@ def fact_orders(
     return joined.withColumns({**measures, **purchase_period()}).select(*FACT_ORDER_COLUMNS)
 
 
+def _describe_lines(lines: DataFrame, products: DataFrame | None, sellers: DataFrame) -> DataFrame:
+    """Add product and seller attributes and the purchase period to lines that have their purchase time."""
+    seller_cols = ["seller_city", "seller_state", "geolocation_lat", "geolocation_lng"]
+    product_cols = [c for c in products.columns if c != "product_id"] if products is not None else []
+    joined = lines.join(sellers.select("seller_id", *seller_cols), "seller_id", "left")
+    if products is not None:
+        joined = joined.join(products, "product_id", "left")
+    return joined.withColumns(purchase_period()).select(
+        *lines.columns, *product_cols, *seller_cols, "purchase_year", "purchase_month")
+
+
+def _with_orders(items: DataFrame, orders: DataFrame) -> DataFrame:
+    order_cols = ["customer_id", "order_status", "order_purchase_timestamp"]
+    return items.join(orders.select("order_id", *order_cols), "order_id", "left").select(*items.columns, *order_cols)
+
+
 def fact_order_items(
     items: DataFrame, orders: DataFrame, products: DataFrame | None, sellers: DataFrame
 ) -> DataFrame:
@@ -57,19 +76,42 @@ def fact_order_items(
     join handling; small dimensions are broadcast by AQE at run time. Without
     ``products`` the product columns are left out.
     """
-    order_side = orders.select("order_id", "customer_id", "order_status", "order_purchase_timestamp")
-    seller_side = sellers.select("seller_id", "seller_city", "seller_state", "geolocation_lat", "geolocation_lng")
-    product_cols = [c for c in products.columns if c != "product_id"] if products is not None else []
-    joined = items.join(order_side, "order_id", "left").join(seller_side, "seller_id", "left")
-    if products is not None:
-        joined = joined.join(products, "product_id", "left")
-    cols = (
-        items.columns
-        + ["customer_id", "order_status", "order_purchase_timestamp"]
-        + product_cols
-        + ["seller_city", "seller_state", "geolocation_lat", "geolocation_lng"]
-    )
-    return joined.withColumns(purchase_period()).select(*cols, "purchase_year", "purchase_month")
+    return _describe_lines(_with_orders(items, orders), products, sellers)
+
+
+def entered_lines(entries: DataFrame, items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Manually entered rows as order lines, for orders that the shop's own tables lack.
+
+    Rows without an order, product or seller id are left out, and so are rows whose order is
+    among ``orders`` or ``items``. Repeats stay. Amounts become exact: the number's shortest
+    decimal form rounded to cents, halves away from zero, or null if it is not finite or too
+    large. Entries know no buyer and no shipping limit.
+    """
+    new = require_keys(entries, ["order_id", "product_id", "seller_id"])
+    for known in (orders, items):
+        new = new.join(known.select("order_id"), "order_id", "left_anti")
+    new = new.withColumns({c: F.col(c).try_cast(MONEY_TYPE) for c in ("price", "freight_value")})
+    return new.select(
+        "order_id", F.col("order_item_id").cast("bigint").alias("order_item_id"), "product_id", "seller_id",
+        F.lit(None).cast("string").alias("shipping_limit_date"), "price", "freight_value",
+        (F.col("price") + F.col("freight_value")).alias("item_total"),
+        F.lit(None).cast("string").alias("customer_id"), "order_status",
+        parse_time("order_purchase_timestamp").alias("order_purchase_timestamp"))
+
+
+def fact_order_items_with_entries(
+    items: DataFrame, orders: DataFrame, products: DataFrame, sellers: DataFrame, entries: DataFrame
+) -> DataFrame:
+    """The item fact with manually entered orders added; ``entered`` tells them apart.
+
+    Both kinds of line are put together first, so products and sellers are looked up once
+    and by the same rules; what an entry says about them is not used.
+    """
+    own = _with_orders(items, orders).withColumns(
+        {"order_item_id": F.col("order_item_id").cast("bigint"), "entered": F.lit(False)})
+    lines = own.unionByName(entered_lines(entries, items, orders).withColumn("entered", F.lit(True)))
+    described = _describe_lines(lines, products, sellers)
+    return described.select(*[c for c in described.columns if c != "entered"], "entered")
 
 
 ITEM_PREVIEW_ORDER = [

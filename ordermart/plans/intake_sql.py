@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from ordermart.plans.entities_sql import over_cleaned, strip_sql
+from ordermart.plans.entities_sql import over_cleaned, parse_time_sql, strip_sql
 from ordermart.plans.intake import type_for_name
 from ordermart.sources.tables import RAW_SCHEMAS
 from pyspark.sql.types import DoubleType, LongType
@@ -137,3 +137,21 @@ SELECT i.order_id, CAST(i.order_item_id AS BIGINT) AS order_item_id, i.product_i
 FROM clean_order_items i LEFT JOIN clean_orders o USING (order_id) LEFT JOIN clean_payments p USING (order_id)
 LEFT JOIN clean_reviews r USING (order_id) LEFT JOIN clean_products d USING (product_id) LEFT JOIN clean_sellers s USING (seller_id)""")
 UNORDERED["entry_table_build"] = ENTRY_TABLE_BUILD_SQL
+
+# A double's text is its shortest form, which is rounded to cents as a decimal.
+ITEM_FACT_WITH_ENTERED_ORDERS_SQL = over_cleaned(f"""
+, batch AS ({RECORD_INTAKE_BATCH_SQL}),
+added AS (
+  SELECT order_id, order_item_id, product_id, seller_id, TRY_CAST(CAST(price AS VARCHAR) AS DECIMAL(18,2)) AS price,
+    TRY_CAST(CAST(freight_value AS VARCHAR) AS DECIMAL(18,2)) AS freight_value, order_status,
+    {parse_time_sql('order_purchase_timestamp')} AS order_purchase_timestamp
+  FROM batch WHERE order_id IS NOT NULL AND product_id IS NOT NULL AND seller_id IS NOT NULL
+    AND NOT EXISTS (SELECT 1 FROM clean_orders o WHERE o.order_id = batch.order_id)
+    AND NOT EXISTS (SELECT 1 FROM clean_order_items i WHERE i.order_id = batch.order_id))
+SELECT * REPLACE (CAST(order_item_id AS BIGINT) AS order_item_id), false AS entered FROM fact_order_items
+UNION ALL BY NAME
+SELECT a.*, a.price + a.freight_value AS item_total, p.* EXCLUDE (product_id), s.seller_city, s.seller_state,
+  s.geolocation_lat, s.geolocation_lng, year(a.order_purchase_timestamp) AS purchase_year,
+  month(a.order_purchase_timestamp) AS purchase_month, true AS entered
+FROM added a LEFT JOIN clean_products p USING (product_id) LEFT JOIN clean_sellers s USING (seller_id)""")
+UNORDERED["item_fact_with_entered_orders"] = ITEM_FACT_WITH_ENTERED_ORDERS_SQL
