@@ -265,13 +265,14 @@ def monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
 
 def revenue_by_category(spark: SparkSession, root: str) -> DataFrame:
     """Sales per English category."""
-    return _reports.revenue_by_category(Cleaned(spark, root).fact_order_items())
+    c = Cleaned(spark, root)
+    return _reports.revenue_by_category(c.items(), c.products())
 
 
 def seller_scorecard(spark: SparkSession, root: str) -> DataFrame:
     """Per-seller volume, value, review score and late share."""
     c = Cleaned(spark, root)
-    return _reports.seller_scorecard(c.seller_lines(), c.fact_orders())
+    return _reports.seller_scorecard(c.items(), c.fact_orders())
 
 
 def late_delivery_by_state(spark: SparkSession, root: str) -> DataFrame:

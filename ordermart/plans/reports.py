@@ -144,14 +144,21 @@ def monthly_revenue(items_fact: DataFrame) -> DataFrame:
     )
 
 
-def revenue_by_category(items_fact: DataFrame) -> DataFrame:
-    """Sales per English category; untranslated and unknown products form the null row."""
-    return items_fact.groupBy("product_category_name_english").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count_distinct("product_id").alias("products"),
-        F.count_distinct("order_id").alias("orders"),
-        F.sum("price").alias("revenue"),
-    )
+def revenue_by_category(items: DataFrame, products: DataFrame) -> DataFrame:
+    """Sales per English category; untranslated and unknown products form the null row.
+
+    Lines are summed per product before they meet the products. Only the count of orders
+    needs the single lines, as an order may hold several products of a category.
+    """
+    key = "product_category_name_english"
+    category = products.select("product_id", key)
+    sales = items.groupBy("product_id").agg(F.count(F.lit(1)).alias("lines"), F.sum("price").alias("revenue"))
+    sales = sales.join(category, "product_id", "left").groupBy(key).agg(
+        F.sum("lines").alias("lines"), F.count("product_id").alias("products"),
+        F.sum("revenue").cast("decimal(28,2)").alias("revenue"))
+    orders = items.select("product_id", "order_id").join(category, "product_id", "left").select(key, "order_id").distinct()
+    orders = orders.groupBy(F.col(key).alias("_key")).agg(F.count(F.lit(1)).alias("orders"))
+    return sales.join(orders, F.col(key).eqNullSafe(F.col("_key"))).select(key, "lines", "products", "orders", "revenue")
 
 
 def category_monthly_growth(items_fact: DataFrame) -> DataFrame:
@@ -253,23 +260,20 @@ def sales_rollup(items_fact: DataFrame) -> DataFrame:
     return g.select(level.alias("level"), "seller_state", "purchase_year", "lines", "revenue")
 
 
-def seller_scorecard(items_fact: DataFrame, fact_orders_df: DataFrame) -> DataFrame:
-    """Per seller: lines, orders, value, and review score and late share of its orders."""
-    volume = items_fact.groupBy("seller_id").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count_distinct("order_id").alias("orders"),
-        F.sum("price").alias("revenue"),
-    )
-    seller_orders = items_fact.select("seller_id", "order_id").distinct()
-    judged = seller_orders.join(
-        fact_orders_df.select("order_id", "review_score", "is_late_delivery"), "order_id", "inner"
-    ).groupBy("seller_id").agg(
+def seller_scorecard(items: DataFrame, fact_orders_df: DataFrame) -> DataFrame:
+    """Per seller: lines, orders, value, and review score and late share of its orders.
+
+    Lines are summed once, per seller and order. A hot seller's orders are spread over all tasks.
+    """
+    per_order = items.groupBy("order_id", "seller_id").agg(F.count(F.lit(1)).alias("lines"), F.sum("price").alias("revenue"))
+    judged = per_order.join(fact_orders_df.select("order_id", "review_score", "is_late_delivery"), "order_id", "left")
+    return judged.groupBy("seller_id").agg(
+        F.sum("lines").alias("lines"),
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("revenue").cast("decimal(28,2)").alias("revenue"),
         F.avg("review_score").alias("avg_review_score"),
         _ratio(_count_true(F.col("is_late_delivery")), F.count("is_late_delivery")).alias("late_share"),
     )
-    return volume.join(judged, "seller_id", "left").select(
-        "seller_id", "lines", "orders", "revenue", "avg_review_score", "late_share"
-    )
 
 
 def seller_buyer_distance(
