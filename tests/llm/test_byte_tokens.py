@@ -1,7 +1,9 @@
-"""Transducer encoding against the tokenizer library, and streamed decoding, on made-up texts."""
+"""Transducer encoding against the tokenizer library, and streamed decoding, on made-up texts and whole documents."""
 
+import os
 import random
 
+import pyarrow.parquet as pq
 import pytest
 import regex
 
@@ -29,6 +31,13 @@ def test_pieces_equal_the_library(machines):
         assert list(mine.encode(piece.encode())) == library._core_bpe.encode_single_piece(piece.encode()), piece
 
 
+def test_whole_documents_equal_the_library(machines, data_dir):
+    mine, library = machines
+    texts = pq.read_table(os.path.join(data_dir, "sf0.01", "documents.parquet"), columns=["text"])["text"].to_pylist()
+    for text in texts:
+        assert mine.encode_text(text or "", SPLIT) == library.encode_ordinary(text or "")
+
+
 def test_results_do_not_depend_on_kept_states(machines, monkeypatch):
     mine, library = machines
     monkeypatch.setattr(byte_tokens, "MAX_MOVES", 50)
