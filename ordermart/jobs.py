@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ordermart.operators import baskets as _baskets
 from ordermart.operators import graph as _graph
+from ordermart.plans import accounting as _accounting
 from ordermart.plans import approx as _approx
 from ordermart.plans import build as _build
 from ordermart.plans import audit as _audit
@@ -21,10 +22,12 @@ from ordermart.plans import forecast as _forecast
 from ordermart.plans import history as _history
 from ordermart.plans import intake as _intake
 from ordermart.plans import models as _models
+from ordermart.plans import order_documents as _documents
+from ordermart.plans import repair as _repair
 from ordermart.plans import reports as _reports
 from ordermart.session import fresh_dir
 from ordermart.sources import files as _files
-from ordermart.sources.tables import RAW_SCHEMAS, RawTables
+from ordermart.sources.tables import RAW_SCHEMAS, STAR_INPUTS, RawTables
 from ordermart.streaming import jobs as _stream
 
 
@@ -373,6 +376,37 @@ def raw_row_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def raw_value_repair(spark: SparkSession, root: str) -> DataFrame:
+    """Unreadable values and their repairs; the star schema is built from the repaired raw tables."""
+    raw, repaired = RawTables(spark, root), fresh_dir(spark, "repaired_tables")
+    tables = {t: raw[t] for t in STAR_INPUTS}
+    _repair.write_repaired(tables, repaired)
+    _build.build_star_schema(spark, repaired, fresh_dir(spark, "repaired_star_schema"))
+    return _repair.unread_values(tables)
+
+
+def order_fact_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Raw rows and amounts that reach the order fact or do not, by reason."""
+    c = Cleaned(spark, root)
+    return _accounting.order_fact_reconciliation(
+        {t: c.raw[t] for t in _accounting.ORDER_TABLES}, c.orders(), c.customers(keep_repeat=True), c.customers())
+
+
+def line_payment_allocation(spark: SparkSession, root: str) -> DataFrame:
+    """What each order paid, spread over its lines to the cent."""
+    c = Cleaned(spark, root)
+    return _accounting.line_payment_allocation(c.items(), c.payments())
+
+
+def order_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Each order as one JSON document with its buyer, lines, payments and reviews, read back."""
+    c, path = Cleaned(spark, root), fresh_dir(spark, "order_documents")
+    documents = _documents.order_documents(
+        c.orders(), c.customers(keep_repeat=True), c.items(), c.products(), c.raw.order_payments, c.raw.order_reviews)
+    _documents.write_documents(documents, path)
+    return _documents.read_documents(spark, path, documents.schema)
+
+
 def customer_address_history(spark: SparkSession, root: str) -> DataFrame:
     """Where each person lived when they bought, from when to when."""
     c = Cleaned(spark, root)
@@ -449,6 +483,14 @@ def entry_table_build(spark: SparkSession, root: str) -> DataFrame:
     return table.read()
 
 
+def entry_table_backfill(spark: SparkSession, root: str) -> DataFrame:
+    """Fill gaps in the stored entry table from its seller directory and the shop's own tables."""
+    c, table = Cleaned(spark, root), _entries.EntryTable(spark, fresh_dir(spark, "entry_table"))
+    table.replace(c.raw.merged_entries)
+    table.fill_gaps(c.orders(), c.products(), c.sellers())
+    return table.read()
+
+
 def entry_table_weekly_intake(spark: SparkSession, root: str) -> DataFrame:
     """Take submissions into the stored entry table week by week; sellers entered in one week are known in the next."""
     raw, folder = RawTables(spark, root), fresh_dir(spark, "entry_table")

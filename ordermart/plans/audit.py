@@ -24,7 +24,7 @@ AUDIT_RULES = [
     ("zip_geo", ["geolocation_zip_code_prefix"], False, None, []),
 ]
 
-_PARSERS = {"bad_time": parse_time, "bad_money": parse_money, "bad_score": parse_score}
+PARSERS = {"bad_time": parse_time, "bad_money": parse_money, "bad_score": parse_score}
 
 
 def _any(terms: list[Column]) -> Column:
@@ -32,7 +32,7 @@ def _any(terms: list[Column]) -> Column:
 
 
 def _unreadable(rule: str, cols: list[str]) -> Column:
-    parse = _PARSERS[rule]
+    parse = PARSERS[rule]
     return _any([F.col(c).isNotNull() & parse(c).isNull() for c in cols])
 
 

@@ -155,3 +155,19 @@ SELECT a.*, a.price + a.freight_value AS item_total, p.* EXCLUDE (product_id), s
   month(a.order_purchase_timestamp) AS purchase_month, true AS entered
 FROM added a LEFT JOIN clean_products p USING (product_id) LEFT JOIN clean_sellers s USING (seller_id)""")
 UNORDERED["item_fact_with_entered_orders"] = ITEM_FACT_WITH_ENTERED_ORDERS_SQL
+
+ENTRY_TABLE_BACKFILL_SQL = over_cleaned(f"""
+, {_DIRECTORY_PER_SELLER}
+SELECT e.* REPLACE (
+  CASE WHEN e.seller_city IS NULL AND e.seller_state IS NULL THEN d.seller_city ELSE e.seller_city END AS seller_city,
+  CASE WHEN e.seller_city IS NULL AND e.seller_state IS NULL THEN d.seller_state ELSE e.seller_state END AS seller_state,
+  coalesce(e.seller_zip_code_prefix, CASE WHEN regexp_full_match(s.seller_zip_code_prefix, '[0-9]+')
+    THEN TRY_CAST(s.seller_zip_code_prefix AS BIGINT) END) AS seller_zip_code_prefix,
+  coalesce(e.product_category_name, p.product_category_name) AS product_category_name,
+  coalesce(e.product_weight_g, p.product_weight_g) AS product_weight_g,
+  coalesce(e.product_length_cm, p.product_length_cm) AS product_length_cm,
+  coalesce(e.order_status, o.order_status) AS order_status,
+  coalesce(e.order_purchase_timestamp, strftime(o.order_purchase_timestamp, '%Y-%m-%d %H:%M:%S')) AS order_purchase_timestamp)
+FROM merged_entries e LEFT JOIN dir1 d ON e.seller_id = d.seller_id LEFT JOIN clean_sellers s ON e.seller_id = s.seller_id
+LEFT JOIN clean_products p ON e.product_id = p.product_id LEFT JOIN clean_orders o ON e.order_id = o.order_id""")
+UNORDERED["entry_table_backfill"] = ENTRY_TABLE_BACKFILL_SQL

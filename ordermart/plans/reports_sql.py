@@ -8,6 +8,7 @@ from ordermart.plans.entities_sql import (
     parse_money_sql,
     parse_score_sql,
     parse_time_sql,
+    strip_sql,
 )
 
 SELLERS_WITHOUT_COORDINATES_SQL = over_cleaned(
@@ -395,3 +396,78 @@ SELECT f.order_id, date_diff('second', estimated, delivered) / 3600.0 AS hours_l
   date_diff('second', f.handed_over_at, delivered) / 3600.0 AS transit_hours, s.late_sellers
 FROM f LEFT JOIN s USING (order_id)""")
 UNORDERED["late_delivery_handover"] = LATE_DELIVERY_HANDOVER_SQL
+
+ORDER_FACT_RECONCILIATION_SQL = over_cleaned(f"""
+, f AS (SELECT o.order_id, CASE WHEN o.customer_id NOT IN (SELECT customer_id FROM clean_customers_keep_repeat) THEN 'no_customer'
+          WHEN o.customer_id NOT IN (SELECT customer_id FROM clean_customers) THEN 'repeat_buyer' ELSE 'in_fact' END AS fate
+        FROM clean_orders o),
+r AS (
+  SELECT 'shop_orders' AS table_name, order_id IS NULL OR customer_id IS NULL AS unkeyed, order_id,
+    row_number() OVER (PARTITION BY order_id, customer_id IS NULL) AS copy, NULL AS amount FROM shop_orders
+  UNION ALL SELECT 'order_lines', order_id IS NULL OR product_id IS NULL OR seller_id IS NULL, order_id, 1,
+    {parse_money_sql('price')} + {parse_money_sql('freight_value')} FROM order_lines
+  UNION ALL SELECT 'order_payments', order_id IS NULL, order_id, 1, {parse_money_sql('payment_value')} FROM order_payments
+  UNION ALL SELECT 'order_reviews', order_id IS NULL OR review_id IS NULL, order_id, 1, NULL FROM order_reviews)
+SELECT r.table_name, CASE WHEN r.unkeyed THEN 'null_key' WHEN r.copy > 1 THEN 'superseded' ELSE coalesce(f.fate, 'no_order') END AS fate,
+  count(*) AS raw_rows, sum(r.amount) AS amount
+FROM r LEFT JOIN f USING (order_id) GROUP BY 1, 2""")
+UNORDERED["order_fact_reconciliation"] = ORDER_FACT_RECONCILIATION_SQL
+
+LINE_PAYMENT_ALLOCATION_SQL = over_cleaned("""
+, l AS (SELECT *, CASE WHEN item_total > 0 THEN CAST(item_total * 100 AS HUGEINT) ELSE 0 END AS own FROM clean_order_items),
+w AS (SELECT *, CASE WHEN sum(own) OVER o > 0 THEN own ELSE 1 END AS weight FROM l WINDOW o AS (PARTITION BY order_id)),
+p AS (SELECT w.*, CAST(abs(total_payment_value) * 100 AS HUGEINT) AS cents, total_payment_value < 0 AS refund,
+        CAST(sum(weight) OVER (PARTITION BY order_id) AS HUGEINT) AS weights FROM w LEFT JOIN clean_payments USING (order_id)),
+s AS (SELECT *, cents * weight // weights AS share, row_number() OVER (PARTITION BY order_id ORDER BY cents * weight % weights DESC,
+        order_item_id NULLS LAST, product_id NULLS LAST, seller_id NULLS LAST, item_total NULLS LAST) AS turn FROM p),
+e AS (SELECT *, share + CASE WHEN turn <= cents - sum(share) OVER (PARTITION BY order_id) THEN 1 ELSE 0 END AS whole FROM s)
+SELECT order_id, order_item_id, product_id, seller_id, item_total,
+  CAST(CAST(CASE WHEN refund THEN -whole ELSE whole END AS DECIMAL(30,0)) * 0.01 AS DECIMAL(28,2)) AS paid_share FROM e
+UNION ALL SELECT order_id, NULL, NULL, NULL, NULL, total_payment_value FROM clean_payments
+WHERE total_payment_value IS NOT NULL AND order_id NOT IN (SELECT order_id FROM clean_order_items)""")
+UNORDERED["line_payment_allocation"] = LINE_PAYMENT_ALLOCATION_SQL
+
+
+def _unread_sql(table: str, column: str, parse, repair: str) -> str:
+    text = f"(SELECT {column} AS v, {strip_sql(column)} AS s FROM {table} WHERE {column} IS NOT NULL AND {parse(column)} IS NULL)"
+    return (f"SELECT '{table}' AS table_name, '{column}' AS column_name, v AS original_value, "
+            f"CASE WHEN {parse('r')} IS NOT NULL THEN r END AS repaired_value, count(*) AS cells "
+            f"FROM (SELECT v, {repair} AS r FROM {text}) GROUP BY ALL")
+
+
+_AMOUNT_REPAIR = r"""CASE WHEN regexp_full_match(s, '-?([0-9]+|[0-9]{1,3}(\.[0-9]{3})+),[0-9]{1,2}')
+  THEN replace(replace(s, '.', ''), ',', '.') ELSE s END"""
+_TIME_REPAIR = "CASE WHEN regexp_full_match(s, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}') THEN replace(s, 'T', ' ') ELSE s END"
+_SCORE_REPAIR = r"CASE WHEN regexp_full_match(s, '[+-]?[0-9]+\.0+') THEN split_part(s, '.', 1) ELSE s END"
+
+RAW_VALUE_REPAIR_SQL = "\nUNION ALL ".join([
+    _unread_sql("order_lines", "price", parse_money_sql, _AMOUNT_REPAIR),
+    _unread_sql("order_lines", "freight_value", parse_money_sql, _AMOUNT_REPAIR),
+    _unread_sql("order_payments", "payment_value", parse_money_sql, _AMOUNT_REPAIR),
+    _unread_sql("shop_orders", "order_purchase_timestamp", parse_time_sql, _TIME_REPAIR),
+    _unread_sql("shop_orders", "order_delivered_customer_date", parse_time_sql, _TIME_REPAIR),
+    _unread_sql("shop_orders", "order_estimated_delivery_date", parse_time_sql, _TIME_REPAIR),
+    _unread_sql("order_reviews", "review_score", parse_score_sql, _SCORE_REPAIR),
+])
+UNORDERED["raw_value_repair"] = RAW_VALUE_REPAIR_SQL
+
+
+def _nested_sql(name: str, source: str, fields: list[str]) -> str:
+    order = ", ".join(f"{f} NULLS FIRST" for f in fields)
+    return f"{name} AS (SELECT order_id, list(row({', '.join(fields)}) ORDER BY {order}) AS {name} FROM {source} GROUP BY 1)"
+
+
+ORDER_DOCUMENTS_SQL = over_cleaned(", " + ",\n".join([
+    _nested_sql("lines", "(SELECT * FROM clean_order_items LEFT JOIN clean_products USING (product_id))", [
+        "order_item_id", "product_id", "seller_id", "product_category_name_english", "price", "freight_value"]),
+    _nested_sql("payments", f"(SELECT * REPLACE ({parse_money_sql('payment_value')} AS payment_value) FROM order_payments)", [
+        "payment_sequential", "payment_type", "payment_installments", "payment_value"]),
+    _nested_sql("reviews", f"""(SELECT * REPLACE ({parse_score_sql('review_score')} AS review_score,
+        {parse_time_sql('review_creation_date')} AS review_creation_date) FROM order_reviews WHERE review_id IS NOT NULL)""", [
+        "review_creation_date", "review_id", "review_score", "review_comment_title", "review_comment_message"]),
+]) + """
+SELECT o.order_id, o.order_status, o.order_purchase_timestamp, o.customer_id, c.customer_unique_id, c.customer_city, c.customer_state,
+  coalesce(lines, []) AS lines, coalesce(payments, []) AS payments, coalesce(reviews, []) AS reviews
+FROM clean_orders o LEFT JOIN clean_customers_keep_repeat c USING (customer_id)
+LEFT JOIN lines USING (order_id) LEFT JOIN payments USING (order_id) LEFT JOIN reviews USING (order_id)""")
+UNORDERED["order_documents"] = ORDER_DOCUMENTS_SQL
