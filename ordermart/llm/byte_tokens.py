@@ -6,10 +6,12 @@ border between them while both are being built. So the encodings are the paths o
 nondeterministic transducer that reads bytes, guesses where tokens end, and only lets
 a token follow one that it can stand beside. Every prefix of the input has one encoding.
 
-``Transducer`` makes this machine deterministic while it runs. A state holds the
-guesses still open. Tokens on which all of them agree are emitted, at the latest when
-the longest token that the input could still complete has been read. States and moves
-are kept for the next text, and dropped together when there are too many of them.
+``Transducer`` makes this machine deterministic while it runs. A state is the set of
+guesses still open: where a longer token may have begun, and which token stands before
+it. Each move tells the last token of the input read so far. What all open guesses have
+in common can no longer change and is emitted, at most the longest token behind the
+input. States and moves are kept for the next text, and dropped together when there are
+too many of them.
 
 Decoding is a stream too: bytes of tokens go through an incremental UTF-8 decoder that
 holds back the start of a character until the token with its end arrives.
@@ -17,10 +19,12 @@ holds back the start of a character until the token with its end arrives.
 
 from __future__ import annotations
 
+import array
 import base64
 import codecs
 import functools
 import gc
+import itertools
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -33,11 +37,12 @@ from ordermart.llm.packing import SPLIT_PATTERN
 
 NEVER = 1 << 60  # a rank above all others
 START = -1  # stands before the first token
-MAX_MOVES = 100_000  # moves kept by one transducer, about 100 MB; as many token pairs and single steps
-MAX_WORDS = 150_000  # encoded words kept beside them, about 40 MB
+MAX_MOVES = 200_000  # moves kept by one transducer, about 60 MB; as many guesses and token pairs
+MAX_WORDS = 300_000  # encoded words kept beside them, about 60 MB
+SETTLE_EVERY = 4096  # bytes of a long piece after which settled tokens are emitted
 DECODED_TOKENS = 65_536  # tokens decoded at a time
 
-State = tuple[tuple[tuple[int, ...], bytes], ...]
+State = tuple[int, ...]  # numbers of open guesses
 
 
 class Transducer:
@@ -48,17 +53,19 @@ class Transducer:
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.begins = {token[:n] for token in ranks for n in range(1, len(token))}
         self.parts = functools.cache(self._parts)
+        self.edge = functools.cache(self._edge)
         self.fits = functools.lru_cache(MAX_MOVES)(self._fits)
-        self.grown: dict[tuple[int, bytes, int], tuple[int | None, bytes | None]] = {}
-        self.words: dict[str, tuple[int, ...]] = {}
+        self.words: dict[str, bytes] = {}  # ids as 32-bit integers
         self.forget()
 
     def forget(self) -> None:
         """Drop the states found so far. Only speed depends on them."""
-        start: State = (((START,), b""),)
-        self.numbers: dict[State, int] = {start: 0}
-        self.states: list[State] = [start]
-        self.moves: dict[int, tuple[int, tuple[int, ...]]] = {}
+        self.guesses: dict[tuple[int, bytes], int] = {(START, b""): 0}
+        self.open: list[tuple[int, bytes]] = [(START, b"")]  # the last token and what has begun since, by number
+        self.grown: dict[int, tuple[int | None, int | None]] = {}
+        self.numbers: dict[State, int] = {(0,): 0}
+        self.states: list[State] = [(0,)]
+        self.moves: dict[int, tuple[int, int]] = {}
 
     def _parts(self, rank: int) -> tuple[int, int] | None:
         """The two tokens whose merge makes a token; none for a single byte."""
@@ -71,16 +78,14 @@ class Transducer:
             parts[best:best + 2] = [parts[best] + parts[best + 1]]
         return self.ranks[parts[0]], self.ranks[parts[1]]
 
-    def _edge(self, rank: int, side: int) -> Iterator[tuple[bytes, int]]:
+    def _edge(self, rank: int, side: int) -> list[tuple[bytes, int]]:
         """The tokens that stood at one edge of a token while it was built, latest first,
         each with the rank of the merge that ended it."""
-        ended = NEVER
-        while True:
-            yield self.tokens[rank], ended
-            parts = self.parts(rank)
-            if parts is None:
-                return
-            ended, rank = rank, parts[side]
+        found, ended = [(self.tokens[rank], NEVER)], rank
+        while (parts := self.parts(ended)) is not None:
+            found.append((self.tokens[parts[side]], ended))
+            ended = parts[side]
+        return found
 
     def _fits(self, left: int, right: int) -> bool:
         """Whether ``right`` can follow ``left``: no merge across the border comes first.
@@ -89,41 +94,41 @@ class Transducer:
         """
         if left == START:
             return True
-        rights = list(self._edge(right, 0))
-        for a, a_ended in self._edge(left, 1):
+        rights, ranks = self.edge(right, 0), self.ranks
+        for a, a_ended in self.edge(left, 1):
             for b, b_ended in rights:
-                across = self.ranks.get(a + b, NEVER)
-                if across < a_ended and across <= b_ended and across != NEVER:
+                across = ranks.get(a + b)
+                if across is not None and across < a_ended and across <= b_ended:
                     return False
         return True
 
-    def _grow(self, last: int, begun: bytes, byte: int) -> tuple[int | None, bytes | None]:
+    def _guess(self, last: int, begun: bytes) -> int:
+        number = self.guesses.setdefault((last, begun), len(self.open))
+        if number == len(self.open):
+            self.open.append((last, begun))
+        return number
+
+    def _grow(self, guess: int, byte: int) -> tuple[int | None, int | None]:
         """What a byte makes of one guess: a finished token, the beginning of a longer one, or both."""
-        if len(self.grown) >= MAX_MOVES:
-            self.grown.clear()
+        last, begun = self.open[guess]
         token = begun + bytes((byte,))
         rank = self.ranks.get(token)
-        found = self.grown[last, begun, byte] = (
+        found = self.grown[guess << 8 | byte] = (
             rank if rank is not None and self.fits(last, rank) else None,
-            token if token in self.begins else None)
+            self._guess(last, token) if token in self.begins else None)
         return found
 
-    def _move(self, at: int, byte: int) -> tuple[int, tuple[int, ...]]:
-        """Read a byte in a state: the number of the next state and the tokens emitted."""
-        guesses = []
-        for path, begun in self.states[at]:
-            rank, longer = self.grown.get((path[-1], begun, byte)) or self._grow(path[-1], begun, byte)
+    def _move(self, at: int, byte: int) -> tuple[int, int]:
+        """Read a byte in a state: the number of the next state and the token that ends here."""
+        grown, ending, longer = self.grown, START, []
+        for guess in self.states[at]:
+            rank, begun = grown.get(guess << 8 | byte) or self._grow(guess, byte)
             if rank is not None:
-                guesses.append(((*path, rank), b""))
-            if longer is not None:
-                guesses.append((path, longer))
-        first, agreed = guesses[0][0], 1
-        shortest = min([len(path) for path, _ in guesses])
-        while agreed < shortest and all([path[agreed] == first[agreed] for path, _ in guesses]):
-            agreed += 1
-        if agreed > 1:
-            guesses = [(path[agreed - 1:], begun) for path, begun in guesses]
-        return self._number(tuple(guesses)), first[1:agreed]
+                ending = rank
+            if begun is not None:
+                longer.append(begun)
+        longer.append(self._guess(ending, b""))
+        return self._number(tuple(longer)), ending
 
     def _number(self, state: State) -> int:
         number = self.numbers.setdefault(state, len(self.states))
@@ -131,40 +136,67 @@ class Transducer:
             self.states.append(state)
         return number
 
+    def _restart(self, at: int) -> int:
+        """Forget everything but one state, and give its new number."""
+        guesses = [self.open[guess] for guess in self.states[at]]
+        self.forget()
+        return self._number(tuple([self._guess(*guess) for guess in guesses]))
+
+    def _path(self, endings: list[int], end: int) -> list[int]:
+        """The tokens of the input up to ``end``, from the token that ends at each byte."""
+        path = []
+        while end > 0:
+            path.append(endings[end - 1])
+            end -= len(self.tokens[path[-1]])
+        return path[::-1]
+
+    def _settle(self, at: int, endings: list[int]) -> tuple[list[int], list[int]]:
+        """The tokens that all open guesses share, and the endings after them."""
+        paths = [self._path(endings, len(endings) - len(self.open[guess][1])) for guess in self.states[at]]
+        shared = [tokens[0] for tokens in itertools.takewhile(lambda tokens: len(set(tokens)) == 1, zip(*paths, strict=False))]
+        return shared, endings[sum([len(self.tokens[rank]) for rank in shared]):]
+
     def encode(self, piece: bytes) -> tuple[int, ...]:
         """The tokens of one piece of text."""
         whole = self.ranks.get(piece)
         if whole is not None:
             return (whole,)
         out: list[int] = []
+        endings: list[int] = []
         at, moves = 0, self.moves
-        for byte in piece:
-            move = moves.get(at << 8 | byte)
-            if move is None:
-                if len(moves) >= MAX_MOVES:
-                    state = self.states[at]
-                    self.forget()
-                    moves, at = self.moves, self._number(state)
-                move = moves[at << 8 | byte] = self._move(at, byte)
-            at, emitted = move
-            if emitted:
-                out += emitted
-        out += next(path[1:] for path, begun in self.states[at] if not begun)
-        return tuple(out)
-
-    def encode_text(self, text: str, split: regex.Pattern) -> list[int]:
+        for start in range(0, len(piece), SETTLE_EVERY):
+            if start:
+                settled, endings = self._settle(at, endings)
+                out += settled
+            for byte in piece[start:start + SETTLE_EVERY]:
+                move = moves.get(at << 8 | byte)
+                if move is None:
+                    if len(moves) >= MAX_MOVES or len(self.open) >= MAX_MOVES:
+                        at = self._restart(at)
+                        moves = self.moves
+                    move = moves[at << 8 | byte] = self._move(at, byte)
+                at, ending = move
+                endings.append(ending)
+        return (*out, *self._path(endings, len(endings)))
+
+    def encode_text(self, text: str, split: regex.Pattern) -> np.ndarray:
         """The tokens of a text whose pieces are the matches of ``split``."""
-        ids: list[int] = []
-        words = self.words
-        for piece in split.findall(text):
-            found = words.get(piece)
-            if found is None:
-                found = self.encode(piece.encode())
-                if len(piece) <= 64:
-                    if len(words) >= MAX_WORDS:
-                        words.clear()
-                    words[piece] = found
-            ids += found
+        words, pieces = self.words, split.findall(text)
+        found = list(map(words.get, pieces))
+        if None in found:
+            for i, ids in enumerate(found):
+                if ids is None:
+                    piece = pieces[i]
+                    found[i] = words.get(piece) or self._learn(piece)
+        return np.frombuffer(b"".join(found), dtype=np.int32)
+
+    def _learn(self, piece: str) -> bytes:
+        """Encode a piece and keep its tokens, unless it is too long to come again."""
+        ids = array.array("i", self.encode(piece.encode())).tobytes()
+        if len(piece) <= 64:
+            if len(self.words) >= MAX_WORDS:
+                self.words.clear()
+            self.words[piece] = ids
         return ids
 
 
@@ -211,7 +243,7 @@ def encode_texts(
         for texts in columns:
             gc.disable()  # it would visit every kept state again and again, and none of them is garbage
             try:
-                parts = [np.array(transducer.encode_text(text.as_py() or "", split), dtype=np.int32) for text in texts]
+                parts = [transducer.encode_text(text.as_py() or "", split) for text in texts]
             finally:
                 gc.enable()
             ends = np.cumsum([0, *map(len, parts)]).astype(np.int32)

@@ -35,7 +35,15 @@ def test_whole_documents_equal_the_library(machines, data_dir):
     mine, library = machines
     texts = pq.read_table(os.path.join(data_dir, "sf0.01", "documents.parquet"), columns=["text"])["text"].to_pylist()
     for text in texts:
-        assert mine.encode_text(text or "", SPLIT) == library.encode_ordinary(text or "")
+        assert mine.encode_text(text or "", SPLIT).tolist() == library.encode_ordinary(text or "")
+
+
+def test_long_pieces_are_emitted_as_they_settle(machines, monkeypatch):
+    mine, library = machines
+    for every in (1, 7, 4096):
+        monkeypatch.setattr(byte_tokens, "SETTLE_EVERY", every)
+        for piece in ["ab" * 5000, "x" * 9000, *made_up_pieces(200)]:
+            assert list(mine.encode(piece.encode())) == library._core_bpe.encode_single_piece(piece.encode())
 
 
 def test_results_do_not_depend_on_kept_states(machines, monkeypatch):
@@ -43,7 +51,7 @@ def test_results_do_not_depend_on_kept_states(machines, monkeypatch):
     monkeypatch.setattr(byte_tokens, "MAX_MOVES", 50)
     monkeypatch.setattr(byte_tokens, "MAX_WORDS", 10)
     for text in made_up_pieces(300):
-        assert mine.encode_text(text, SPLIT) == library.encode_ordinary(text)
+        assert mine.encode_text(text, SPLIT).tolist() == library.encode_ordinary(text)
     assert len(mine.moves) <= 50
     mine.forget()
 
