@@ -37,10 +37,11 @@ from ordermart.llm.packing import SPLIT_PATTERN
 
 NEVER = 1 << 60  # a rank above all others
 START = -1  # stands before the first token
-MAX_MOVES = 200_000  # moves kept by one transducer, about 60 MB; as many guesses and token pairs
+MAX_MOVES = 150_000  # moves kept by one transducer, about 50 MB; as many guesses and token pairs
 MAX_WORDS = 300_000  # encoded words kept beside them, about 60 MB
 SETTLE_EVERY = 4096  # bytes of a long piece after which settled tokens are emitted
 DECODED_TOKENS = 65_536  # tokens decoded at a time
+ROWS = 256  # rows whose results are sent back together; Spark's own batches can hold 100 MB of text
 
 State = tuple[int, ...]  # numbers of open guesses
 
@@ -228,6 +229,12 @@ def decode_stream(tokens: dict[int, bytes], blocks: Iterable[Iterable[int]]) ->
     yield characters.decode(b"", final=True)
 
 
+def _few_rows(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    for column in columns:
+        for at in range(0, len(column), ROWS):
+            yield column.slice(at, ROWS)
+
+
 def encode_texts(
     docs: DataFrame, rank_file: str, text_column: str = "text", ids_column: str = "token_ids", pattern: str = SPLIT_PATTERN,
 ) -> DataFrame:
@@ -240,7 +247,7 @@ def encode_texts(
     """
     def encode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         transducer, split = load_transducer(rank_file), regex.compile(pattern)
-        for texts in columns:
+        for texts in _few_rows(columns):
             gc.disable()  # it would visit every kept state again and again, and none of them is garbage
             try:
                 parts = [transducer.encode_text(text.as_py() or "", split) for text in texts]
@@ -261,7 +268,7 @@ def decode_texts(encoded: DataFrame, rank_file: str, ids_column: str = "token_id
     """
     def decode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokens = load_tokens(rank_file)
-        for arrays in columns:
+        for arrays in _few_rows(columns):
             texts = []
             for ids in arrays:
                 known = ids.values.to_numpy() if ids.is_valid else np.empty(0, np.int32)

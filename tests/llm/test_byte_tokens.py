@@ -57,7 +57,7 @@ def test_results_do_not_depend_on_kept_states(machines, monkeypatch):
 
 
 def test_columns_round_trip(spark, machines):
-    texts = [None, "", " ", "\r\n\t\x00", "don't <|endoftext|> stop", "x" * 50_000, "é🙂" * 9000, *made_up_pieces(40)]
+    texts = [None, "", " ", "\r\n\t\x00", "don't <|endoftext|> stop", "x" * 50_000, "é🙂" * 9000, *made_up_pieces(900)]
     rows = [(i, t, "clash") for i, t in enumerate([*texts, texts[4]])]
     docs = spark.createDataFrame(rows, "doc_id long, text string, decoded string").repartition(3)
     found = byte_tokens.decode_texts(byte_tokens.encode_texts(docs, rank_file()), rank_file()).collect()
