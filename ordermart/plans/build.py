@@ -27,6 +27,8 @@ from ordermart.sources.tables import RawTables
 STAR_TABLES = ("dim_customers", "dim_products", "dim_sellers", "fact_orders", "fact_order_items")
 # Facts are built from this run's written dimensions.
 DEPENDS_ON = {"fact_orders": ("dim_customers",), "fact_order_items": ("dim_products", "dim_sellers")}
+# Up to so many sellers (some 150 MB in memory) go to every executor, which spares moving all order lines once more.
+BROADCAST_SELLERS = 1_000_000
 
 
 def new_run_id() -> str:
@@ -62,19 +64,21 @@ def _mark_done(spark: SparkSession, run_dir: str, table: str, path: str) -> None
 
 def star_tables(spark: SparkSession, raw_root: str, run_dir: str, fmt: str = "parquet") -> dict[str, callable]:
     """Builders for the five tables. Facts read the dimensions back from this
-    run's written tables, and cleaned orders (shared by both facts) are
-    checkpointed once, so nothing is recomputed from the raw files twice."""
+    run's written tables. Each fact cleans the orders itself: they then join where
+    the cleaning has grouped them, which moves less data than storing them once
+    and dealing them out by order id again for each fact."""
     raw = RawTables(spark, raw_root, fmt)
-    cache: dict[str, DataFrame] = {}
 
     def orders() -> DataFrame:
-        if "orders" not in cache:
-            cache["orders"] = entities.clean_orders(raw.shop_orders).checkpoint(eager=True)
-        return cache["orders"]
+        return entities.clean_orders(raw.shop_orders)
 
     def dim(name: str) -> DataFrame:
         return spark.read.parquet(table_folders(spark, run_dir)[name])
 
+    def sellers() -> DataFrame:
+        found = dim("dim_sellers")
+        return F.broadcast(found) if found.count() <= BROADCAST_SELLERS else found
+
     return {
         "dim_customers": lambda: entities.clean_customers(raw.shop_customers),
         "dim_products": lambda: entities.clean_products(raw.shop_products, raw.category_names),
@@ -84,7 +88,7 @@ def star_tables(spark: SparkSession, raw_root: str, run_dir: str, fmt: str = "pa
             entities.clean_reviews(raw.order_reviews),
         ),
         "fact_order_items": lambda: facts.fact_order_items(
-            entities.clean_order_items(raw.order_lines), orders(), dim("dim_products"), dim("dim_sellers")
+            entities.clean_order_items(raw.order_lines), orders(), dim("dim_products"), sellers()
         ),
     }
 
