@@ -24,8 +24,9 @@ from collections.abc import Callable, Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
+from ordermart.functions.scalars import pack_id, unpack_id
 from ordermart.operators.keys import keep_lowest_per_key
 
 BUCKET = "_bucket"
@@ -123,12 +124,23 @@ class BucketedTables:
             rows = stored.join(keys_df.select(*keys).distinct(), list(keys), "left_anti").unionByName(rows)
         self._write(table, rows, keys, touched)
 
+    def replace_part(self, table: str, column: str, value: str, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Make ``rows`` the only stored rows whose ``column``, never null, is ``value``. All
+        ``rows`` have that value. Stored rows need no comparison by key for this."""
+        stored = self.read(table)
+        if stored is not None:
+            rows = stored.where(F.col(column) != value).unionByName(rows)
+        self._write(table, rows, keys, set(range(self.buckets)))
+
     def _write(self, table: str, rows: DataFrame, place: Sequence[str], touched: set[int]) -> None:
         """Write the new content of the ``touched`` buckets; a bucket without rows gets no folder."""
         part = f"merges/{uuid.uuid4().hex}/{table}"
         placed = rows.withColumn(BUCKET, bucket_of(place, self.buckets))
-        # rebalancing keeps a bucket's rows in few files and splits a bucket that is too large for one
-        placed.hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(f"{self.folder}/{part}")
+        # rebalancing keeps a bucket's rows in few files and splits a bucket that is too large for one;
+        # ids are packed on the way, as they are most of what it moves
+        ids = [f.name for f in rows.schema.fields if f.dataType == StringType() and f.name.endswith("_id")]
+        packed = placed.withColumns({c: pack_id(c) for c in ids}).hint("rebalance", BUCKET)
+        packed.withColumns({c: unpack_id(c) for c in ids}).write.option("compression", "zstd").partitionBy(BUCKET).parquet(f"{self.folder}/{part}")
         written = self.spark.read.schema(placed.schema).parquet(f"{self.folder}/{part}").select(BUCKET).distinct()
         kept = {b: p for b, p in self.parts.get(table, {}).items() if b not in touched}
         self.parts[table] = kept | {r[0]: f"{part}/{BUCKET}={r[0]}" for r in written.collect()}

@@ -8,19 +8,21 @@ so far, in bucketed Parquet tables under one folder:
     payment_parts  one partial payment summary per (order id, batch id)
     review_parts   one partial review summary per (order id, batch id)
     fact           the order fact, one row per order id
+    batches        row count and checksum of each merged batch
 
 Merging a batch of raw rows updates those tables and recomputes fact rows
 only for the orders the batch can change: orders with new order, payment or
 review rows, and orders of every customer id whose person (and so whose
 membership in the cleaned customers) may have changed. Partial summaries
-are keyed by batch id, so merging the same batch twice changes nothing. The
-five tables become current together when a merge ends: one that stops half way
+are keyed by batch id, so merging the same batch twice changes nothing; a batch whose
+rows are found to be those merged before under its id is not written again. The
+tables become current together when a merge ends: one that stops half way
 changes nothing, and merging its batch again starts from the last whole merge.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,6 +48,18 @@ class RawBatch:
     reviews: DataFrame
 
 
+def _checksum(batch: RawBatch) -> DataFrame:
+    """Row count and checksum of each table of a batch, whatever the order of its rows."""
+    sums = None
+    for table in fields(batch):
+        rows = getattr(batch, table.name)
+        # hashes pass over nulls, so where they are is hashed too
+        row = F.xxhash64(*rows.columns, *[F.col(c).isNull() for c in rows.columns]).cast("decimal(20,0)")
+        part = rows.agg(F.count(F.lit(1)).alias("rows"), F.sum(row).alias("checksum")).withColumn("table", F.lit(table.name))
+        sums = part if sums is None else sums.unionByName(part)
+    return sums
+
+
 class OrderFactStore:
     def __init__(self, spark: SparkSession, folder: str, buckets: int = 64):
         self.spark = spark
@@ -93,6 +107,10 @@ class OrderFactStore:
         """Bring ``batch`` into the store; the fact then equals the full
         rebuild over every row merged so far."""
         self.tables = tables = BucketedTables(self.spark, self.folder, self.tables.buckets)
+        content = _checksum(batch).withColumn("batch_id", F.lit(batch_id)).checkpoint()
+        merged = tables.read("batches")
+        if merged is not None and content.exceptAll(merged.select(*content.columns)).isEmpty():
+            return
         orders = require_keys(batch.orders, ["order_id", "customer_id"]).select(*ORDER_COLS)
         customers = require_keys(batch.customers, ["customer_id"]).select(*CUSTOMER_COLS)
         payments = entities.clean_payments(batch.payments).withColumn("batch_id", F.lit(batch_id))
@@ -116,8 +134,8 @@ class OrderFactStore:
 
         tables.upsert("orders", orders, ["order_id"], keep_lowest(["order_id"], ORDER_COLS[1:]))
         tables.upsert("customers", customers, ["customer_id"], keep_lowest(["customer_id"], CUSTOMER_COLS[1:]))
-        tables.upsert("payment_parts", payments, ["order_id", "batch_id"], bucket_keys=["order_id"])
-        tables.upsert("review_parts", reviews, ["order_id", "batch_id"], bucket_keys=["order_id"])
+        tables.replace_part("payment_parts", "batch_id", batch_id, payments, ["order_id"])
+        tables.replace_part("review_parts", "batch_id", batch_id, reviews, ["order_id"])
 
         stored_customers = self.customers()
         persons_after = stored_customers.join(new_ids, "customer_id", "left_semi").select("customer_unique_id")
@@ -129,6 +147,7 @@ class OrderFactStore:
         affected = touched_orders.unionByName(orders_of_ids).distinct().checkpoint(eager=True)
 
         tables.replace_keys("fact", affected, self._fact_rows(affected), ["order_id"])
+        tables.upsert("batches", content, ["batch_id", "table"])
         tables.commit()
 
     def _fact_rows(self, affected: DataFrame) -> DataFrame:
@@ -144,14 +163,7 @@ class OrderFactStore:
             F.max("review_score").alias("review_score"),
             F.min("first").getField("review_comment_title").alias("review_comment_title"),
         )
-        # Cleaned customers for just these orders' customer ids: each id's
-        # person keeps its lowest customer id.
-        stored = self.customers()
-        ids = orders.select("customer_id").distinct()
-        persons = stored.join(ids, "customer_id", "left_semi").select("customer_unique_id").distinct()
-        members = stored.join(
-            persons, stored["customer_unique_id"].eqNullSafe(persons["customer_unique_id"]), "left_semi"
-        )
-        winners = keep_lowest_per_key(members, ["customer_unique_id"], order_by=["customer_id"])
+        # each person keeps the lowest customer id; stored customers are one per id already
+        winners = keep_lowest_per_key(self.customers(), ["customer_unique_id"], order_by=["customer_id"])
         buyers = entities._normalise_customer_place(winners)
         return facts.fact_orders(orders, buyers, pay, rev)

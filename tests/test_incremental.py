@@ -88,3 +88,24 @@ def test_merge_stopped_at_any_step_leaves_the_last_whole_merge(spark, monkeypatc
     monkeypatch.setattr(BucketedTables, "_write", write)
     store.merge(move, "second")
     assert orders_in_fact() == {"o1", "o2"}
+
+
+def test_merging_the_same_rows_again_writes_nothing_but_other_rows_count(spark, monkeypatch):
+    def batch(*payments):
+        def raw(table, *rows):
+            schema = RAW_SCHEMAS[table]
+            return spark.createDataFrame([tuple(r.get(c) for c in schema.fieldNames()) for r in rows], schema)
+
+        return RawBatch(raw("shop_orders", {"order_id": "o", "customer_id": "c"}), raw("shop_customers", {"customer_id": "c"}),
+                        raw("order_payments", *[{"order_id": "o", "payment_value": p} for p in payments]), raw("order_reviews"))
+
+    store = OrderFactStore(spark, tempfile.mkdtemp(prefix="fact-store-") + "/s", buckets=2)
+    write, written = BucketedTables._write, []
+    monkeypatch.setattr(BucketedTables, "_write", lambda self, table, *args: written.append(table) or write(self, table, *args))
+    store.merge(batch("1.00", "2.00"), "first")
+    assert written
+    written.clear()
+    store.merge(batch("2.00", "1.00"), "first")
+    assert not written
+    store.merge(batch("2.00", "5.00"), "first")
+    assert written and [str(r[0]) for r in store.read_fact().select("total_payment_value").collect()] == ["7.00"]
