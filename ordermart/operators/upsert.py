@@ -31,6 +31,7 @@ from ordermart.operators.keys import keep_lowest_per_key
 
 BUCKET = "_bucket"
 DEFAULT_BUCKETS = 64
+WHOLE = -1  # stands for all buckets of a table that was written as a whole
 COMMIT_SCHEMA = "buckets int, schemas map<string,string>, parts map<string,map<int,string>>"
 
 
@@ -78,7 +79,7 @@ class BucketedTables:
         if table not in self.schemas:
             return None
         schema = StructType.fromJson(json.loads(self.schemas[table]))
-        parts = [part for b, part in self.parts[table].items() if buckets is None or b in buckets]
+        parts = [part for b, part in self.parts[table].items() if buckets is None or b in buckets or b == WHOLE]
         if not parts:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*[f"{self.folder}/{part}" for part in parts])
@@ -114,10 +115,16 @@ class BucketedTables:
         finally:
             new.unpersist()
 
-    def replace_keys(self, table: str, keys_df: DataFrame, rows: DataFrame, keys: Sequence[str]) -> None:
+    def replace_keys(self, table: str, keys_df: DataFrame | None, rows: DataFrame, keys: Sequence[str]) -> None:
         """Make ``rows`` the only stored rows for the keys in ``keys_df``: stored rows
         of those keys are removed (also when ``rows`` has none for a key) and ``rows``,
-        which may hold no other keys, are added."""
+        which may hold no other keys, are added. Without ``keys_df``, ``rows`` are all rows
+        of the table, and are written as they are spread, without moving them into buckets."""
+        if keys_df is None:
+            part = f"merges/{uuid.uuid4().hex}/{table}"
+            rows.write.option("compression", "zstd").parquet(f"{self.folder}/{part}")
+            self.parts[table], self.schemas[table] = {WHOLE: part}, rows.schema.json()
+            return
         touched = self.touched(keys_df, keys)
         stored = self.read(table, touched)
         if stored is not None:
@@ -142,7 +149,7 @@ class BucketedTables:
         packed = placed.withColumns({c: pack_id(c) for c in ids}).hint("rebalance", BUCKET)
         packed.withColumns({c: unpack_id(c) for c in ids}).write.option("compression", "zstd").partitionBy(BUCKET).parquet(f"{self.folder}/{part}")
         written = self.spark.read.schema(placed.schema).parquet(f"{self.folder}/{part}").select(BUCKET).distinct()
-        kept = {b: p for b, p in self.parts.get(table, {}).items() if b not in touched}
+        kept = {b: p for b, p in self.parts.get(table, {}).items() if b not in touched and b != WHOLE}
         self.parts[table] = kept | {r[0]: f"{part}/{BUCKET}={r[0]}" for r in written.collect()}
         self.schemas[table] = rows.schema.json()
 

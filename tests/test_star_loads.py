@@ -83,3 +83,13 @@ def test_late_rows_correct_stored_lines_and_a_stopped_load_changes_nothing(spark
     monkeypatch.setattr(BucketedTables, "replace_keys", replace)
     assert store.load(late, "late")
     assert tuple(line()) == ("c", "books", "x", 1.5)
+
+
+def test_orders_and_customers_are_stored_once(spark):
+    """What later loads need of them is part of the tables, not a copy beside them."""
+    folder = tempfile.mkdtemp(prefix="star-") + "/s"
+    rows = {t: spark.createDataFrame([], RAW_SCHEMAS[t]) for t in STAR_INPUTS}
+    StarSchemaStore(spark, folder, buckets=2).load(rows, "empty")
+    stored = BucketedTables(spark, folder)
+    having = {t for t in stored.schemas if {"order_id", "customer_id"} & set(stored.read(t).columns)}
+    assert having == {"dim_customers", "fact_orders", "fact_order_items"}
