@@ -131,6 +131,16 @@ class Transducer:
         longer.append(self._guess(ending, b""))
         return self._number(tuple(longer)), ending
 
+    def _ending(self, at: int, byte: int) -> int:
+        """The token that ends with the last byte of the input. Most new words differ from known ones
+        only there, and no state is needed after it."""
+        for guess in self.states[at]:
+            last, begun = self.open[guess]
+            rank = self.ranks.get(begun + bytes((byte,)))
+            if rank is not None and self.fits(last, rank):
+                return rank
+        return START
+
     def _number(self, state: State) -> int:
         number = self.numbers.setdefault(state, len(self.states))
         if number == len(self.states):
@@ -165,11 +175,12 @@ class Transducer:
         out: list[int] = []
         endings: list[int] = []
         at, moves = 0, self.moves
-        for start in range(0, len(piece), SETTLE_EVERY):
+        before_last = piece[:-1]
+        for start in range(0, len(before_last), SETTLE_EVERY):
             if start:
                 settled, endings = self._settle(at, endings)
                 out += settled
-            for byte in piece[start:start + SETTLE_EVERY]:
+            for byte in before_last[start:start + SETTLE_EVERY]:
                 move = moves.get(at << 8 | byte)
                 if move is None:
                     if len(moves) >= MAX_MOVES or len(self.open) >= MAX_MOVES:
@@ -178,6 +189,9 @@ class Transducer:
                     move = moves[at << 8 | byte] = self._move(at, byte)
                 at, ending = move
                 endings.append(ending)
+        for byte in piece[-1:]:
+            move = moves.get(at << 8 | byte)
+            endings.append(self._ending(at, byte) if move is None else move[1])
         return (*out, *self._path(endings, len(endings)))
 
     def encode_text(self, text: str, split: regex.Pattern) -> np.ndarray:

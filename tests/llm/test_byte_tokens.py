@@ -56,6 +56,17 @@ def test_results_do_not_depend_on_kept_states(machines, monkeypatch):
     mine.forget()
 
 
+def test_words_that_differ_in_their_last_byte_share_all_states(machines):
+    mine, library = machines
+    mine.forget()
+    found = []
+    for last in "abcdefgh":  # made-up words
+        piece = f" qzxvkwpj{last}".encode()
+        assert list(mine.encode(piece)) == library._core_bpe.encode_single_piece(piece)
+        found.append(len(mine.states))
+    assert len(set(found)) == 1
+
+
 def test_columns_round_trip(spark, machines):
     texts = [None, "", " ", "\r\n\t\x00", "don't <|endoftext|> stop", "x" * 50_000, "é🙂" * 9000, *made_up_pieces(900)]
     rows = [(i, t, "clash") for i, t in enumerate([*texts, texts[4]])]
