@@ -13,6 +13,10 @@ in common can no longer change and is emitted, at most the longest token behind
 input. States and moves are kept for the next text, and dropped together when there are
 too many of them.
 
+Most new words would need new states that no other word uses. ``SideBySide`` therefore runs
+the nondeterministic machine on all new words of some texts together: it follows their
+guesses in arrays and keeps no states. Only long pieces go through the deterministic one.
+
 Decoding is a stream too: bytes of tokens go through an incremental UTF-8 decoder that
 holds back the start of a character until the token with its end arrives.
 """
@@ -25,7 +29,8 @@ import codecs
 import functools
 import gc
 import itertools
-from collections.abc import Iterable, Iterator
+import re
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +44,8 @@ NEVER = 1 << 60  # a rank above all others
 START = -1  # stands before the first token
 MAX_MOVES = 150_000  # moves kept by one transducer, about 50 MB; as many guesses and token pairs
 MAX_WORDS = 300_000  # encoded words kept beside them, about 60 MB
+LONG = 64  # characters; longer pieces hardly come again, so they are not kept
+BLOCK = 250_000  # characters of text whose new words are encoded together
 SETTLE_EVERY = 4096  # bytes of a long piece after which settled tokens are emitted
 DECODED_TOKENS = 65_536  # tokens decoded at a time
 ROWS = 256  # rows whose results are sent back together; Spark's own batches can hold 100 MB of text
@@ -46,6 +53,91 @@ ROWS = 256  # rows whose results are sent back together; Spark's own batches can
 State = tuple[int, ...]  # numbers of open guesses
 
 
+def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each wanted number stands in sorted keys, and whether it is there at all."""
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return at, keys[at] == wanted
+
+
+class SideBySide:
+    """Runs the transducer on many short pieces at once, without keeping states."""
+
+    def __init__(self, ranks: dict[bytes, int], parts: Callable[[int], tuple[int, int] | None]):
+        # Beginnings of tokens are numbered by length, then bytes, so a longer one's number follows from its place in `steps`.
+        begins = sorted({token[:n] for token in ranks for n in range(1, len(token) + 1)}, key=lambda begun: (len(begun), begun))
+        numbers = {begun: number for number, begun in enumerate(begins, 1)} | {b"": 0}
+        self.steps = np.array([numbers[begun[:-1]] << 8 | begun[-1] for begun in begins])
+        self.rank = np.array([START, *[ranks.get(begun, START) for begun in begins]])
+        self.n = max(ranks.values()) + 1
+        self.size = np.zeros(self.n, np.int64)
+        self.left, self.right = np.zeros((2, self.n), np.int64)
+        merges = []
+        for token, rank in ranks.items():
+            self.size[rank] = len(token)
+            pairs = [(ranks[token[:n]], ranks[token[n:]]) for n in range(1, len(token)) if token[:n] in ranks and token[n:] in ranks]
+            if len(token) > 1:
+                self.left[rank], self.right[rank] = pairs[0] if len(pairs) == 1 else parts(rank)
+            merges += [(left * self.n + right, rank) for left, right in pairs]
+        self.pairs, self.merged = np.array(sorted(merges), np.int64).reshape(-1, 2).T.copy()
+        self.made = np.where(self.size > 1, np.arange(self.n), START)  # the merge that made a token; none for a single byte
+
+    def fits(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Whether each right token can follow the left one: undo their merges, latest first, and
+        look for one across the border that would have come before."""
+        fit, at, undone = np.ones(len(left), bool), np.arange(len(left)), np.full(len(left), NEVER)
+        while len(at):
+            place, known = _find(self.pairs, left * self.n + right)
+            across = known & (self.merged[place] < undone)
+            fit[at[across]] = False
+            from_left = self.made[left] > self.made[right]
+            more = np.flatnonzero(~across & (np.maximum(self.made[left], self.made[right]) != START))
+            at, left, right, from_left = at[more], left[more], right[more], from_left[more]
+            undone = np.where(from_left, left, right + 1)  # of two merges with the same rank, the one further left comes first
+            left, right = np.where(from_left, self.right[left], left), np.where(from_left, right, self.left[right])
+        return fit
+
+    def _tokens_within(self, data: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All tokens of two or more bytes in the pieces: first byte, last byte and rank."""
+        first = last = np.arange(len(data))
+        begun, found = np.zeros(len(data), np.int64), []
+        while len(first):
+            place, known = _find(self.steps, begun << 8 | data[last])
+            first, last, begun = first[known], last[known], place[known] + 1
+            ends = (self.rank[begun] != START) & (last > first)
+            found.append((first[ends], last[ends], self.rank[begun[ends]]))
+            more = last + 1 < stops[first]
+            first, last, begun = first[more], last[more] + 1, begun[more]
+        first, last, rank = map(np.concatenate, zip(*found, strict=True))
+        return first, last, rank
+
+    def encode(self, pieces: list[bytes]) -> list[bytes]:
+        """The tokens of each piece, none of them empty, as 32-bit integers."""
+        data = np.frombuffer(b"".join(pieces), np.uint8).astype(np.int64)
+        sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
+        stops = np.cumsum(sizes)
+        offset = np.arange(len(data)) - np.repeat(stops - sizes, sizes)
+        first, last, rank = self._tokens_within(data, np.repeat(stops, sizes))
+
+        # The token that ends at each byte: the longer one that fits, or else the byte itself.
+        endings = self.rank[_find(self.steps, data)[0] + 1]
+        order = np.argsort(offset[last], kind="stable")
+        for group in np.split(order, np.cumsum(np.bincount(offset[last]))[:-1]):
+            begins, ends, ranks = first[group], last[group], rank[group]
+            fit = offset[begins] == 0
+            inner = np.flatnonzero(~fit)
+            fit[inner] = self.fits(endings[begins[inner] - 1], ranks[inner])
+            endings[ends[fit]] = ranks[fit]
+
+        on_path, at = np.zeros(len(data), bool), stops - 1
+        while len(at):
+            on_path[at] = True
+            size = self.size[endings[at]]
+            at = (at - size)[offset[at] >= size]
+        ids = endings[on_path].astype(np.int32).tobytes()
+        bounds = [0, *(4 * np.cumsum(on_path)[stops - 1]).tolist()]
+        return [ids[start:stop] for start, stop in itertools.pairwise(bounds)]
+
+
 class Transducer:
     """Encodes bytes with the merges of one vocabulary."""
 
@@ -56,6 +148,7 @@ class Transducer:
         self.parts = functools.cache(self._parts)
         self.edge = functools.cache(self._edge)
         self.fits = functools.lru_cache(MAX_MOVES)(self._fits)
+        self.side_by_side = SideBySide(ranks, self._parts)
         self.words: dict[str, bytes] = {}  # ids as 32-bit integers
         self.forget()
 
@@ -75,7 +168,8 @@ class Transducer:
             return None
         parts = [token[i:i + 1] for i in range(len(token))]
         while len(parts) > 2:
-            best = min(range(len(parts) - 1), key=lambda i: self.ranks.get(parts[i] + parts[i + 1], NEVER))
+            merges = [self.ranks.get(left + right, NEVER) for left, right in itertools.pairwise(parts)]
+            best = merges.index(min(merges))
             parts[best:best + 2] = [parts[best] + parts[best + 1]]
         return self.ranks[parts[0]], self.ranks[parts[1]]
 
@@ -194,27 +288,72 @@ class Transducer:
             endings.append(self._ending(at, byte) if move is None else move[1])
         return (*out, *self._path(endings, len(endings)))
 
-    def encode_text(self, text: str, split: regex.Pattern) -> np.ndarray:
+    def encode_text(self, text: str, split: regex.Pattern | Splitter) -> np.ndarray:
         """The tokens of a text whose pieces are the matches of ``split``."""
-        words, pieces = self.words, split.findall(text)
-        found = list(map(words.get, pieces))
-        if None in found:
-            for i, ids in enumerate(found):
-                if ids is None:
-                    piece = pieces[i]
-                    found[i] = words.get(piece) or self._learn(piece)
-        return np.frombuffer(b"".join(found), dtype=np.int32)
-
-    def _learn(self, piece: str) -> bytes:
-        """Encode a piece and keep its tokens, unless it is too long to come again."""
-        ids = array.array("i", self.encode(piece.encode())).tobytes()
-        if len(piece) <= 64:
-            if len(self.words) >= MAX_WORDS:
-                self.words.clear()
-            self.words[piece] = ids
+        return self.encode_texts([text], split)[0]
+
+    def encode_texts(self, texts: Iterable[str], split: regex.Pattern | Splitter) -> list[np.ndarray]:
+        """The tokens of each text."""
+        found, block, size = [], [], 0
+        for text in texts:
+            block.append(split.findall(text))
+            size += len(text)
+            if size >= BLOCK:
+                found += self._encode_block(block)
+                block, size = [], 0
+        return found + self._encode_block(block)
+
+    def _encode_block(self, texts: list[list[str]]) -> list[np.ndarray]:
+        """The tokens of texts given as pieces. Those of short pieces are kept."""
+        words, pieces = self.words, set().union(*texts)
+        new = pieces.difference(words)
+        if len(words) + len(new) > MAX_WORDS:
+            words.clear()
+            self.forget()
+            new = pieces
+        short = [piece for piece in new if 0 < len(piece) <= LONG]
+        others = [piece for piece in new if not 0 < len(piece) <= LONG]
+        if short:
+            words.update(zip(short, self.side_by_side.encode([piece.encode() for piece in short]), strict=True))
+        for piece in others:
+            words[piece] = array.array("i", self.encode(piece.encode())).tobytes()
+        ids = [np.frombuffer(b"".join(map(words.__getitem__, text)), np.int32) for text in texts]
+        for piece in others:
+            del words[piece]
         return ids
 
 
+class Splitter:
+    """Finds the matches of a split pattern.
+
+    The standard library's matcher is much faster than ``regex`` but knows no Unicode properties.
+    It serves the usual pattern, with the characters up to U+FFFF that have each property spelled
+    out; texts with characters beyond them, and other patterns, are left to ``regex``.
+    """
+
+    def __init__(self, pattern: str):
+        self.any = regex.compile(pattern)
+        self.basic = self._spell_out() if pattern == SPLIT_PATTERN else None
+        self.beyond = re.compile("[\U00010000-\U0010ffff]")
+
+    @staticmethod
+    @functools.cache
+    def _spell_out() -> re.Pattern:
+        characters = "".join(map(chr, range(0x10000)))
+        letters, numbers, spaces = (
+            "".join([f"{re.escape(run[0])}-{re.escape(run[-1])}" for run in regex.findall(f"{kind}+", characters)])
+            for kind in (r"\p{L}", r"\p{N}", r"\s"))
+        spelled = SPLIT_PATTERN.replace(r"[^\s\p{L}\p{N}]", f"[^{spaces}{letters}{numbers}]")
+        for kind, members in ((r"\p{L}", f"[{letters}]"), (r"\p{N}", f"[{numbers}]"), (r"\s", f"[{spaces}]"), (r"\S", f"[^{spaces}]")):
+            spelled = spelled.replace(kind, members)
+        return re.compile(spelled)
+
+    def findall(self, text: str) -> list[str]:
+        if self.basic is None or self.beyond.search(text):
+            return self.any.findall(text)
+        return self.basic.findall(text)
+
+
 def read_ranks(rank_file: str) -> dict[bytes, int]:
     with open(rank_file, "rb") as lines:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
@@ -239,7 +378,7 @@ def decode_stream(tokens: dict[int, bytes], blocks: Iterable[Iterable[int]]) ->
     """
     characters = codecs.getincrementaldecoder("utf-8")("replace")
     for block in blocks:
-        yield characters.decode(b"".join([tokens[i] for i in block]))
+        yield characters.decode(b"".join(map(tokens.__getitem__, block)))
     yield characters.decode(b"", final=True)
 
 
@@ -260,11 +399,11 @@ def encode_texts(
     encoded once each, and an existing ``ids_column`` is replaced.
     """
     def encode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        transducer, split = load_transducer(rank_file), regex.compile(pattern)
+        transducer, split = load_transducer(rank_file), Splitter(pattern)
         for texts in _few_rows(columns):
             gc.disable()  # it would visit every kept state again and again, and none of them is garbage
             try:
-                parts = [transducer.encode_text(text.as_py() or "", split) for text in texts]
+                parts = transducer.encode_texts((text.as_py() or "" for text in texts), split)
             finally:
                 gc.enable()
             ends = np.cumsum([0, *map(len, parts)]).astype(np.int32)

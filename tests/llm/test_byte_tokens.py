@@ -56,6 +56,16 @@ def test_results_do_not_depend_on_kept_states(machines, monkeypatch):
     mine.forget()
 
 
+def test_long_pieces_do_not_depend_on_kept_states(machines, monkeypatch):
+    mine, library = machines
+    mine.forget()
+    monkeypatch.setattr(byte_tokens, "MAX_MOVES", 50)
+    for piece in ["ab" * 500, *made_up_pieces(300)]:
+        assert list(mine.encode(piece.encode())) == library._core_bpe.encode_single_piece(piece.encode())
+        assert len(mine.moves) <= 50
+    mine.forget()
+
+
 def test_words_that_differ_in_their_last_byte_share_all_states(machines):
     mine, library = machines
     mine.forget()
@@ -67,6 +77,26 @@ def test_words_that_differ_in_their_last_byte_share_all_states(machines):
     assert len(set(found)) == 1
 
 
+def test_new_words_are_encoded_together_without_states(machines):
+    mine, library = machines
+    mine.forget()
+    mine.words.clear()
+    texts = [*made_up_pieces(900), "", "z" * 64, "aab" * 21]
+    for text, ids in zip(texts, mine.encode_texts(texts, SPLIT), strict=True):
+        assert ids.tolist() == library.encode_ordinary(text)
+    assert not mine.moves
+
+
+def test_splitter_finds_the_matches_of_the_pattern():
+    rng = random.Random(5)  # made-up text of all kinds of characters
+    for top in (0x250, 0xD800, 0x20000):
+        characters = [chr(c) for c in range(top) if not 0xD800 <= c < 0xE000]
+        for _ in range(100):
+            text = "".join(rng.choice(characters) + rng.choice(("'s", "'re", " ", " \n", "\x1c", "a", "1", " '", "")) for _ in range(200))
+            for pattern in (packing.SPLIT_PATTERN, r"\p{Lu}|[^\p{Lu}]+"):
+                assert byte_tokens.Splitter(pattern).findall(text) == regex.findall(pattern, text)
+
+
 def test_columns_round_trip(spark, machines):
     texts = [None, "", " ", "\r\n\t\x00", "don't <|endoftext|> stop", "x" * 50_000, "é🙂" * 9000, *made_up_pieces(900)]
     rows = [(i, t, "clash") for i, t in enumerate([*texts, texts[4]])]
